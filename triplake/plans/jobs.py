@@ -27,6 +27,7 @@ from triplake.plans.cleaning import silver_from_landing
 from triplake.plans.layers import bronze_load, gold_load, load_bronze, silver_load
 from triplake.plans.runs import backfill_request
 from triplake.sources import requests as req
+from triplake.sources.requests_sql import MANIFEST_BASE_URL, MANIFEST_LANDING_DIR
 from triplake.sources.lake import Lake, data_dictionary_from_landing
 from triplake.sources.landing import (
     all_landing_trips, landing_schema_check as _schema_check, landing_trips,
@@ -203,11 +204,11 @@ def run_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return req.run_plan(_requests(spark, data_dir))
 
 
-def source_manifest(spark: SparkSession, data_dir: str, base_url: str | None = None,
-                    landing_dir: str | None = None) -> DataFrame:
-    """Landing files the requests need; by default fetched from and landed in ``data_dir``."""
-    base = base_url or f"file://{data_dir.rstrip('/')}/remote"
-    return req.source_manifest(_requests(spark, data_dir), base, landing_dir or data_dir)
+def source_manifest(spark: SparkSession, data_dir: str,
+                    base_url: str = MANIFEST_BASE_URL,
+                    landing_dir: str = MANIFEST_LANDING_DIR) -> DataFrame:
+    """Landing files the requests need, from ``base_url`` into ``landing_dir``."""
+    return req.source_manifest(_requests(spark, data_dir), base_url, landing_dir)
 
 
 # Schema checks and the lake ----------------------------------------------------------

@@ -116,6 +116,14 @@ class Lake:
     def ensure_tables(self) -> None:
         self.create_layer_tables()
 
+    def create_table(self, contract: Contract) -> str:
+        """Create one partitioned table for ``contract`` in its layer's namespace if absent."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace(contract.layer)}` "
+                       f"LOCATION '{self.root}/{contract.layer}'")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table(contract)} ({contract.ddl()}) "
+                       f"USING parquet PARTITIONED BY (`{contract.partition}`)")
+        return self.table(contract)
+
     # Reads -----------------------------------------------------------------
 
     def read(self, contract: Contract, months: Sequence[str] | None = None) -> DataFrame:
@@ -147,13 +155,14 @@ class Lake:
         return sorted(seen.get.get("months") or [])
 
     def _clear(self, contract: Contract, month: str) -> None:
-        cols = ", ".join(f"`{c}`" for c in contract.names if c != contract.partition)
+        nulls = ", ".join(f"CAST(NULL AS {t}) AS `{c}`" for c, t in contract.columns
+                          if c != contract.partition)
         month_sql = month.replace("'", "''")
         with session_conf(self.spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
             self.spark.sql(
                 f"INSERT OVERWRITE TABLE {self.table(contract)} "
                 f"PARTITION (`{contract.partition}` = '{month_sql}') "
-                f"SELECT {cols} FROM {self.table(contract)} WHERE false")
+                f"SELECT {nulls} FROM (SELECT 1) WHERE false")
 
     def replace_partitions(self, df: DataFrame, contract: Contract, months: Sequence[str]) -> list[str]:
         """Replace exactly the named months with ``df``'s rows; clear named months it lacks.
