@@ -114,3 +114,13 @@ def test_create_layer_tables_is_idempotent(spark, sf0001):
     assert lake.create_layer_tables().collect() == first
     d = data_dictionary_from_landing(spark, sf0001)
     assert d.count() == 85 and d.where("is_partition").count() == 6
+
+
+def test_silver_load_quarantines_dropped_rows(spark, sf0001):
+    from triplake.contracts import QUARANTINE
+    lake = Lake.private(spark, "t")
+    bronze_load(spark, sf0001, lake, ["2023-01"])
+    kept = silver_load(lake, ["2023-01"], quarantine=True).count()
+    dropped = lake.read(QUARANTINE, ["2023-01"]).count()
+    landing = sum(lake.read(f.bronze, ["2023-01"]).count() for f in (YELLOW, GREEN))
+    assert kept + dropped == landing

@@ -153,6 +153,22 @@ GOLD_MONTHLY = Contract("gold_monthly_by_fleet", "gold", (
 ), "dropoff_time_year_month", "Trips, revenue and passengers per fleet and dropoff month")
 
 LAYER_TABLES = (BRONZE_YELLOW, BRONZE_GREEN, SILVER, GOLD_DETAIL, GOLD_HOURLY, GOLD_MONTHLY)
+
+# Quarantine: landing rows that do not reach silver, with the first reason.
+QUARANTINE = Contract("silver_rejected_trips", "silver", (
+    ("taxi_color", "string"),
+    ("reason", "string"),
+    ("VendorID", "int"),
+    ("pickup_datetime", TS),
+    ("dropoff_datetime", TS),
+    ("trip_distance", "double"),
+    ("PULocationID", "int"),
+    ("DOLocationID", "int"),
+    ("passenger_count", "int"),
+    ("total_amount", "double"),
+    ("payment_type", "int"),
+    ("year_month_file", "string"),
+), "year_month_file", "Landing rows that silver drops, with the first failing rule or fence")
 LAYERS = ("landing", "bronze", "silver", "gold")
 
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from triplake.contracts import (
-    DEFAULT_MONTHS, FLEETS, GOLD_DETAIL, GOLD_HOURLY, GOLD_MONTHLY, GREEN, LAYER_TABLES, YELLOW,
+    DEFAULT_MONTHS, FLEETS, GOLD_DETAIL, GOLD_HOURLY, GOLD_MONTHLY, GREEN, QUARANTINE, YELLOW,
 )
 from triplake.operators import marts, profiling, quality
 from triplake.operators.rules import trial_survivors
@@ -194,8 +194,15 @@ def approx_distinct_keys(spark, data_dir): return quality.approx_distinct_keys(_
 
 
 def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landing row that silver drops, with its first reason (all landed months)."""
-    return quality.rejected_trips(_all_fleets(spark, data_dir), None)
+    """Quarantine every landing row that silver drops, with its first reason.
+
+    Covers every landed month; the rows are written to a month-partitioned
+    quarantine table in a private lake and returned as read back.
+    """
+    lake = Lake.private(spark)
+    lake.create_table(QUARANTINE)
+    lake.replace_present_partitions(quality.rejected_trips(_all_fleets(spark, data_dir), None), QUARANTINE)
+    return lake.read(QUARANTINE)
 
 
 # Requests --------------------------------------------------------------------------

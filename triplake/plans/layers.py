@@ -14,10 +14,11 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from triplake.contracts import (
-    FLEETS, GOLD_DETAIL, GOLD_HOURLY, GOLD_MONTHLY, SILVER, Fleet, fleet as as_fleet,
+    FLEETS, GOLD_DETAIL, GOLD_HOURLY, GOLD_MONTHLY, QUARANTINE, SILVER, Fleet, fleet as as_fleet,
 )
 from triplake.operators import marts
-from triplake.operators.conform import conform_schema, stamp_lineage, union_all
+from triplake.operators.conform import conform_schema, harmonize_fleet, stamp_lineage, union_all
+from triplake.operators.quality import rejected_trips
 from triplake.operators.fences import PIPELINE_ACCURACY
 from triplake.plans.cleaning import silver_from_bronze
 from triplake.sources.lake import Lake
@@ -82,18 +83,23 @@ def bronze_load(spark: SparkSession, data_dir: str, lake: Lake,
 
 def silver_load(lake: Lake, months: Sequence[str] | str | None = None,
                 fleets: Sequence[Fleet | str] = FLEETS, accuracy: int = PIPELINE_ACCURACY,
-                run_time: Column | None = None) -> DataFrame:
+                run_time: Column | None = None, quarantine: bool = False) -> DataFrame:
     """Clean every fleet's bronze months, union them and replace those silver months.
 
-    A requested month left without rows is cleared. Returns the silver rows
-    of the requested months after the load.
+    A requested month left without rows is cleared. With ``quarantine`` the
+    dropped rows and their reasons replace the same months of the
+    quarantine table. Returns the silver rows of the requested months.
     """
     ms = parse_months(months)
     fs = [as_fleet(f) for f in fleets]
     lake.ensure_tables()
-    silver = silver_from_bronze([(lake.read(f.bronze, ms), f) for f in fs], len(ms),
-                                accuracy, run_time)
+    bronze = [(lake.read(f.bronze, ms), f) for f in fs]
+    silver = silver_from_bronze(bronze, len(ms), accuracy, run_time)
     lake.replace_partitions(silver, SILVER, ms)
+    if quarantine:
+        lake.create_table(QUARANTINE)
+        trips = [(harmonize_fleet(b, f, rename_vendor=False), f) for b, f in bronze]
+        lake.replace_partitions(rejected_trips(trips, len(ms), accuracy), QUARANTINE, ms)
     return lake.read(SILVER, ms)
 
 
