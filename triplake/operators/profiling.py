@@ -35,6 +35,17 @@ INSPECTION_COLUMNS = ("VendorID", "pickup_datetime", "dropoff_datetime", "trip_d
 """Columns shown when listing individual landing rows."""
 
 
+def _spread_sort(df: DataFrame, *order) -> DataFrame:
+    """Sort by ``order``, then by a hidden per-row id that is dropped again.
+
+    The id lets the range partitioner split even a run of identical rows
+    (a large group of exact copies) across tasks; order among equal keys
+    is open anyway.
+    """
+    return (df.withColumn("_row_id", F.monotonically_increasing_id())
+            .orderBy(*order, "_row_id").drop("_row_id"))
+
+
 def _one_group(df: DataFrame) -> DataFrame:
     """Group on a constant so an empty input yields no row (a global agg yields one)."""
     return df.groupBy(F.lit(1).alias("_one"))
@@ -382,7 +393,7 @@ def duplicate_groups(trips: DataFrame, key: Sequence[str] = CANDIDATE_KEY) -> Da
     order = ["VendorID", "pickup_datetime", "dropoff_datetime", "trip_distance",
              "DOLocationID", "PULocationID", "total_amount", "passenger_count", "payment_type",
              "year_month_file"]
-    return out.select(*INSPECTION_COLUMNS, "group_rows").orderBy(*order)
+    return _spread_sort(out.select(*INSPECTION_COLUMNS, "group_rows"), *order)
 
 
 def residual_duplicates(trips: DataFrame, key: Sequence[str] = CANDIDATE_KEY) -> DataFrame:
@@ -395,9 +406,10 @@ def residual_duplicates(trips: DataFrame, key: Sequence[str] = CANDIDATE_KEY) ->
     kept = trips.select(*INSPECTION_COLUMNS).where(
         (F.col("trip_distance") > 0) & (F.col("total_amount") > 0))
     out = _join_on_key(kept, _key_counts(kept, key, 2), key)
-    return out.select(*INSPECTION_COLUMNS, "group_rows").orderBy(
-        "VendorID", "pickup_datetime", "dropoff_datetime", "trip_distance", "total_amount",
-        "PULocationID", "DOLocationID", "passenger_count", "payment_type", "year_month_file")
+    return _spread_sort(out.select(*INSPECTION_COLUMNS, "group_rows"),
+                        "VendorID", "pickup_datetime", "dropoff_datetime", "trip_distance",
+                        "total_amount", "PULocationID", "DOLocationID", "passenger_count",
+                        "payment_type", "year_month_file")
 
 
 # Inspection lists --------------------------------------------------------------
@@ -419,7 +431,7 @@ def ranked_inspection(trips: DataFrame) -> DataFrame:
         trip_minutes(trip_seconds("pickup_datetime", "dropoff_datetime")).alias("minutes"),
         "VendorID", "pickup_datetime", "dropoff_datetime", "PULocationID", "DOLocationID",
         "passenger_count", "total_amount", "year_month_file")
-    return t.orderBy(F.col("minutes").desc_nulls_last(), "pickup_datetime", "VendorID")
+    return _spread_sort(t, F.col("minutes").desc_nulls_last(), "pickup_datetime", "VendorID")
 
 
 def _kinds(df: DataFrame, kinds: dict[str, Column]) -> DataFrame:
@@ -455,8 +467,8 @@ def misfiled_trips(trips: DataFrame) -> DataFrame:
     """Rows whose dropoff month differs from their file month, earliest month first."""
     t = trips.select(year_month("dropoff_datetime").alias("dropoff_year_month"),
                      *INSPECTION_COLUMNS)
-    return t.where(F.col("dropoff_year_month") != F.col("year_month_file")).orderBy(
-        "dropoff_year_month", "pickup_datetime", "VendorID")
+    return _spread_sort(t.where(F.col("dropoff_year_month") != F.col("year_month_file")),
+                        "dropoff_year_month", "pickup_datetime", "VendorID")
 
 
 def month_drift_report(trips: DataFrame) -> DataFrame:

@@ -10,11 +10,6 @@ one missing month does not stop the others.
 
 from __future__ import annotations
 
-import os
-import shutil
-import urllib.error
-import urllib.request
-import uuid
 from typing import Iterator
 
 import pandas as pd
@@ -24,31 +19,37 @@ REPORT_SCHEMA = ("taxi_color string, year_month string, file_name string, url st
                  "landing_path string, bytes bigint, status string")
 
 
-def _copy_one(url: str, target: str, chunk: int = 1 << 20) -> tuple[int, str]:
-    folder = os.path.dirname(target) or "."
-    os.makedirs(folder, exist_ok=True)
-    tmp = f"{target}.{uuid.uuid4().hex}.part"
-    try:
-        with urllib.request.urlopen(url) as src, open(tmp, "wb") as dst:
-            shutil.copyfileobj(src, dst, chunk)
-        size = os.path.getsize(tmp)
-        os.replace(tmp, target)
-        return size, "landed"
-    except (urllib.error.URLError, FileNotFoundError, OSError) as e:
-        if os.path.exists(tmp):
-            os.remove(tmp)
-        status = "not_found" if isinstance(e, (FileNotFoundError, urllib.error.HTTPError)) else "failed"
-        return 0, status
+def _copier(chunk: int = 1 << 20):
+    """The per-task copy function, self-contained so executors need only the standard library."""
 
+    def copy_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import os
+        import shutil
+        import urllib.error
+        import urllib.request
+        import uuid
 
-def _copy_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        sizes, statuses = [], []
-        for url, target in zip(pdf["url"], pdf["landing_path"]):
-            size, status = _copy_one(url, target)
-            sizes.append(size)
-            statuses.append(status)
-        yield pdf.assign(bytes=sizes, status=statuses)
+        def copy_one(url: str, target: str) -> tuple[int, str]:
+            os.makedirs(os.path.dirname(target) or ".", exist_ok=True)
+            tmp = f"{target}.{uuid.uuid4().hex}.part"
+            try:
+                with urllib.request.urlopen(url) as src, open(tmp, "wb") as dst:
+                    shutil.copyfileobj(src, dst, chunk)
+                size = os.path.getsize(tmp)
+                os.replace(tmp, target)
+                return size, "landed"
+            except (urllib.error.URLError, OSError) as e:
+                if os.path.exists(tmp):
+                    os.remove(tmp)
+                missing = isinstance(e, (FileNotFoundError, urllib.error.HTTPError)) or (
+                    isinstance(e, urllib.error.URLError) and isinstance(e.reason, FileNotFoundError))
+                return 0, "not_found" if missing else "failed"
+
+        for pdf in batches:
+            results = [copy_one(u, t) for u, t in zip(pdf["url"], pdf["landing_path"])]
+            yield pdf.assign(bytes=[r[0] for r in results], status=[r[1] for r in results])
+
+    return copy_batches
 
 
 def land_files(manifest: DataFrame, tasks: int | None = None) -> DataFrame:
@@ -63,4 +64,4 @@ def land_files(manifest: DataFrame, tasks: int | None = None) -> DataFrame:
              .dropDuplicates(["landing_path"]))
     if tasks:
         files = files.repartition(tasks, "landing_path")
-    return files.mapInPandas(_copy_batches, REPORT_SCHEMA)
+    return files.mapInPandas(_copier(), REPORT_SCHEMA)

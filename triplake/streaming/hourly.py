@@ -25,8 +25,8 @@ from triplake.streaming.ingest import landing_stream
 def hourly_trips(trips_by_fleet: Sequence[tuple[DataFrame, Fleet]]) -> DataFrame:
     """Trips and revenue per fleet, dropoff month and hour over rule survivors.
 
-    Works on batch and streaming frames alike; the batch result is the
-    reference the streaming result must equal.
+    Works on batch and streaming frames alike; a finished stream equals the
+    batch result over the same rows.
     """
     parts = [rule_survivors(harmonize_fleet(df, f, rename_vendor=False), f).select(
         "taxi_color",
