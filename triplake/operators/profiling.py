@@ -95,24 +95,41 @@ def summary_stats(df: DataFrame, columns: Sequence[str] | None = None,
     return wide.select(F.inline(F.array(*structs)))
 
 
-def distinct_rows(trips: DataFrame, fleet: Fleet) -> DataFrame:
-    """Rows against distinct whole rows, raw and after the six rules, in one shuffle.
+def repeated_key_rows(trips: DataFrame, key: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Rows whose candidate key (within ``by``) occurs more than once, with the key's row count.
 
-    Identical rows pass or fail the rules together, so one grouping by the
-    whole row serves both stages.
+    Identical whole rows share their key, so only these rows can be repeats:
+    later whole-row grouping runs on them alone instead of on every row.
+    The key counts are small when joined back and adaptive execution can
+    broadcast them; nulls in the key compare equal.
+    """
+    cols = [*by, *key]
+    counts = _key_counts(trips, cols, 2)
+    return _join_on_key(trips, counts, cols)
+
+
+def distinct_rows(trips: DataFrame, fleet: Fleet, key: Sequence[str] = CANDIDATE_KEY) -> DataFrame:
+    """Rows against distinct whole rows, raw and after the six rules.
+
+    Repeated rows are counted only among rows whose candidate key repeats,
+    so whole rows are shuffled for that small fraction alone. Identical rows
+    pass or fail the rules together, so one grouping serves both stages.
     """
     cols = trips.columns
     flagged = with_seconds(trips).withColumn("_ok", passes(all_rules(row_rules(fleet)))).drop("secs")
-    groups = flagged.groupBy(*cols, "_ok").agg(F.count(F.lit(1)).alias("_n"))
-    t = groups.agg(
-        F.sum("_n").alias("raw_rows"), F.count(F.lit(1)).alias("raw_distinct"),
-        F.coalesce(F.sum(F.when(F.col("_ok"), F.col("_n"))), F.lit(0)).alias("ok_rows"),
-        F.count_if(F.col("_ok")).alias("ok_distinct"))
+    totals = flagged.agg(F.count(F.lit(1)).alias("raw_rows"), F.count_if(F.col("_ok")).alias("ok_rows"))
+    whole = (repeated_key_rows(flagged, key).drop("group_rows")
+             .groupBy(*cols, "_ok").agg(F.count(F.lit(1)).alias("_n")))
+    reps = whole.agg(
+        (F.coalesce(F.sum("_n"), F.lit(0)) - F.count(F.lit(1))).alias("raw_rep"),
+        (F.coalesce(F.sum(F.when(F.col("_ok"), F.col("_n"))), F.lit(0))
+         - F.count_if(F.col("_ok"))).alias("ok_rep"))
+    t = totals.withColumn("_one", F.lit(1)).join(F.broadcast(reps.withColumn("_one", F.lit(1))), "_one")
     return t.select(F.inline(F.array(
         F.struct(F.lit("raw").alias("stage"), F.col("raw_rows").alias("rows"),
-                 F.col("raw_distinct").alias("distinct_rows")),
+                 (F.col("raw_rows") - F.col("raw_rep")).alias("distinct_rows")),
         F.struct(F.lit("after_rules").alias("stage"), F.col("ok_rows").alias("rows"),
-                 F.col("ok_distinct").alias("distinct_rows")),
+                 (F.col("ok_rows") - F.col("ok_rep")).alias("distinct_rows")),
     ))).withColumn("repeated_rows", F.col("rows") - F.col("distinct_rows"))
 
 

@@ -16,7 +16,7 @@ from triplake.operators.conform import union_all
 from triplake.operators.fences import (
     PIPELINE_ACCURACY, attach_bounds, quantile_bounds, with_ratios,
 )
-from triplake.operators.profiling import INSPECTION_COLUMNS
+from triplake.operators.profiling import INSPECTION_COLUMNS, repeated_key_rows
 from triplake.operators.rules import RULE_NAMES, all_rules, first_failure, passes, row_rules, with_seconds
 
 GROUP_KEYS = ("taxi_color", "year_month_file")
@@ -69,39 +69,34 @@ def bronze_quality_scorecard(trips_by_fleet: Sequence[tuple[DataFrame, Fleet]],
                              key: Sequence[str] = CANDIDATE_KEY) -> DataFrame:
     """One data-quality line per fleet and file month.
 
-    Three aggregations of shrinking size, each with map-side combining:
-    whole rows (for repeats), then candidate keys (for key duplicates), then
-    the month. Per-row faults are counted at the first level and carried up.
+    Per-row faults are counted in one aggregate combined map-side. Key
+    duplicates come from one grouping by month and candidate key. Whole-row
+    repeats are counted only among rows whose key repeats (identical rows
+    share their key), so whole rows are shuffled for that fraction alone.
     """
+    month = ["taxi_color", "year_month_file"]
     lines = []
     for trips, fleet in trips_by_fleet:
         cols = trips.columns
         secs = trip_seconds("pickup_datetime", "dropoff_datetime")
-        faults = {
-            "null_passengers": F.col("passenger_count").isNull(),
-            "nonpositive_amount": F.col("total_amount") <= 0,
-            "zero_distance": F.col("trip_distance") == 0,
-            "nonpositive_minutes": trip_minutes(secs) <= 0,
-            "over_one_day": secs >= 86400,
-            "misfiled": year_month("dropoff_datetime") != F.col("year_month_file"),
-            "over_six_passengers": F.col("passenger_count") > 6,
-        }
-        flags = trips.withColumns({f"_f_{k}": passes(v).cast("long") for k, v in faults.items()})
-        whole = flags.groupBy(*cols, *[f"_f_{k}" for k in faults]).agg(
-            F.count(F.lit(1)).alias("_n"))
-        month_key = ["taxi_color", "year_month_file", *[k for k in key if k not in ("taxi_color",
-                                                                               "year_month_file")]]
-        per_key = whole.groupBy(*month_key).agg(
-            F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_distinct"),
-            *[F.sum(F.col(f"_f_{k}") * F.col("_n")).alias(k) for k in faults])
-        line = per_key.groupBy("taxi_color", "year_month_file").agg(
-            F.sum("_n").alias("rows"),
-            *[F.sum(k).alias(k) for k in faults],
-            F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).alias("duplicate_key_rows"),
-            (F.sum("_n") - F.sum("_distinct")).alias("repeated_rows"))
-        lines.append(line)
+        faults = trips.groupBy(*month).agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("passenger_count").isNull()).alias("null_passengers"),
+            F.count_if(F.col("total_amount") <= 0).alias("nonpositive_amount"),
+            F.count_if(F.col("trip_distance") == 0).alias("zero_distance"),
+            F.count_if(trip_minutes(secs) <= 0).alias("nonpositive_minutes"),
+            F.count_if(secs >= 86400).alias("over_one_day"),
+            F.count_if(year_month("dropoff_datetime") != F.col("year_month_file")).alias("misfiled"),
+            F.count_if(F.col("passenger_count") > 6).alias("over_six_passengers"))
+        dup = repeated_key_rows(trips, key, month)
+        dup_keys = (dup.groupBy(*month, *key).agg(F.first("group_rows").alias("_n"))
+                    .groupBy(*month).agg(F.sum("_n").alias("duplicate_key_rows")))
+        repeats = (dup.drop("group_rows").groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
+                   .groupBy(*month).agg((F.sum("_c") - F.count(F.lit(1))).alias("repeated_rows")))
+        line = faults.join(dup_keys, month, "left").join(repeats, month, "left")
+        lines.append(line.fillna(0, ["duplicate_key_rows", "repeated_rows"]))
     out = union_all(lines)
-    return out.select("taxi_color", "year_month_file",
+    return out.select(*month,
                       *[F.col(c).cast("bigint").alias(c) for c in (
                           "rows", "null_passengers", "nonpositive_amount", "zero_distance",
                           "nonpositive_minutes", "over_one_day", "misfiled", "over_six_passengers",
