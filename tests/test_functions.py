@@ -59,3 +59,12 @@ def test_speed_is_zero_without_positive_hours(spark):
 def test_percentile_rank(spark):
     df = spark.createDataFrame([(0, 100), (1, 100), (50, 7), (100, 7), (7, 100)], "p int, n long")
     assert [r[0] for r in df.select(percentile_rank("p", "n")).collect()] == [1, 1, 4, 7, 7]
+
+
+def test_recommended_settings_scale_with_input():
+    from triplake.session import recommended_settings
+    small = recommended_settings(10 * 1024 ** 3, 64)
+    big = recommended_settings(100 * 1024 ** 4, 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 128
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"

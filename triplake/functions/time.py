@@ -53,11 +53,11 @@ def hour_of(ts: str | Column) -> Column:
 def year_month(ts: str | Column) -> Column:
     """``yyyy-MM`` of a timestamp.
 
-    Taken from the timestamp's text, which for ``timestamp_ntz`` is the
-    wall-clock reading itself; ``date_format`` would pass through the
-    session zone and move times inside a daylight-saving gap.
+    Taken from the text of the timestamp's date: for ``timestamp_ntz`` the
+    date cast involves no zone, and formatting a date is cheaper than
+    formatting the full timestamp.
     """
-    return F.substring(_c(ts).cast("string"), 1, 7)
+    return F.substring(F.to_date(_c(ts)).cast("string"), 1, 7)
 
 
 def month_offset(ts: str | Column, file_month: str | Column) -> Column:
