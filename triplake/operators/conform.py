@@ -34,12 +34,17 @@ def conform_schema(df: DataFrame, contract: Contract, allow_missing: Iterable[st
     missing = [n for n, c in found.items() if c is None and n not in optional]
     if missing:
         raise ContractError(f"{contract.name}: missing contract columns {missing}")
-    cols = []
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    exprs = []
     for name, dtype in contract.columns:
         src = found[name]
-        expr = F.col(src) if src is not None else F.lit(None)
-        cols.append(expr.cast(dtype).alias(name))
-    return df.select(*cols)
+        if src is None:
+            exprs.append(f"CAST(NULL AS {dtype}) AS `{name}`")
+        elif types[src] == dtype:
+            exprs.append(f"`{src}` AS `{name}`" if src != name else f"`{name}`")
+        else:
+            exprs.append(f"CAST(`{src}` AS {dtype}) AS `{name}`")
+    return df.selectExpr(*exprs)
 
 
 def stamp_lineage(df: DataFrame, year_month: str | Column | None = None,
