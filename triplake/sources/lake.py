@@ -114,7 +114,10 @@ class Lake:
         return layer_table_list(self.spark)
 
     def ensure_tables(self) -> None:
-        self.create_layer_tables()
+        """Create the layer tables once per lake object; later calls only check a flag."""
+        if not getattr(self, "_tables_ready", False):
+            self.create_layer_tables()
+            object.__setattr__(self, "_tables_ready", True)
 
     def create_table(self, contract: Contract) -> str:
         """Create one partitioned table for ``contract`` in its layer's namespace if absent."""

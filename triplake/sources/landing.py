@@ -73,18 +73,18 @@ def landed_months(spark: SparkSession, data_dir: str, fleet: Fleet | str,
                   months: list[str] | tuple[str, ...]) -> set[str]:
     """Which of ``months`` have a landing file for the fleet.
 
-    Reads only the file-month column with the month filter pushed down; the
-    result has at most ``len(months)`` values.
+    One job over every landing layout of the fleet, reading only the
+    file-month column with the month filter pushed down; the result has at
+    most ``len(months)`` values.
     """
     f = as_fleet(fleet)
-    found: set[str] = set()
+    parts = []
     for name in f.landing_tables:
         df = read_landing_table(spark, data_dir, name)
         month_col = next(c for c in df.columns if c.lower() == "year_month_file")
-        rows = (df.where(F.col(month_col).isin(list(months)))
-                .select(F.col(month_col).alias("m")).distinct().collect())
-        found.update(r.m for r in rows)
-    return found
+        parts.append(df.where(F.col(month_col).isin(list(months))).select(F.col(month_col).alias("m")))
+    rows = reduce(lambda a, b: a.unionByName(b), parts).distinct().collect()
+    return {r.m for r in rows}
 
 
 def spark_type_name(dtype) -> str:
