@@ -117,14 +117,17 @@ def distinct_rows(trips: DataFrame, fleet: Fleet, key: Sequence[str] = CANDIDATE
     """
     cols = trips.columns
     flagged = with_seconds(trips).withColumn("_ok", passes(all_rules(row_rules(fleet)))).drop("secs")
-    totals = flagged.agg(F.count(F.lit(1)).alias("raw_rows"), F.count_if(F.col("_ok")).alias("ok_rows"))
+    zero = F.lit(0).cast("bigint")
+    totals = flagged.agg(F.count(F.lit(1)).alias("raw_rows"), F.count_if(F.col("_ok")).alias("ok_rows"),
+                         zero.alias("raw_rep"), zero.alias("ok_rep"))
     whole = (repeated_key_rows(flagged, key).drop("group_rows")
              .groupBy(*cols, "_ok").agg(F.count(F.lit(1)).alias("_n")))
     reps = whole.agg(
-        (F.coalesce(F.sum("_n"), F.lit(0)) - F.count(F.lit(1))).alias("raw_rep"),
-        (F.coalesce(F.sum(F.when(F.col("_ok"), F.col("_n"))), F.lit(0))
+        zero.alias("raw_rows"), zero.alias("ok_rows"),
+        (F.coalesce(F.sum("_n"), zero) - F.count(F.lit(1))).alias("raw_rep"),
+        (F.coalesce(F.sum(F.when(F.col("_ok"), F.col("_n"))), zero)
          - F.count_if(F.col("_ok"))).alias("ok_rep"))
-    t = totals.withColumn("_one", F.lit(1)).join(F.broadcast(reps.withColumn("_one", F.lit(1))), "_one")
+    t = totals.unionByName(reps).agg(*[F.sum(c).alias(c) for c in ("raw_rows", "ok_rows", "raw_rep", "ok_rep")])
     return t.select(F.inline(F.array(
         F.struct(F.lit("raw").alias("stage"), F.col("raw_rows").alias("rows"),
                  (F.col("raw_rows") - F.col("raw_rep")).alias("distinct_rows")),
@@ -351,26 +354,30 @@ def ratio_percentile_table(survivors: DataFrame, accuracy: int = NOTEBOOK_ACCURA
 def tail_exceedance(survivors: DataFrame, accuracy: int = NOTEBOOK_ACCURACY) -> DataFrame:
     """p99 of distance, amount and minutes, and the rows strictly above each.
 
-    The one-row limits frame is broadcast onto the survivors (its size is 1
-    by construction) and every count is taken in one more pass.
+    The three limits come from one aggregate used as a scalar subquery
+    (computed once, then a constant), so every count is taken in one more
+    pass without joining.
     """
     m = survivors.select("trip_distance", "total_amount",
                          F.col("minutes").cast("double").alias("minutes"))
-    limits = m.agg(
-        F.percentile_approx("trip_distance", F.lit(0.99), accuracy).alias("p99_trip_distance"),
-        F.percentile_approx("total_amount", F.lit(0.99), accuracy).alias("p99_total_amount"),
-        F.percentile_approx("minutes", F.lit(0.99), accuracy).alias("p99_minutes"),
-    ).withColumn("_one", F.lit(1))
-    above_d = F.col("trip_distance") > F.col("p99_trip_distance")
-    above_a = F.col("total_amount") > F.col("p99_total_amount")
-    above_m = F.col("minutes") > F.col("p99_minutes")
-    joined = m.withColumn("_one", F.lit(1)).join(F.broadcast(limits), "_one", "inner")
-    return joined.groupBy("p99_trip_distance", "p99_total_amount", "p99_minutes").agg(
-        F.count("trip_distance").alias("rows"),
+    limits = m.agg(F.struct(
+        F.percentile_approx("trip_distance", F.lit(0.99), accuracy).alias("d"),
+        F.percentile_approx("total_amount", F.lit(0.99), accuracy).alias("a"),
+        F.percentile_approx("minutes", F.lit(0.99), accuracy).alias("m"),
+    ).alias("limits")).scalar()
+    d99, a99, m99 = limits.getField("d"), limits.getField("a"), limits.getField("m")
+    above_d = F.col("trip_distance") > d99
+    above_a = F.col("total_amount") > a99
+    above_m = F.col("minutes") > m99
+    counts = m.agg(
+        F.count(F.lit(1)).alias("rows"),
         F.count_if(above_d).alias("above_distance"),
         F.count_if(above_a).alias("above_amount"),
         F.count_if(above_m).alias("above_minutes"),
         F.count_if(above_d | above_a | above_m).alias("above_any"))
+    return counts.select(d99.alias("p99_trip_distance"), a99.alias("p99_total_amount"),
+                         m99.alias("p99_minutes"), "rows", "above_distance", "above_amount",
+                         "above_minutes", "above_any")
 
 
 def scatter_sample(survivors: DataFrame, fraction: float = 0.1, seed: int = 42,

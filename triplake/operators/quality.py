@@ -14,7 +14,7 @@ from triplake.contracts import CANDIDATE_KEY, Fleet
 from triplake.functions import trip_minutes, trip_seconds, year_month
 from triplake.operators.conform import union_all
 from triplake.operators.fences import (
-    PIPELINE_ACCURACY, attach_bounds, quantile_bounds, with_ratios,
+    PIPELINE_ACCURACY, quantile_bounds, with_ratios,
 )
 from triplake.operators.profiling import INSPECTION_COLUMNS, repeated_key_rows
 from triplake.operators.rules import RULE_NAMES, all_rules, first_failure, passes, row_rules, with_seconds
@@ -73,6 +73,7 @@ def bronze_quality_scorecard(trips_by_fleet: Sequence[tuple[DataFrame, Fleet]],
     duplicates come from one grouping by month and candidate key. Whole-row
     repeats are counted only among rows whose key repeats (identical rows
     share their key), so whole rows are shuffled for that fraction alone.
+    The three per-month results are stacked and summed, not joined.
     """
     month = ["taxi_color", "year_month_file"]
     lines = []
@@ -93,14 +94,13 @@ def bronze_quality_scorecard(trips_by_fleet: Sequence[tuple[DataFrame, Fleet]],
                     .groupBy(*month).agg(F.sum("_n").alias("duplicate_key_rows")))
         repeats = (dup.drop("group_rows").groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
                    .groupBy(*month).agg((F.sum("_c") - F.count(F.lit(1))).alias("repeated_rows")))
-        line = faults.join(dup_keys, month, "left").join(repeats, month, "left")
-        lines.append(line.fillna(0, ["duplicate_key_rows", "repeated_rows"]))
-    out = union_all(lines)
-    return out.select(*month,
-                      *[F.col(c).cast("bigint").alias(c) for c in (
-                          "rows", "null_passengers", "nonpositive_amount", "zero_distance",
-                          "nonpositive_minutes", "over_one_day", "misfiled", "over_six_passengers",
-                          "duplicate_key_rows", "repeated_rows")])
+        lines += [faults, dup_keys, repeats]
+    measures = ("rows", "null_passengers", "nonpositive_amount", "zero_distance",
+                "nonpositive_minutes", "over_one_day", "misfiled", "over_six_passengers",
+                "duplicate_key_rows", "repeated_rows")
+    parts = [df.select(*month, *[(F.col(c) if c in df.columns else F.lit(0)).cast("bigint").alias(c)
+                                 for c in measures]) for df in lines]
+    return union_all(parts).groupBy(*month).agg(*[F.sum(c).alias(c) for c in measures])
 
 
 def approx_distinct_keys(trips_by_fleet: Sequence[tuple[DataFrame, Fleet]],
@@ -117,43 +117,52 @@ def approx_distinct_keys(trips_by_fleet: Sequence[tuple[DataFrame, Fleet]],
     return union_all(parts)
 
 
-def pooled_fences(trips: DataFrame, fleet: Fleet, accuracy: int = PIPELINE_ACCURACY) -> tuple[DataFrame, DataFrame]:
-    """Rule survivors with ratios, and one set of bounds for the fleet over all months."""
+def pooled_fences(trips: DataFrame, fleet: Fleet, accuracy: int = PIPELINE_ACCURACY):
+    """Rule survivors with ratios, and the fleet's pooled bounds as one scalar subquery.
+
+    The bounds aggregate runs once and its single row becomes a constant
+    the survivors are filtered against; no join is needed.
+    """
     from triplake.operators.rules import rule_survivors
     survivors = with_ratios(rule_survivors(trips, fleet))
-    return survivors, quantile_bounds(survivors, ["taxi_color"], accuracy)
+    bounds = quantile_bounds(survivors, [], accuracy).select(F.struct(
+        "rows", "fare_low", "fare_high", "speed_low", "speed_high").alias("b")).scalar()
+    return survivors, bounds
+
+
+def _inside(bounds) -> F.Column:
+    return (F.col("fare_per_mile").between(bounds.getField("fare_low"), bounds.getField("fare_high"))
+            & F.col("speed_mph").between(bounds.getField("speed_low"), bounds.getField("speed_high")))
 
 
 def outlier_filter_pooled(trips: DataFrame, fleet: Fleet,
                           accuracy: int = PIPELINE_ACCURACY) -> DataFrame:
     """Rule survivors kept by fences whose bounds pool all of the fleet's file months."""
     survivors, bounds = pooled_fences(trips, fleet, accuracy)
-    kept = attach_bounds(survivors, bounds, ["taxi_color"], max_groups=1).where(
-        F.col("fare_per_mile").between(F.col("fare_low"), F.col("fare_high"))
-        & F.col("speed_mph").between(F.col("speed_low"), F.col("speed_high")))
-    return kept.select("VendorID", "pickup_datetime", "dropoff_datetime", "passenger_count",
-                       "trip_distance", "total_amount", "PULocationID", "DOLocationID",
-                       "year_month_file", "fare_per_mile", "speed_mph")
+    return survivors.where(_inside(bounds)).select(
+        "VendorID", "pickup_datetime", "dropoff_datetime", "passenger_count", "trip_distance",
+        "total_amount", "PULocationID", "DOLocationID", "year_month_file", "fare_per_mile", "speed_mph")
 
 
 def retention_funnel(trips: DataFrame, fleet: Fleet, accuracy: int = PIPELINE_ACCURACY) -> DataFrame:
     """Rows in, after rules, after pooled fences, removals, bounds and percent kept.
 
-    Three one-row aggregates (input count, bounds, fenced count) joined on
-    the fleet tag; the bounds are broadcast (one row) onto the survivors.
+    The input count and the fenced count are two aggregates stacked and
+    summed; the bounds (and the rule survivors' count) come from the pooled
+    scalar subquery.
     """
     survivors, bounds = pooled_fences(trips, fleet, accuracy)
-    rows_in = trips.groupBy("taxi_color").agg(F.count(F.lit(1)).alias("rows_in"))
-    fenced = attach_bounds(survivors, bounds, ["taxi_color"], max_groups=1).groupBy("taxi_color").agg(
-        F.count_if(F.col("fare_per_mile").between(F.col("fare_low"), F.col("fare_high"))
-                   & F.col("speed_mph").between(F.col("speed_low"), F.col("speed_high")))
-        .alias("rows_after_fences"))
-    j = rows_in.join(bounds, "taxi_color", "left").join(fenced, "taxi_color", "left")
-    after_rules = F.coalesce(F.col("rows"), F.lit(0)).cast("bigint")
-    after_fences = F.coalesce(F.col("rows_after_fences"), F.lit(0)).cast("bigint")
-    return j.select(
+    zero = F.lit(0).cast("bigint")
+    counts = (trips.agg(F.count(F.lit(1)).alias("rows_in"), zero.alias("rows_after_fences"))
+              .unionByName(survivors.agg(zero.alias("rows_in"),
+                                         F.count_if(_inside(bounds)).alias("rows_after_fences")))
+              .agg(F.sum("rows_in").alias("rows_in"), F.sum("rows_after_fences").alias("rows_after_fences")))
+    after_rules = F.coalesce(bounds.getField("rows"), zero)
+    after_fences = F.col("rows_after_fences")
+    return counts.select(
         "rows_in", after_rules.alias("rows_after_rules"), after_fences.alias("rows_after_fences"),
         (F.col("rows_in") - after_rules).alias("removed_by_rules"),
         (after_rules - after_fences).alias("removed_by_fences"),
-        "fare_low", "fare_high", "speed_low", "speed_high",
+        bounds.getField("fare_low").alias("fare_low"), bounds.getField("fare_high").alias("fare_high"),
+        bounds.getField("speed_low").alias("speed_low"), bounds.getField("speed_high").alias("speed_high"),
         F.round(F.try_divide(after_fences * 100.0, F.col("rows_in")), 2).alias("pct_kept"))

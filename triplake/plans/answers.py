@@ -85,25 +85,26 @@ def hourly_passengers_nonnull_mart(hourly: DataFrame, month: str = "2023-05") ->
 def mart_reconciliation(detail: DataFrame, hourly: DataFrame, monthly: DataFrame) -> DataFrame:
     """Per dropoff month, trips and revenue from each of the three marts, and whether they agree.
 
-    Each side is reduced to one row per month first, so the full outer joins
-    are between tiny frames.
+    Each mart is reduced to one row per month, the three are stacked and
+    summed per month (a missing side counts as 0), so no join is needed.
     """
-    d = detail.groupBy(MONTH).agg(F.count(F.lit(1)).alias("detail_trips"),
-                                  F.sum(cents("total_amount")).alias("_d"))
-    h = hourly.groupBy(MONTH).agg(F.sum("total_trips").cast("bigint").alias("hourly_trips"),
-                                  F.sum(cents("total_amount_sum")).alias("_h"))
-    m = monthly.groupBy(MONTH).agg(F.sum("total_trips").cast("bigint").alias("monthly_trips"),
-                                   F.sum(cents("total_amount_sum")).alias("_m"))
-    j = d.join(h, MONTH, "full").join(m, MONTH, "full")
     z = F.lit(0).cast("bigint")
-    out = j.select(
-        MONTH,
-        F.coalesce("detail_trips", z).alias("detail_trips"),
-        F.coalesce("hourly_trips", z).alias("hourly_trips"),
-        F.coalesce("monthly_trips", z).alias("monthly_trips"),
-        F.coalesce("_d", z).alias("_d"), F.coalesce("_h", z).alias("_h"),
-        F.coalesce("_m", z).alias("_m"),
-    )
+
+    def side(df: DataFrame, trips, cents_col, slot: int) -> DataFrame:
+        vals = [z] * 6
+        vals[slot] = trips
+        vals[slot + 3] = cents_col
+        names = ["detail_trips", "hourly_trips", "monthly_trips", "_d", "_h", "_m"]
+        return df.groupBy(MONTH).agg(*[v.alias(n) if v is not z else z.alias(n)
+                                      for v, n in zip(vals, names)])
+
+    stacked = (side(detail, F.count(F.lit(1)), F.sum(cents("total_amount")), 0)
+               .unionByName(side(hourly, F.sum("total_trips").cast("bigint"),
+                                 F.sum(cents("total_amount_sum")), 1))
+               .unionByName(side(monthly, F.sum("total_trips").cast("bigint"),
+                                 F.sum(cents("total_amount_sum")), 2)))
+    out = stacked.groupBy(MONTH).agg(*[F.coalesce(F.sum(c), z).alias(c) for c in (
+        "detail_trips", "hourly_trips", "monthly_trips", "_d", "_h", "_m")])
     return out.select(
         MONTH, "detail_trips", "hourly_trips", "monthly_trips",
         (F.col("_d") / 100.0).alias("detail_amount"),
@@ -123,14 +124,16 @@ def answer_agreement(detail: DataFrame, hourly: DataFrame, monthly: DataFrame,
 
     def pair(name: str, det: DataFrame, mart: DataFrame, keys: list[str], value: str,
              tolerance: float = 0.0) -> DataFrame:
-        on = keys or ["_one"]
-        a = det.withColumn("_one", F.lit(1)).select(*on, F.col(value).alias("detail_value"))
-        b = mart.withColumn("_one", F.lit(1)).select(*on, F.col(value).alias("mart_value"))
-        j = a.join(b, on, "full")
+        """Stack both sides and group by the keys: a full outer match without a join."""
+        a = det.select(*keys, F.col(value).alias("_v"), F.lit(True).alias("_detail"))
+        b = mart.select(*keys, F.col(value).alias("_v"), F.lit(False).alias("_detail"))
+        g = (a.unionByName(b).groupBy(*keys)
+             .agg(F.max(F.when(F.col("_detail"), F.col("_v"))).alias("detail_value"),
+                  F.max(F.when(~F.col("_detail"), F.col("_v"))).alias("mart_value")))
         diff = F.abs(F.col("detail_value") - F.col("mart_value"))
         agree = (F.coalesce(diff <= tolerance + 1e-9, F.lit(False))
                  | (F.col("detail_value").isNull() & F.col("mart_value").isNull()))
-        return j.select(
+        return g.select(
             F.lit(name).alias("answer"),
             (F.col(MONTH) if MONTH in keys else nul_s).alias(MONTH),
             (F.col(HOUR) if HOUR in keys else nul_i).alias(HOUR),
