@@ -44,6 +44,7 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Silver and gold as lazy plans ---------------------------------------------
 
+
 def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yellow trips of the default months cleaned into the silver contract."""
     return silver_from_landing(spark, data_dir, ("yellow",), DEFAULT_MONTHS)
@@ -82,6 +83,7 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Business answers -------------------------------------------------------------
 
+
 def avg_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.avg_monthly_revenue(gold_detail_rows(spark, data_dir), YELLOW.color)
 
@@ -129,6 +131,7 @@ def answer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Profiles of the yellow fleet's main landing table ----------------------------------
 
+
 def _yellow(spark: SparkSession, data_dir: str) -> DataFrame:
     return primary_landing_trips(spark, data_dir, YELLOW)
 
@@ -137,34 +140,144 @@ def _yellow_trial(spark: SparkSession, data_dir: str) -> DataFrame:
     return trial_survivors(_yellow(spark, data_dir), YELLOW)
 
 
-def row_counts(spark, data_dir): return profiling.row_counts(_yellow(spark, data_dir))
-def distinct_rows(spark, data_dir): return profiling.distinct_rows(_yellow(spark, data_dir), YELLOW)
-def distinct_keys(spark, data_dir): return profiling.distinct_keys(_yellow(spark, data_dir), YELLOW)
-def value_counts(spark, data_dir): return profiling.value_counts(_yellow(spark, data_dir))
-def anomaly_overlap(spark, data_dir): return profiling.anomaly_overlap(_yellow(spark, data_dir))
-def anomalies_by_partition(spark, data_dir): return profiling.anomalies_by_partition(_yellow(spark, data_dir))
-def null_pattern(spark, data_dir): return profiling.null_pattern(_yellow(spark, data_dir), YELLOW)
-def amount_sign_by_group(spark, data_dir): return profiling.amount_sign_by_group(_yellow(spark, data_dir))
-def stats_by_day_span(spark, data_dir): return profiling.stats_by_day_span(_yellow(spark, data_dir))
-def zero_distance_profile(spark, data_dir): return profiling.zero_distance_profile(_yellow(spark, data_dir))
-def rule_trial_volume(spark, data_dir): return profiling.rule_trial_volume(_yellow(spark, data_dir), YELLOW)
-def percentile_curve(spark, data_dir): return profiling.percentile_curve(_yellow_trial(spark, data_dir))
-def align_percentiles(spark, data_dir): return profiling.align_percentiles(_yellow_trial(spark, data_dir))
-def tail_percentile_table(spark, data_dir): return profiling.tail_percentile_table(_yellow_trial(spark, data_dir))
-def ratio_percentile_table(spark, data_dir): return profiling.ratio_percentile_table(_yellow_trial(spark, data_dir))
-def tail_exceedance(spark, data_dir): return profiling.tail_exceedance(_yellow_trial(spark, data_dir))
-def scatter_sample(spark, data_dir): return profiling.scatter_sample(_yellow_trial(spark, data_dir))
-def passenger_missing_flag(spark, data_dir): return profiling.passenger_missing(_yellow_trial(spark, data_dir))
-def temporal_profile(spark, data_dir): return profiling.temporal_profile(_yellow(spark, data_dir))
-def trip_metrics(spark, data_dir): return profiling.trip_metrics(_yellow(spark, data_dir))
-def duplicate_groups(spark, data_dir): return profiling.duplicate_groups(_yellow(spark, data_dir))
-def residual_duplicates(spark, data_dir): return profiling.residual_duplicates(_yellow(spark, data_dir))
-def longest_trips(spark, data_dir): return profiling.longest_trips(_yellow(spark, data_dir))
-def ranked_inspection(spark, data_dir): return profiling.ranked_inspection(_yellow(spark, data_dir))
-def null_rows(spark, data_dir): return profiling.null_rows(_yellow(spark, data_dir))
-def degenerate_trips(spark, data_dir): return profiling.degenerate_trips(_yellow(spark, data_dir))
-def misfiled_trips(spark, data_dir): return profiling.misfiled_trips(_yellow(spark, data_dir))
-def month_drift_report(spark, data_dir): return profiling.month_drift_report(_yellow(spark, data_dir))
+def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per file month of the yellow landing table, plus a total row."""
+    return profiling.row_counts(_yellow(spark, data_dir))
+
+
+def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows against distinct whole rows, raw and after the six rules."""
+    return profiling.distinct_rows(_yellow(spark, data_dir), YELLOW)
+
+
+def distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows against distinct candidate keys: raw, duplicate keys with positive values, after rules."""
+    return profiling.distinct_keys(_yellow(spark, data_dir), YELLOW)
+
+
+def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per passenger count, null included, highest first."""
+    return profiling.value_counts(_yellow(spark, data_dir))
+
+
+def anomaly_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null passenger counts, negative amounts and both together."""
+    return profiling.anomaly_overlap(_yellow(spark, data_dir))
+
+
+def anomalies_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file month, non-positive amounts and null passenger counts."""
+    return profiling.anomalies_by_partition(_yellow(spark, data_dir))
+
+
+def null_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows with null passengers by vendor and the meter fields missing with it."""
+    return profiling.null_pattern(_yellow(spark, data_dir), YELLOW)
+
+
+def amount_sign_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per passenger count: rows, positive and non-positive amounts, positive share."""
+    return profiling.amount_sign_by_group(_yellow(spark, data_dir))
+
+
+def stats_by_day_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per calendar-day span: rows and the spread of distance, amount and hours."""
+    return profiling.stats_by_day_span(_yellow(spark, data_dir))
+
+
+def zero_distance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zero-distance trips: rows, amount signs, null passengers and shares."""
+    return profiling.zero_distance_profile(_yellow(spark, data_dir))
+
+
+def rule_trial_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows before and after the notebook's trial of the six rules."""
+    return profiling.rule_trial_volume(_yellow(spark, data_dir), YELLOW)
+
+
+def percentile_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentiles 0-100 of five measures over trial survivors, long form."""
+    return profiling.percentile_curve(_yellow_trial(spark, data_dir))
+
+
+def align_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentiles 0-100 of five measures over trial survivors, side by side."""
+    return profiling.align_percentiles(_yellow_trial(spark, data_dir))
+
+
+def tail_percentile_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled upper percentiles of amount, distance and minutes."""
+    return profiling.tail_percentile_table(_yellow_trial(spark, data_dir))
+
+
+def ratio_percentile_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled percentiles of rounded fare per mile and speed."""
+    return profiling.ratio_percentile_table(_yellow_trial(spark, data_dir))
+
+
+def tail_exceedance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """p99 of distance, amount and minutes and the rows strictly above each."""
+    return profiling.tail_exceedance(_yellow_trial(spark, data_dir))
+
+
+def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded 10% sample of amount, distance and minutes, capped at 100,000 rows."""
+    return profiling.scatter_sample(_yellow_trial(spark, data_dir))
+
+
+def passenger_missing_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trial survivors with the integer missing-passenger flag."""
+    return profiling.passenger_missing(_yellow_trial(spark, data_dir))
+
+
+def temporal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-row time profile: hours, months, rounded hours, minutes, day span."""
+    return profiling.temporal_profile(_yellow(spark, data_dir))
+
+
+def trip_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-row cleaning measures: durations, month offset, fare per mile, speed."""
+    return profiling.trip_metrics(_yellow(spark, data_dir))
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row whose candidate key repeats, with its group size, ordered by key."""
+    return profiling.duplicate_groups(_yellow(spark, data_dir))
+
+
+def residual_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated-key rows left after dropping non-positive distances and amounts."""
+    return profiling.residual_duplicates(_yellow(spark, data_dir))
+
+
+def longest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten trips crossing the most midnights."""
+    return profiling.longest_trips(_yellow(spark, data_dir))
+
+
+def ranked_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zero-distance trips, longest whole-minute duration first."""
+    return profiling.ranked_inspection(_yellow(spark, data_dir))
+
+
+def null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows with a missing time, and rows with missing passengers."""
+    return profiling.null_rows(_yellow(spark, data_dir))
+
+
+def degenerate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zero-distance rows with null passengers, and rows of zero or fewer minutes."""
+    return profiling.degenerate_trips(_yellow(spark, data_dir))
+
+
+def misfiled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose dropoff month differs from their file month, earliest first."""
+    return profiling.misfiled_trips(_yellow(spark, data_dir))
+
+
+def month_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months pickups and dropoffs lie from their file month, side by side."""
+    return profiling.month_drift_report(_yellow(spark, data_dir))
 
 
 def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,8 +286,14 @@ def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
                                                  tables=YELLOW.landing_tables[:1]))
 
 
-def retention_funnel(spark, data_dir): return quality.retention_funnel(_yellow(spark, data_dir), YELLOW)
-def outlier_filter_pooled(spark, data_dir): return quality.outlier_filter_pooled(_yellow(spark, data_dir), YELLOW)
+def retention_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows kept by rules and by fences pooled over all months, with the bounds."""
+    return quality.retention_funnel(_yellow(spark, data_dir), YELLOW)
+
+
+def outlier_filter_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule survivors kept by fences pooled over all months."""
+    return quality.outlier_filter_pooled(_yellow(spark, data_dir), YELLOW)
 
 
 def profile_bronze_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,13 +303,24 @@ def profile_bronze_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Quality over every landing layout -----------------------------------------
 
+
 def _all_fleets(spark: SparkSession, data_dir: str):
     return [(all_landing_trips(spark, data_dir, f), f) for f in FLEETS]
 
 
-def rule_rejections(spark, data_dir): return quality.rule_rejections(_all_fleets(spark, data_dir))
-def bronze_quality_scorecard(spark, data_dir): return quality.bronze_quality_scorecard(_all_fleets(spark, data_dir))
-def approx_distinct_keys(spark, data_dir): return quality.approx_distinct_keys(_all_fleets(spark, data_dir))
+def rule_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows each rule rejects on its own, per fleet and file month."""
+    return quality.rule_rejections(_all_fleets(spark, data_dir))
+
+
+def bronze_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One data-quality line per fleet and file month."""
+    return quality.bronze_quality_scorecard(_all_fleets(spark, data_dir))
+
+
+def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact rows and approximate distinct candidate keys per fleet and month."""
+    return quality.approx_distinct_keys(_all_fleets(spark, data_dir))
 
 
 def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,6 +337,7 @@ def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Requests --------------------------------------------------------------------------
 
+
 def run_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return req.run_plan(_requests(spark, data_dir))
 
@@ -220,6 +351,7 @@ def source_manifest(spark: SparkSession, data_dir: str,
 
 # Schema checks and the lake ----------------------------------------------------------
 
+
 def landing_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return _schema_check(spark, data_dir)
 
@@ -269,9 +401,19 @@ def _gold_table(spark: SparkSession, data_dir: str, which) -> DataFrame:
     return lake.read(which)
 
 
-def gold_detail_table(spark, data_dir): return _gold_table(spark, data_dir, GOLD_DETAIL)
-def gold_hourly_table(spark, data_dir): return _gold_table(spark, data_dir, GOLD_HOURLY)
-def gold_monthly_table(spark, data_dir): return _gold_table(spark, data_dir, GOLD_MONTHLY)
+def gold_detail_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold detail built from landing into a private lake, read back."""
+    return _gold_table(spark, data_dir, GOLD_DETAIL)
+
+
+def gold_hourly_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold hourly mart built from landing into a private lake, read back."""
+    return _gold_table(spark, data_dir, GOLD_HOURLY)
+
+
+def gold_monthly_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold monthly mart built from landing into a private lake, read back."""
+    return _gold_table(spark, data_dir, GOLD_MONTHLY)
 
 
 def backfill_months(spark: SparkSession, data_dir: str) -> DataFrame:
