@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from triplake.contracts import DEFAULT_MONTHS, FLEETS, GREEN, SILVER, YELLOW
+from triplake.contracts import FLEETS, GREEN, SILVER, YELLOW
 from triplake.functions import (
     calendar_day_span, fare_per_mile as fare_expr, hour_of, month_offset as offset_expr,
     passenger_recorded_flag as recorded_expr, rounded_fare_per_mile, rounded_speed_mph,
@@ -31,9 +31,13 @@ def landing_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_landing_table(spark, data_dir, YELLOW.landing_tables[0])
 
 
+ALL_FILE_MONTHS = ("2023-01", "2023-02", "2023-03", "2023-04", "2023-05", "2023-06")
+"""Every file month the landing tables deliver."""
+
+
 def partition_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One file month of the yellow landing tables, the month filter pushed into the scan."""
-    return landing_trips(spark, data_dir, YELLOW, ["2023-02"])
+    """Chosen file months of every yellow landing layout, the month filter pushed into each scan."""
+    return landing_trips(spark, data_dir, YELLOW, ALL_FILE_MONTHS)
 
 
 def conform_drifted_layout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +46,8 @@ def conform_drifted_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stamp_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Green landing rows with the load time and the requested file month stamped."""
-    return stamp(landing_trips(spark, data_dir, GREEN, ["2023-03"]), "2023-03")
+    """Green landing rows with the load time and their file's month stamped."""
+    return stamp(landing_trips(spark, data_dir, GREEN), F.col("year_month_file"))
 
 
 def select_trip_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,10 +89,10 @@ def rule_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule survivors of both fleets kept by their own fleet-month fences, before renaming."""
-    pairs = [(fleet_trips(landing_trips(spark, data_dir, f, DEFAULT_MONTHS), f), f) for f in FLEETS]
+    pairs = [(fleet_trips(landing_trips(spark, data_dir, f, ALL_FILE_MONTHS), f), f) for f in FLEETS]
     survivors = union_all(with_ratios(rule_survivors(t, f)) for t, f in pairs)
     keys = ["taxi_color", "year_month_file"]
-    return fence(survivors, quantile_bounds(survivors, keys), keys, len(FLEETS) * len(DEFAULT_MONTHS))
+    return fence(survivors, quantile_bounds(survivors, keys), keys, len(FLEETS) * len(ALL_FILE_MONTHS))
 
 
 def passenger_recorded_flag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,16 +103,15 @@ def passenger_recorded_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_fleets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned yellow and green trips of the default months unioned by name, repeats kept."""
-    parts = [silver_from_landing(spark, data_dir, (f.color,), DEFAULT_MONTHS) for f in FLEETS]
+    """Cleaned yellow and green trips of every file month unioned by name, repeats kept."""
+    parts = [silver_from_landing(spark, data_dir, (f.color,), ALL_FILE_MONTHS) for f in FLEETS]
     return union_all(parts).select(*SILVER.names)
 
 
 def union_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-month frames of the yellow landing rows unioned back together."""
     t = landing_trips(spark, data_dir, YELLOW)
-    return union_all(t.where(F.col("year_month_file") == m)
-                     for m in ("2023-01", "2023-02", "2023-03", "2023-04", "2023-05", "2023-06"))
+    return union_all(t.where(F.col("year_month_file") == m) for m in ALL_FILE_MONTHS)
 
 
 def trip_durations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,8 @@ RULES = {
 
 LANDING_SCAN_SQL = "SELECT * FROM yellow_trips"
 
-PARTITION_SCAN_SQL = "SELECT * FROM " + ALL_YELLOW + " WHERE year_month_file = '2023-02'"
+PARTITION_SCAN_SQL = ("SELECT * FROM " + ALL_YELLOW
+                      + " WHERE year_month_file IN ('2023-01', '2023-02', '2023-03', '2023-04', '2023-05', '2023-06')")
 
 CONFORM_SCHEMA_SQL = ("SELECT " + YELLOW_CONTRACT_COLUMNS
                       + ", Airport_fee AS airport_fee, year_month_file FROM yellow_trips_drift")
