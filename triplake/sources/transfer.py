@@ -1,11 +1,12 @@
 """Copy remote monthly trip files into the landing folder, byte for byte.
 
 The manifest (one row per needed file) is spread over tasks and each task
-streams its files with ``urllib``, writing to a temporary name beside the
-target and renaming it into place, so a broken download never leaves a
-partial file under the final name. The landing folder must be a path every
-executor can write (a shared mount). Each file yields one report row, so
-one missing month does not stop the others.
+streams its files: HTTP(S) sources through ``urllib``, other sources and
+every target through ``pyarrow.fs`` (local or mounted paths, S3, GCS, HDFS,
+Azure URIs). Each copy goes to a temporary name beside the target and is
+then moved into place, so a broken download never leaves a partial file
+under the final name. Each file yields one report row, so one missing month
+does not stop the others.
 """
 
 from __future__ import annotations
@@ -20,27 +21,41 @@ REPORT_SCHEMA = ("taxi_color string, year_month string, file_name string, url st
 
 
 def _copier(chunk: int = 1 << 20):
-    """The per-task copy function, self-contained so executors need only the standard library."""
+    """The per-task copy function, self-contained so executors need only pyarrow and the standard library."""
 
     def copy_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import os
-        import shutil
         import urllib.error
         import urllib.request
         import uuid
 
+        import pyarrow.fs as pafs
+
+        def open_source(url: str):
+            if url.startswith(("http://", "https://")):
+                return urllib.request.urlopen(url)
+            fs, path = pafs.FileSystem.from_uri(url)
+            return fs.open_input_stream(path)
+
         def copy_one(url: str, target: str) -> tuple[int, str]:
-            os.makedirs(os.path.dirname(target) or ".", exist_ok=True)
-            tmp = f"{target}.{uuid.uuid4().hex}.part"
+            fs, path = pafs.FileSystem.from_uri(target)
+            parent = path.rsplit("/", 1)[0]
+            if parent:
+                fs.create_dir(parent, recursive=True)
+            tmp = f"{path}.{uuid.uuid4().hex}.part"
+            size = 0
             try:
-                with urllib.request.urlopen(url) as src, open(tmp, "wb") as dst:
-                    shutil.copyfileobj(src, dst, chunk)
-                size = os.path.getsize(tmp)
-                os.replace(tmp, target)
+                with open_source(url) as src, fs.open_output_stream(tmp) as dst:
+                    while True:
+                        block = src.read(chunk)
+                        if not block:
+                            break
+                        dst.write(block)
+                        size += len(block)
+                fs.move(tmp, path)
                 return size, "landed"
             except (urllib.error.URLError, OSError) as e:
-                if os.path.exists(tmp):
-                    os.remove(tmp)
+                if fs.get_file_info(tmp).type != pafs.FileType.NotFound:
+                    fs.delete_file(tmp)
                 missing = isinstance(e, (FileNotFoundError, urllib.error.HTTPError)) or (
                     isinstance(e, urllib.error.URLError) and isinstance(e.reason, FileNotFoundError))
                 return 0, "not_found" if missing else "failed"
@@ -55,13 +70,14 @@ def _copier(chunk: int = 1 << 20):
 def land_files(manifest: DataFrame, tasks: int | None = None) -> DataFrame:
     """Copy every distinct ``ok`` file of the manifest; one report row per file.
 
-    The copy runs when the returned frame is evaluated; evaluating it again
-    copies again, which is harmless because each copy replaces its target
-    atomically.
+    Files are spread over ``tasks`` tasks (default: the cluster's default
+    parallelism) by hashing the target path; an explicit partition count is
+    not coalesced by adaptive execution, so copies run in parallel. The copy
+    runs when the returned frame is evaluated; evaluating it again copies
+    again, which is harmless because each copy replaces its target whole.
     """
     files = (manifest.where(F.col("status") == "ok")
              .select("taxi_color", "year_month", "file_name", "url", "landing_path")
              .dropDuplicates(["landing_path"]))
-    if tasks:
-        files = files.repartition(tasks, "landing_path")
-    return files.mapInPandas(_copier(), REPORT_SCHEMA)
+    n = tasks or manifest.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(n, "landing_path").mapInPandas(_copier(), REPORT_SCHEMA)
