@@ -34,3 +34,11 @@ def test_longest_trips_is_a_top_k(spark, sf001):
 def test_answers_read_one_mart_month(spark, sf001):
     plan = _plan(jobs.hourly_passengers_nonnull(spark, sf001))
     assert "PushedFilters" in plan
+
+
+def test_silver_shuffles_only_the_bounds_sketches(spark, sf001):
+    plan = _plan(jobs.silver_clean(spark, sf001))
+    exchanges = [line for line in plan.split("\n") if line.startswith("(") and "Exchange" in line]
+    shuffles = [line for line in exchanges if "BroadcastExchange" not in line]
+    assert len(shuffles) == 1, exchanges
+    assert "partial_percentile_approx" in plan and "hashpartitioning(year_month_file" in plan
