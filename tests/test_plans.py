@@ -41,4 +41,6 @@ def test_silver_shuffles_only_the_bounds_sketches(spark, sf001):
     exchanges = [line for line in plan.split("\n") if line.startswith("(") and "Exchange" in line]
     shuffles = [line for line in exchanges if "BroadcastExchange" not in line]
     assert len(shuffles) == 1, exchanges
-    assert "partial_percentile_approx" in plan and "hashpartitioning(year_month_file" in plan
+    hashed = [line for line in plan.split("\n") if line.startswith("Arguments: hashpartitioning(")]
+    assert "partial_percentile_approx" in plan
+    assert len(hashed) == 1 and "year_month_file" in hashed[0]
