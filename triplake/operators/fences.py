@@ -21,8 +21,8 @@ from triplake.functions import fare_per_mile, speed_mph, trip_hours
 PIPELINE_ACCURACY = 1000
 """Sketch accuracy of the pipeline's bounds (relative error 0.001)."""
 
-NOTEBOOK_ACCURACY = 9999
-"""Sketch accuracy of the profiling percentile tables."""
+PROFILE_ACCURACY = 9999
+"""Sketch accuracy of the profiling percentile tables (relative error about 0.0001)."""
 
 SPEED_CEILING_MPH = 80.0
 """Fixed upper speed fence."""

@@ -26,7 +26,7 @@ from triplake.operators.rules import (
     all_rules, passes, row_rules, trial_rules, trial_survivors, with_seconds,
 )
 
-NOTEBOOK_ACCURACY = 9999
+PROFILE_ACCURACY = 9999
 SUMMARY_ACCURACY = 10000
 
 INSPECTION_COLUMNS = ("VendorID", "pickup_datetime", "dropoff_datetime", "trip_distance",
@@ -279,10 +279,10 @@ def trip_metrics(trips: DataFrame) -> DataFrame:
     ))
 
 
-# Notebook trial rules and their survivors -----------------------------------------
+# Profiling trial rules and their survivors -----------------------------------------
 
 def rule_trial_volume(trips: DataFrame, fleet: Fleet) -> DataFrame:
-    """Rows before and after the notebook's trial rules, in one pass."""
+    """Rows before and after the profiling trial rules, in one pass."""
     return trips.agg(F.count(F.lit(1)).alias("rows_before"),
                      F.count_if(passes(all_rules(trial_rules(fleet)))).alias("rows_after"))
 
@@ -304,7 +304,7 @@ def _percentile_arrays(measures: DataFrame, columns: Sequence[str], percents: Se
     return measures.agg(*[F.percentile_approx(c, grid, accuracy).alias(c) for c in columns])
 
 
-def align_percentiles(survivors: DataFrame, accuracy: int = NOTEBOOK_ACCURACY) -> DataFrame:
+def align_percentiles(survivors: DataFrame, accuracy: int = PROFILE_ACCURACY) -> DataFrame:
     """One row per percent 0-100 with every measure's percentile side by side.
 
     All curves come from one aggregate; the arrays are zipped by position,
@@ -317,7 +317,7 @@ def align_percentiles(survivors: DataFrame, accuracy: int = NOTEBOOK_ACCURACY) -
     return arrays.select(F.inline(zipped)).select("pct", *CURVE_MEASURES)
 
 
-def percentile_curve(survivors: DataFrame, accuracy: int = NOTEBOOK_ACCURACY) -> DataFrame:
+def percentile_curve(survivors: DataFrame, accuracy: int = PROFILE_ACCURACY) -> DataFrame:
     """Long form of ``align_percentiles``: one row per measure and percent."""
     wide = align_percentiles(survivors, accuracy)
     return wide.select("pct", F.inline(F.array(*[
@@ -329,7 +329,7 @@ TAIL_PERCENTS = (50, 60, 70, 80, 90, 91, 92, 93, 94, 95, 96, 97, 98, 99, 100)
 RATIO_PERCENTS = (1, 5, 10, 20, 30, 40, 50, 60, 70, 80, 90, 91, 92, 93, 94, 95, 96, 97, 98, 99, 100)
 
 
-def tail_percentile_table(survivors: DataFrame, accuracy: int = NOTEBOOK_ACCURACY) -> DataFrame:
+def tail_percentile_table(survivors: DataFrame, accuracy: int = PROFILE_ACCURACY) -> DataFrame:
     """Labelled upper percentiles of amount and distance (2 places) and minutes (int)."""
     cols = ("total_amount", "trip_distance", "minutes")
     arrays = _percentile_arrays(trial_measures(survivors), cols, TAIL_PERCENTS, accuracy)
@@ -342,7 +342,7 @@ def tail_percentile_table(survivors: DataFrame, accuracy: int = NOTEBOOK_ACCURAC
         F.col("minutes").cast("int").alias("minutes"))
 
 
-def ratio_percentile_table(survivors: DataFrame, accuracy: int = NOTEBOOK_ACCURACY) -> DataFrame:
+def ratio_percentile_table(survivors: DataFrame, accuracy: int = PROFILE_ACCURACY) -> DataFrame:
     """Labelled percentiles of rounded fare per mile and speed."""
     cols = ("fare_per_mile", "speed_mph")
     arrays = _percentile_arrays(trial_measures(survivors), cols, RATIO_PERCENTS, accuracy)
@@ -351,7 +351,7 @@ def ratio_percentile_table(survivors: DataFrame, accuracy: int = NOTEBOOK_ACCURA
     return arrays.select(F.inline(zipped)).select(percent_labels("pct").alias("label"), *cols)
 
 
-def tail_exceedance(survivors: DataFrame, accuracy: int = NOTEBOOK_ACCURACY) -> DataFrame:
+def tail_exceedance(survivors: DataFrame, accuracy: int = PROFILE_ACCURACY) -> DataFrame:
     """p99 of distance, amount and minutes, and the rows strictly above each.
 
     The three limits come from one aggregate used as a scalar subquery
@@ -543,7 +543,7 @@ def fleet_profile(trips: DataFrame, fleet: Fleet) -> DataFrame:
     trial = long(rule_trial_volume(trips, fleet), "trial_rules")
     s = trial_survivors(trips, fleet)
     grid = F.array(F.lit(0.01), F.lit(0.5), F.lit(0.99))
-    pct = s.agg(*[F.percentile_approx(F.col(c).cast("double"), grid, NOTEBOOK_ACCURACY).alias(c)
+    pct = s.agg(*[F.percentile_approx(F.col(c).cast("double"), grid, PROFILE_ACCURACY).alias(c)
                   for c in ("total_amount", "trip_distance", "minutes")])
     pct_long = pct.select(F.inline(F.array(*[
         F.struct(F.lit("percentiles").alias("section"), F.lit(f"{c}_p{p}").alias("metric"),

@@ -7,7 +7,7 @@ whose input is null evaluates to null, and ``rule_filter`` rejects such a
 row. Amount, distance and passenger predicates reach the Parquet scan as
 pushed filters; the duration and month rules run right after it.
 
-The profiling notebook tried a variant (``trial_rules``) that caps the
+The profiling trial uses a variant (``trial_rules``) that caps the
 duration in calendar days rather than elapsed seconds; its survivors feed
 the percentile reports.
 """
@@ -44,7 +44,7 @@ def row_rules(fleet: Fleet) -> dict[str, Column]:
 
 
 def trial_rules(fleet: Fleet) -> dict[str, Column]:
-    """The notebook's trial rules: duration capped on calendar days crossed."""
+    """The profiling trial rules: duration capped on calendar days crossed."""
     return {
         "positive_amount": F.col("total_amount") > 0,
         "min_duration": trip_minutes(trip_seconds("pickup_datetime", "dropoff_datetime")) > 0,
@@ -84,7 +84,7 @@ def rule_survivors(trips: DataFrame, fleet: Fleet) -> DataFrame:
 
 
 def trial_survivors(trips: DataFrame, fleet: Fleet) -> DataFrame:
-    """Harmonised trips passing the notebook's trial rules, with ``secs`` and ``minutes``."""
+    """Harmonised trips passing the profiling trial rules, with ``secs`` and ``minutes``."""
     return (rule_filter(trips, trial_rules(fleet))
             .withColumn("secs", trip_seconds("pickup_datetime", "dropoff_datetime"))
             .withColumn("minutes", trip_minutes("secs")))

@@ -191,7 +191,7 @@ def zero_distance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_trial_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows before and after the notebook's trial of the six rules."""
+    """Rows before and after the profiling trial of the six rules."""
     return profiling.rule_trial_volume(_yellow(spark, data_dir), YELLOW)
 
 

@@ -164,7 +164,7 @@ def speed_mph(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rounded_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The notebook's rounded fare per mile and speed for every trial survivor."""
+    """The profiling trial's rounded fare per mile and speed for every trial survivor."""
     s = trial_survivors(primary_landing_trips(spark, data_dir, YELLOW), YELLOW)
     return s.select("VendorID", "pickup_datetime", "total_amount", "trip_distance", "secs",
                     rounded_fare_per_mile("total_amount", "trip_distance").alias("fare_per_mile"),
