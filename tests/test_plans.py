@@ -44,3 +44,25 @@ def test_silver_shuffles_only_the_bounds_sketches(spark, sf001):
     hashed = [line for line in plan.split("\n") if line.startswith("Arguments: hashpartitioning(")]
     assert "partial_percentile_approx" in plan
     assert len(hashed) == 1 and "year_month_file" in hashed[0]
+
+
+def _jobs_for(spark, group, action):
+    sc = spark.sparkContext
+    sc.setJobGroup(group, group)
+    try:
+        action()
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    return len(sc.statusTracker().getJobIdsForGroup(group))
+
+
+def test_silver_job_count_does_not_grow_with_months(spark, sf001):
+    from triplake.plans.cleaning import silver_from_landing
+
+    def run(months):
+        return lambda: silver_from_landing(spark, sf001, ("yellow", "green"), months) \
+            .write.format("noop").mode("overwrite").save()
+
+    one = _jobs_for(spark, "silver-one-month", run(["2023-03"]))
+    five = _jobs_for(spark, "silver-five-months", run(["2023-01", "2023-02", "2023-03", "2023-04", "2023-05"]))
+    assert one == five
