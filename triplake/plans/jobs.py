@@ -33,7 +33,7 @@ from triplake.sources.landing import (
     all_landing_trips, landing_schema_check as _schema_check, landing_trips,
     primary_landing_trips, read_landing_table,
 )
-from triplake.operators.conform import harmonize_fleet
+from triplake.operators.conform import harmonize_fleet, union_all
 from triplake.operators.fences import quantile_bounds as _bounds, with_ratios
 from triplake.operators.rules import rule_survivors
 
@@ -73,7 +73,7 @@ def quantile_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     survivors = [with_ratios(rule_survivors(harmonize_fleet(landing_trips(spark, data_dir, f), f,
                                                             rename_vendor=False), f))
                  .select(*keys, "fare_per_mile", "speed_mph") for f in FLEETS]
-    return _bounds(survivors[0].unionByName(survivors[1]), keys)
+    return _bounds(union_all(survivors), keys)
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
