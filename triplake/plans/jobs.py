@@ -30,7 +30,7 @@ from triplake.sources import requests as req
 from triplake.sources.requests_sql import MANIFEST_BASE_URL, MANIFEST_LANDING_DIR
 from triplake.sources.lake import Lake, data_dictionary_from_landing
 from triplake.sources.landing import (
-    all_landing_trips, landing_schema_check as _schema_check, landing_trips,
+    all_landing_trips, file_months, landing_schema_check as _schema_check, landing_trips,
     primary_landing_trips, read_landing_table,
 )
 from triplake.operators.conform import harmonize_fleet, union_all
@@ -329,9 +329,11 @@ def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     Covers every landed month; the rows are written to a month-partitioned
     quarantine table in a private lake and returned as read back.
     """
+    months = max(len(file_months(spark, data_dir, f)) for f in FLEETS)
     lake = Lake.private(spark)
     lake.create_table(QUARANTINE)
-    lake.replace_present_partitions(quality.rejected_trips(_all_fleets(spark, data_dir), None), QUARANTINE)
+    lake.replace_present_partitions(quality.rejected_trips(_all_fleets(spark, data_dir), months),
+                                    QUARANTINE)
     return lake.read(QUARANTINE)
 
 

@@ -23,7 +23,7 @@ from triplake.operators.fences import outlier_filter as fence, quantile_bounds,
 from triplake.operators.profiling import tail_percentile_table
 from triplake.operators.rules import row_rules, rule_survivors, trial_survivors, with_seconds
 from triplake.plans.cleaning import fleet_trips, silver_from_landing
-from triplake.sources.landing import landing_trips, primary_landing_trips, read_landing_table
+from triplake.sources.landing import file_months, landing_trips, primary_landing_trips, read_landing_table
 
 
 def landing_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,10 +89,11 @@ def rule_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule survivors of both fleets kept by their own fleet-month fences, before renaming."""
-    pairs = [(fleet_trips(landing_trips(spark, data_dir, f, ALL_FILE_MONTHS), f), f) for f in FLEETS]
+    pairs = [(fleet_trips(landing_trips(spark, data_dir, f), f), f) for f in FLEETS]
+    groups = sum(len(file_months(spark, data_dir, f)) for f in FLEETS)
     survivors = union_all(with_ratios(rule_survivors(t, f)) for t, f in pairs)
     keys = ["taxi_color", "year_month_file"]
-    return fence(survivors, quantile_bounds(survivors, keys), keys, len(FLEETS) * len(ALL_FILE_MONTHS))
+    return fence(survivors, quantile_bounds(survivors, keys), keys, groups)
 
 
 def passenger_recorded_flag(spark: SparkSession, data_dir: str) -> DataFrame:

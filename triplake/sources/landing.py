@@ -87,6 +87,21 @@ def landed_months(spark: SparkSession, data_dir: str, fleet: Fleet | str,
     return {r.m for r in rows}
 
 
+def file_months(spark: SparkSession, data_dir: str, fleet: Fleet | str) -> list[str]:
+    """Every file month the fleet's landing layouts hold, ascending.
+
+    One pass over the file-month column only; the result has at most one
+    value per calendar month, so it can bound a broadcast.
+    """
+    f = as_fleet(fleet)
+    parts = []
+    for name in f.landing_tables:
+        df = read_landing_table(spark, data_dir, name)
+        month_col = next(c for c in df.columns if c.lower() == "year_month_file")
+        parts.append(df.select(F.col(month_col).alias("m")))
+    return sorted(r.m for r in reduce(lambda a, b: a.unionByName(b), parts).distinct().collect())
+
+
 def spark_type_name(dtype) -> str:
     """Short Spark type name; a timestamp with or without zone is ``timestamp``."""
     name = dtype.simpleString()
