@@ -104,8 +104,8 @@ def repeated_key_rows(trips: DataFrame, key: Sequence[str], by: Sequence[str] =
     broadcast them; nulls in the key compare equal.
     """
     cols = [*by, *key]
-    counts = _key_counts(trips, cols, 2)
-    return _join_on_key(trips, counts, cols)
+    counts = key_counts(trips, cols, 2)
+    return join_key_counts(trips, counts, cols)
 
 
 def distinct_rows(trips: DataFrame, fleet: Fleet, key: Sequence[str] = CANDIDATE_KEY) -> DataFrame:
@@ -395,13 +395,15 @@ def passenger_missing(survivors: DataFrame) -> DataFrame:
 
 # Repeats ---------------------------------------------------------------------------
 
-def _key_counts(df: DataFrame, key: Sequence[str], min_rows: int) -> DataFrame:
+def key_counts(df: DataFrame, key: Sequence[str], min_rows: int) -> DataFrame:
+    """Rows per key (nulls equal) for keys with at least ``min_rows`` rows; key columns prefixed ``_k_``."""
     counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("group_rows"))
     return counts.where(F.col("group_rows") >= min_rows).select(
         *[F.col(k).alias(f"_k_{k}") for k in key], "group_rows")
 
 
-def _join_on_key(df: DataFrame, counts: DataFrame, key: Sequence[str]) -> DataFrame:
+def join_key_counts(df: DataFrame, counts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` whose key is in ``counts``, with its ``group_rows``; nulls compare equal."""
     cond = [df[k].eqNullSafe(counts[f"_k_{k}"]) for k in key]
     return df.join(counts, cond, "inner").drop(*[f"_k_{k}" for k in key])
 
@@ -413,7 +415,7 @@ def duplicate_groups(trips: DataFrame, key: Sequence[str] = CANDIDATE_KEY) -> Da
     range partition split even a very large group across tasks.
     """
     rows = trips.select(*INSPECTION_COLUMNS)
-    out = _join_on_key(rows, _key_counts(rows, key, 2), key)
+    out = join_key_counts(rows, key_counts(rows, key, 2), key)
     order = ["VendorID", "pickup_datetime", "dropoff_datetime", "trip_distance",
              "DOLocationID", "PULocationID", "total_amount", "passenger_count", "payment_type",
              "year_month_file"]
@@ -429,7 +431,7 @@ def residual_duplicates(trips: DataFrame, key: Sequence[str] = CANDIDATE_KEY) ->
     """
     kept = trips.select(*INSPECTION_COLUMNS).where(
         (F.col("trip_distance") > 0) & (F.col("total_amount") > 0))
-    out = _join_on_key(kept, _key_counts(kept, key, 2), key)
+    out = join_key_counts(kept, key_counts(kept, key, 2), key)
     return _spread_sort(out.select(*INSPECTION_COLUMNS, "group_rows"),
                         "VendorID", "pickup_datetime", "dropoff_datetime", "trip_distance",
                         "total_amount", "PULocationID", "DOLocationID", "passenger_count",

@@ -16,7 +16,7 @@ from triplake.operators.conform import union_all
 from triplake.operators.fences import (
     PIPELINE_ACCURACY, quantile_bounds, with_ratios,
 )
-from triplake.operators.profiling import INSPECTION_COLUMNS, repeated_key_rows
+from triplake.operators.profiling import INSPECTION_COLUMNS, join_key_counts, key_counts
 from triplake.operators.rules import RULE_NAMES, all_rules, first_failure, passes, row_rules, with_seconds
 
 GROUP_KEYS = ("taxi_color", "year_month_file")
@@ -89,9 +89,10 @@ def bronze_quality_scorecard(trips_by_fleet: Sequence[tuple[DataFrame, Fleet]],
             F.count_if(secs >= 86400).alias("over_one_day"),
             F.count_if(year_month("dropoff_datetime") != F.col("year_month_file")).alias("misfiled"),
             F.count_if(F.col("passenger_count") > 6).alias("over_six_passengers"))
-        dup = repeated_key_rows(trips, key, month)
-        dup_keys = (dup.groupBy(*month, *key).agg(F.first("group_rows").alias("_n"))
-                    .groupBy(*month).agg(F.sum("_n").alias("duplicate_key_rows")))
+        counts = key_counts(trips, [*month, *key], 2)
+        dup_keys = counts.groupBy(*[F.col(f"_k_{m}").alias(m) for m in month]).agg(
+            F.sum("group_rows").alias("duplicate_key_rows"))
+        dup = join_key_counts(trips, counts, [*month, *key])
         repeats = (dup.drop("group_rows").groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
                    .groupBy(*month).agg((F.sum("_c") - F.count(F.lit(1))).alias("repeated_rows")))
         lines += [faults, dup_keys, repeats]
