@@ -60,10 +60,12 @@ def gold_detail_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_hourly_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly-mart rows of the default months."""
     return marts.gold_hourly(_silver(spark, data_dir))
 
 
 def gold_monthly_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly-mart rows of the default months."""
     return marts.gold_monthly(_silver(spark, data_dir))
 
 
@@ -85,34 +87,42 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def avg_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow's mean monthly revenue from detail rows of the default months (one row)."""
     return answers.avg_monthly_revenue(gold_detail_rows(spark, data_dir), YELLOW.color)
 
 
 def avg_monthly_revenue_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow's mean monthly revenue from the monthly mart's rounded totals (one row)."""
     return answers.avg_monthly_revenue_mart(gold_monthly_rows(spark, data_dir), YELLOW.color)
 
 
 def avg_trip_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow's mean revenue per trip for each dropoff month, from detail rows."""
     return answers.avg_trip_revenue(gold_detail_rows(spark, data_dir), YELLOW.color)
 
 
 def avg_trip_revenue_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow's mean revenue per trip for each dropoff month, from the monthly mart."""
     return answers.avg_trip_revenue_mart(gold_monthly_rows(spark, data_dir), YELLOW.color)
 
 
 def hourly_passengers_recorded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean recorded passengers per dropoff hour of 2023-05, from detail rows."""
     return answers.hourly_passengers_recorded(gold_detail_rows(spark, data_dir))
 
 
 def hourly_passengers_recorded_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean recorded passengers per dropoff hour of 2023-05, from the hourly mart."""
     return answers.hourly_passengers_recorded_mart(gold_hourly_rows(spark, data_dir))
 
 
 def hourly_passengers_nonnull(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean passengers per dropoff hour of 2023-05 over non-null counts, from detail rows."""
     return answers.hourly_passengers_nonnull(gold_detail_rows(spark, data_dir))
 
 
 def hourly_passengers_nonnull_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean passengers per dropoff hour of 2023-05 over non-null counts, from the hourly mart."""
     return answers.hourly_passengers_nonnull_mart(gold_hourly_rows(spark, data_dir))
 
 
@@ -122,10 +132,12 @@ def _three_marts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
 
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dropoff month, trips and revenue of the three marts and whether they agree."""
     return answers.mart_reconciliation(*_three_marts(spark, data_dir))
 
 
 def answer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each business answer from the detail mart beside its summary-mart form, and whether they agree."""
     return answers.answer_agreement(*_three_marts(spark, data_dir))
 
 
@@ -341,6 +353,7 @@ def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run request resolved into ordered steps and months, or rejected with a reason."""
     return req.run_plan(_requests(spark, data_dir))
 
 
@@ -355,10 +368,12 @@ def source_manifest(spark: SparkSession, data_dir: str,
 
 
 def landing_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landing table's columns against its fleet contract: missing, extra, case, type or ok."""
     return _schema_check(spark, data_dir)
 
 
 def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of the six layer tables with position, type and partition flag."""
     return data_dictionary_from_landing(spark, data_dir)
 
 
@@ -369,24 +384,29 @@ def create_layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_yellow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow landing rows of the default months loaded into a private lake's bronze table, read back."""
     return load_bronze(spark, data_dir, Lake.private(spark), YELLOW)
 
 
 def bronze_green(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Green landing rows of the default months loaded into a private lake's bronze table, read back."""
     return load_bronze(spark, data_dir, Lake.private(spark), GREEN)
 
 
 def bronze_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both fleets loaded into a private lake's bronze tables; rows written per fleet and month."""
     return bronze_load(spark, data_dir, Lake.private(spark))
 
 
 def silver_load_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both fleets loaded through bronze into a private lake's silver table, read back."""
     lake = Lake.private(spark)
     bronze_load(spark, data_dir, lake)
     return silver_load(lake)
 
 
 def gold_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze, silver and the three marts loaded into a private lake; rows per mart and month."""
     lake = Lake.private(spark)
     bronze_load(spark, data_dir, lake)
     silver_load(lake)
