@@ -55,19 +55,25 @@ def session_conf(spark: SparkSession, settings: dict[str, str]) -> Iterator[None
 def shared_scratch_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as the session names it.
 
-    Lineage cuts and private lakes live here. On a local session without a
-    setting a fresh temporary folder is used; a cluster session must name
-    one, since a machine-local folder is invisible to other executors.
+    Lineage cuts and private lakes live here. The setting is read from the
+    session (``spark.checkpoint.dir``), or from the context when one is
+    reachable (not on a remote Spark Connect session). On a local session
+    without a setting a fresh temporary folder is used; a cluster session
+    must name one, since a machine-local folder is invisible to executors.
     """
-    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    d = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is not None and sc.getCheckpointDir():
+        d = sc.getCheckpointDir()
     if d:
         return d.rstrip("/")
-    master = spark.sparkContext.master
-    if master.startswith("local"):
+    if sc is not None and sc.master.startswith("local"):
         import tempfile
-        d = tempfile.mkdtemp(prefix="triplake-")
-        spark.sparkContext.setCheckpointDir(d)
-        return spark.sparkContext.getCheckpointDir().rstrip("/")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="triplake-"))
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster session")
 
 

@@ -67,6 +67,13 @@ def _copier(chunk: int = 1 << 20):
     return copy_batches
 
 
+def _default_parallelism(spark) -> int:
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return int(spark.conf.get("spark.default.parallelism", "8"))
+
+
 def land_files(manifest: DataFrame, tasks: int | None = None) -> DataFrame:
     """Copy every distinct ``ok`` file of the manifest; one report row per file.
 
@@ -79,5 +86,5 @@ def land_files(manifest: DataFrame, tasks: int | None = None) -> DataFrame:
     files = (manifest.where(F.col("status") == "ok")
              .select("taxi_color", "year_month", "file_name", "url", "landing_path")
              .dropDuplicates(["landing_path"]))
-    n = tasks or manifest.sparkSession.sparkContext.defaultParallelism
+    n = tasks or _default_parallelism(manifest.sparkSession)
     return files.repartition(n, "landing_path").mapInPandas(_copier(), REPORT_SCHEMA)
