@@ -68,3 +68,10 @@ def test_recommended_settings_scale_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 128
     assert int(big["spark.sql.shuffle.partitions"]) == 409600
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_round_half_away_handles_extremes(spark):
+    df = spark.createDataFrame([(1e25,), (float("nan"),), (float("inf"),), (None,), (-2.675,)], "x double")
+    got = [r[0] for r in df.select(round_half_away("x", 2)).collect()]
+    assert got[0] == 1e25 and got[1] != got[1] and got[2] == float("inf") and got[3] is None
+    assert got[4] == -2.68

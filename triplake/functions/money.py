@@ -52,6 +52,11 @@ def round_half_away(x: str | Column, places: int) -> Column:
     """Round a double half away from zero through its decimal text.
 
     Going through the shortest decimal representation makes 1.005 round to
-    1.01, as a person reading the number expects.
+    1.01, as a person reading the number expects. Values too large for the
+    decimal (1e18 and beyond) have no fraction left to round, so they are
+    rounded as doubles; NaN and infinities pass through unchanged.
     """
-    return F.round(_c(x).cast("string").cast("decimal(38,18)"), places).cast("double")
+    v = _c(x)
+    fits = F.abs(v) < F.lit(1e18)
+    return F.when(fits, F.round(v.cast("string").cast("decimal(38,18)"), places).cast("double")) \
+        .otherwise(F.round(v, places))
