@@ -124,3 +124,14 @@ def test_silver_load_quarantines_dropped_rows(spark, sf0001):
     dropped = lake.read(QUARANTINE, ["2023-01"]).count()
     landing = sum(lake.read(f.bronze, ["2023-01"]).count() for f in (YELLOW, GREEN))
     assert kept + dropped == landing
+
+
+def test_private_lakes_are_isolated_under_the_shared_folder(spark, sf0001):
+    from triplake.sources.lake import shared_scratch_root
+    a, b = Lake.private(spark, "t"), Lake.private(spark, "t")
+    root = shared_scratch_root(spark)
+    assert a.root.startswith(root) and b.root.startswith(root) and a.root != b.root
+    assert a.namespace("bronze") != b.namespace("bronze")
+    load_bronze(spark, sf0001, a, YELLOW, ["2023-01"])
+    b.ensure_tables()
+    assert a.read(YELLOW.bronze).count() > 0 and b.read(YELLOW.bronze).count() == 0
