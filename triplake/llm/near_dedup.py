@@ -156,7 +156,7 @@ def remaining_pairs(buckets: DataFrame, nodes: DataFrame, labels: DataFrame) ->
     parts = known.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     split = parts.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
     # Sizes on one level or on neighbouring ones differ by less than the factor that a link allows.
-    level = F.floor(F.log(F.col("n_shingles").cast("double")) / F.log(F.lit(100 / SIMILAR))).cast("int")
+    level = F.floor(F.log(F.col("n_shingles").cast("double")) / F.log(F.lit(101 / SIMILAR))).cast("int")
     open_ = known.join(split.select("bucket", "main"), "bucket").join(nodes.select("node", level.alias("level"), "bits"), "node")
     open_ = checkpointed(open_)
     others = open_.where("component != main").select("bucket", "level", F.col("node").alias("a"), F.col("component").alias("from"), F.col("bits").alias("left"))
