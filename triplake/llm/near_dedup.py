@@ -117,14 +117,24 @@ def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"node": part.column("doc_id"), "shingles": lists})
 
 
+def full_sets(nodes: DataFrame, documents: DataFrame) -> DataFrame:
+    """The shingles of the documents that the column ``node`` names: node, shingles."""
+    wanted = nodes.select(F.col("node").alias("doc_id")).distinct()
+    return checkpointed(documents.join(broadcast_if_small(wanted), "doc_id").mapInArrow(_set_batches, "node long, shingles array<long>"))
+
+
+def similar_sets(left: str, right: str) -> Column:
+    """Whether two columns of distinct shingles make a link."""
+    common = F.size(F.array_intersect(left, right))
+    return 100 * common >= SIMILAR * (F.size(left) + F.size(right) - common)
+
+
 def confirmed_links(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """The pairs (a, b) of documents whose full sets are similar."""
     pairs = checkpointed(pairs)
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = checkpointed(documents.join(broadcast_if_small(wanted), "doc_id").mapInArrow(_set_batches, "node long, shingles array<long>"))
-    full = pairs.join(sets.withColumnsRenamed({"node": "a", "shingles": "left"}), "a").join(sets.withColumnsRenamed({"node": "b", "shingles": "right"}), "b")
-    common = F.size(F.array_intersect("left", "right"))
-    return checkpointed(full.where(100 * common >= SIMILAR * (F.size("left") + F.size("right") - common)).select("a", "b"))
+    sets = full_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")), documents)
+    left, right = (sets.withColumnsRenamed({"node": end, "shingles": name}) for end, name in (("a", "left"), ("b", "right")))
+    return checkpointed(pairs.join(left, "a").join(right, "b").where(similar_sets("left", "right")).select("a", "b"))
 
 
 def shared_buckets(nodes: DataFrame) -> DataFrame:
@@ -143,29 +153,34 @@ def central_pairs(buckets: DataFrame, nodes: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(may_be_similar("left", "right")).select("a", "b")
 
 
-def remaining_pairs(buckets: DataFrame, nodes: DataFrame, labels: DataFrame) -> DataFrame:
-    """Members of one bucket that are still in different components and may be similar.
+def remaining_links(buckets: DataFrame, nodes: DataFrame, labels: DataFrame, documents: DataFrame) -> DataFrame:
+    """Links between members of one bucket that are still in different components.
 
     The largest component of a bucket is not compared with itself, so a bucket
-    of mostly linked members has little left to compare. Sets of which one has
-    less than ``SIMILAR`` percent of the other's shingles never meet, and the
-    packed bits are compared inside the join, so that only likely links
-    become rows.
+    of mostly linked members has little left to compare. All comparisons are
+    conditions of joins, so that only links become rows: first by size and
+    packed bits, to find the members that need their full sets, then by those.
     """
     known = buckets.join(labels, "node", "left").select("bucket", "node", F.coalesce("component", F.xxhash64("node")).alias("component"))
     parts = known.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     split = parts.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    # Sizes on one level or on neighbouring ones differ by less than the factor that a link allows.
-    level = F.floor(F.log(F.col("n_shingles").cast("double")) / F.log(F.lit(101 / SIMILAR))).cast("int")
-    open_ = known.join(split.select("bucket", "main"), "bucket").join(nodes.select("node", level.alias("level"), "bits"), "node")
-    open_ = checkpointed(open_)
-    others = open_.where("component != main").select("bucket", "level", F.col("node").alias("a"), F.col("component").alias("from"), F.col("bits").alias("left"))
-    levels = F.explode(F.sequence(F.col("level") - 1, F.col("level") + 1)).alias("level")
-    facing = open_.select("bucket", levels, F.col("node").alias("b"), "component", "main", F.col("bits").alias("right"))
+    members = checkpointed(known.join(split.select("bucket", "main"), "bucket").join(nodes.select("node", "n_shingles", "bits"), "node"))
+
+    def side(rows: DataFrame, prefix: str) -> DataFrame:
+        return rows.select(*(F.col(name).alias(prefix + name) for name in rows.columns))
+
+    alike = 100 * F.least("a_n_shingles", "b_n_shingles") >= SIMILAR * F.greatest("a_n_shingles", "b_n_shingles")
     # Two members outside the main component meet once, in the order of their ids.
-    once = (F.col("component") != F.col("from")) & ((F.col("component") == F.col("main")) | (F.col("a") < F.col("b")))
-    met = (others["bucket"] == facing["bucket"]) & (others["level"] == facing["level"]) & once & may_be_similar("left", "right")
-    return others.join(facing, met).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    once = (F.col("a_component") != F.col("b_component")) & ((F.col("b_component") == F.col("b_main")) | (F.col("a_node") < F.col("b_node")))
+    likely = (F.col("a_bucket") == F.col("b_bucket")) & once & alike & may_be_similar("a_bits", "b_bits")
+    others, facing = side(members.where("component != main"), "a_"), side(members, "b_")
+    others = checkpointed(others.join(facing, likely, "left_semi"))
+    facing = checkpointed(facing.join(others, likely, "left_semi"))
+    sets = full_sets(others.select(F.col("a_node").alias("node")).union(facing.select("b_node")), documents)
+    others = others.join(sets.withColumnsRenamed({"node": "a_node", "shingles": "a_shingles"}), "a_node")
+    facing = facing.join(sets.withColumnsRenamed({"node": "b_node", "shingles": "b_shingles"}), "b_node")
+    links = others.join(facing, likely & similar_sets("a_shingles", "b_shingles"))
+    return checkpointed(links.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct())
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -191,7 +206,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     buckets = shared_buckets(nodes)
     links = confirmed_links(central_pairs(buckets, nodes), documents)
     labels = connected_components(links)
-    more = confirmed_links(remaining_pairs(buckets, nodes, labels), documents)
+    more = remaining_links(buckets, nodes, labels, documents)
     if not more.isEmpty():
         labels = connected_components(links.union(more))
 
