@@ -128,7 +128,7 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed
     inside_block = F.least("end", (F.col("block") + 1) * BLOCK) - F.greatest("start", F.col("block") * BLOCK)
     return (
         pieces.withColumn("words", inside_block)
-        .join(takes, ["source_no", "block"], "left")
+        .join(takes.hint("merge"), ["source_no", "block"], "left")  # as many rows as blocks: never broadcast
         .groupBy("row", "doc_id", "size", "source_size", "target")
         .agg(F.coalesce(F.sum(F.col("words") * F.col("times")), F.lit(0)).alias("taken"))
         .drop("row")
