@@ -56,7 +56,7 @@ def draw_shards(slots: list[int], shard: int, seed: int) -> np.ndarray:
             counts[i] += min(size - counts.sum(), owed[i] - counts[i])
         drawn.append(counts)
         owed = owed - counts
-    return np.array(drawn, np.int64).reshape(-1, len(slots))
+    return np.array(drawn, np.int64).reshape(len(drawn), len(slots))
 
 
 def permute(index: np.ndarray, size: int, key: np.ndarray) -> np.ndarray:
