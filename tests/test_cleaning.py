@@ -23,7 +23,7 @@ def _rank_ok(values, v, prob, tolerance):
     target = max(1, math.ceil(prob * n))
     lo = sum(1 for x in values if x < v) + 1
     hi = sum(1 for x in values if x <= v)
-    return lo - tolerance * n - 1 <= target <= hi + tolerance * n + 1
+    return lo - tolerance * n <= target <= hi + tolerance * n
 
 
 def test_bounds_within_rank_error(spark, sf001):

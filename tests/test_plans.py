@@ -1,5 +1,7 @@
 """Physical plans: pushdown, pruning, broadcast bounds and no key windows."""
 
+import re
+
 from triplake.plans import jobs
 
 
@@ -18,7 +20,7 @@ def test_silver_pushes_filters_and_prunes_columns(spark, sf001):
 def test_bounds_are_broadcast_and_partially_aggregated(spark, sf001):
     plan = _plan(jobs.avg_trip_revenue(spark, sf001))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
-    assert "partial_percentile_approx" in plan
+    assert "partial_count" in plan
 
 
 def test_repeat_reports_use_grouping_not_windows(spark, sf001):
@@ -36,14 +38,13 @@ def test_answers_read_one_mart_month(spark, sf001):
     assert "PushedFilters" in plan
 
 
-def test_silver_shuffles_only_the_bounds_sketches(spark, sf001):
+def test_silver_shuffles_only_value_bins(spark, sf001):
     plan = _plan(jobs.silver_clean(spark, sf001))
-    exchanges = [line for line in plan.split("\n") if line.startswith("(") and "Exchange" in line]
-    shuffles = [line for line in exchanges if "BroadcastExchange" not in line]
-    assert len(shuffles) == 1, exchanges
+    assert "partial_count" in plan
     hashed = [line for line in plan.split("\n") if line.startswith("Arguments: hashpartitioning(")]
-    assert "partial_percentile_approx" in plan
-    assert len(hashed) == 1 and "year_month_file" in hashed[0]
+    assert hashed and all("year_month_file" in line for line in hashed)
+    shuffled = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert shuffled and all("VendorID" not in columns and "pickup" not in columns for columns in shuffled)
 
 
 def _jobs_for(spark, group, action):

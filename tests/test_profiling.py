@@ -17,7 +17,7 @@ def _rank_ok(sorted_values, v, pct, slack):
     target = max(1, math.ceil(pct * n / 100))
     lo = sum(1 for x in sorted_values if x < v) + 1
     hi = sum(1 for x in sorted_values if x <= v)
-    return lo - slack * n - 1 <= target <= hi + slack * n + 1
+    return lo - slack * n <= target <= hi + slack * n
 
 
 def test_percentile_curve_ranks(spark, sf001):

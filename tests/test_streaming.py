@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 from triplake.contracts import GREEN, YELLOW
 from triplake.operators.conform import conform_schema
 from triplake.sources.landing import read_landing_table
+from triplake.streaming import jobs as stream_jobs
 from triplake.streaming.hourly import hourly_trips, start_hourly_trips
 from triplake.streaming.ingest import start_bronze_ingest
 
@@ -53,3 +54,15 @@ def test_hourly_stream_equals_batch(spark, sf0001):
     batch = hourly_trips([(read_landing_table(spark, sf0001, "yellow_trips"), YELLOW),
                           (conform_schema(read_landing_table(spark, sf0001, "green_trips"), GREEN.landing), GREEN)])
     assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
+
+
+def test_streams_read_tables_of_part_files(spark, sf0001):
+    landing = tempfile.mkdtemp(prefix="stream-test-")
+    for table in ("yellow_trips", "green_trips"):
+        read_landing_table(spark, sf0001, table).repartition(3).write.parquet(f"{landing}/{table}.parquet")
+    for folder in (sf0001, landing):
+        got = stream_jobs.stream_bronze_ingest(spark, folder).select(*YELLOW.landing.names)
+        expected = conform_schema(read_landing_table(spark, sf0001, "yellow_trips"), YELLOW.landing)
+        assert got.count() == expected.count() and got.exceptAll(expected).isEmpty()
+    hours = stream_jobs.stream_hourly_trips(spark, landing)
+    assert hours.count() > 0 and hours.exceptAll(stream_jobs.stream_hourly_trips(spark, sf0001)).isEmpty()

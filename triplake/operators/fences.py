@@ -1,10 +1,10 @@
 """Percentile fences on fare per mile and speed.
 
-Bounds are approximate percentiles (``percentile_approx``) computed in one
-grouped aggregate: partial sketches are merged map-side, so a group holding
-a third of all rows still ships only one small sketch per task. The bounds
-frame has one row per group - at most fleets x requested months - and is
-broadcast back to the trips, so the trips are never shuffled.
+Bounds are percentiles over narrow value bins, counted map-side, so a group
+holding a third of all rows still ships only its bins from each task, and a
+month's bounds do not change with its files or with the months loaded beside
+it. The bounds frame has one row per group - at most fleets x requested
+months - and is broadcast back to the trips, so the trips are never shuffled.
 
 Fences, all ends inclusive: fare per mile in [p1 / 2, p99 * 2] and speed in
 [speed p1, 80 mph].
@@ -17,12 +17,10 @@ from typing import Sequence
 from pyspark.sql import DataFrame, functions as F
 
 from triplake.functions import fare_per_mile, speed_mph, trip_hours
+from triplake.operators.percentiles import binned_percentiles
 
-PIPELINE_ACCURACY = 1000
-"""Sketch accuracy of the pipeline's bounds (relative error 0.001)."""
-
-PROFILE_ACCURACY = 9999
-"""Sketch accuracy of the profiling percentile tables (relative error about 0.0001)."""
+PIPELINE_ACCURACY = 5000
+"""Values closer than one part in this many share a bin of the pipeline's bounds."""
 
 SPEED_CEILING_MPH = 80.0
 """Fixed upper speed fence."""
@@ -46,19 +44,18 @@ def quantile_bounds(survivors: DataFrame, keys: Sequence[str],
     ``survivors`` carries ``fare_per_mile`` and ``speed_mph``. Groups without
     rows produce no row.
     """
-    probs = F.array(F.lit(0.01), F.lit(0.99))
-    agg = survivors.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.percentile_approx("fare_per_mile", probs, accuracy).alias("_fare"),
-        F.percentile_approx("speed_mph", probs, accuracy).alias("_speed"),
-    )
-    return agg.select(
-        *keys, "rows",
-        F.col("_fare")[0].alias("fare_p01"), F.col("_fare")[1].alias("fare_p99"),
-        F.col("_speed")[0].alias("speed_p01"), F.col("_speed")[1].alias("speed_p99"),
-        (F.col("_fare")[0] / 2).alias("fare_low"), (F.col("_fare")[1] * 2).alias("fare_high"),
-        F.col("_speed")[0].alias("speed_low"), F.lit(SPEED_CEILING_MPH).alias("speed_high"),
-    )
+    found = binned_percentiles(survivors, keys, ("fare_per_mile", "speed_mph"), (1, 99), accuracy)
+
+    def at(measure: str, pct: int) -> F.Column:
+        return F.max(F.when((F.col("measure") == measure) & (F.col("pct") == pct), F.col("value")))
+
+    bounds = found.groupBy(*keys).agg(
+        F.max("total").alias("rows"),
+        at("fare_per_mile", 1).alias("fare_p01"), at("fare_per_mile", 99).alias("fare_p99"),
+        at("speed_mph", 1).alias("speed_p01"), at("speed_mph", 99).alias("speed_p99"))
+    return bounds.select(
+        "*", (F.col("fare_p01") / 2).alias("fare_low"), (F.col("fare_p99") * 2).alias("fare_high"),
+        F.col("speed_p01").alias("speed_low"), F.lit(SPEED_CEILING_MPH).alias("speed_high"))
 
 
 def fence_predicate() -> F.Column:

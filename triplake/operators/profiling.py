@@ -22,13 +22,11 @@ from triplake.functions import (
     percent_labels, rounded_fare_per_mile, rounded_speed_mph, round_half_away, trip_minutes,
     trip_seconds, year_month,
 )
+from triplake.operators.percentiles import exact_percentiles, side_by_side
 from triplake.operators.rules import (
     all_rules, passes, row_rules, trial_rules, trial_survivors, with_seconds,
 )
 
-PROFILE_ACCURACY = 9999
-SUMMARY_ACCURACY = 10000
-
 INSPECTION_COLUMNS = ("VendorID", "pickup_datetime", "dropoff_datetime", "trip_distance",
                       "PULocationID", "DOLocationID", "passenger_count", "total_amount",
                       "payment_type", "year_month_file")
@@ -70,29 +68,24 @@ def numeric_columns(df: DataFrame) -> list[str]:
             if f.dataType.typeName() in ("integer", "long", "double", "float", "short", "byte")]
 
 
-def summary_stats(df: DataFrame, columns: Sequence[str] | None = None,
-                  accuracy: int = SUMMARY_ACCURACY) -> DataFrame:
+def summary_stats(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample stddev, min, quartiles and max per numeric column.
 
-    One wide aggregate computes every column's measures in a single pass;
-    the one-row result is then turned into one row per column.
+    One wide aggregate computes all but the quartiles, which are exact ranks
+    over the columns' value counts; both have one row per column.
     """
     cols = list(columns) if columns is not None else numeric_columns(df)
-    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
-        aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"a{i}"),
-                 F.stddev_samp(x).alias(f"s{i}"), F.min(x).alias(f"lo{i}"),
-                 F.percentile_approx(x, probs, accuracy).alias(f"q{i}"), F.max(x).alias(f"hi{i}")]
-    wide = df.agg(*aggs)
-    structs = [F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("count"),
-                        F.col(f"a{i}").alias("mean"), F.col(f"s{i}").alias("stddev"),
-                        F.col(f"lo{i}").alias("min"), F.col(f"q{i}")[0].alias("q25"),
-                        F.col(f"q{i}")[1].alias("q50"), F.col(f"q{i}")[2].alias("q75"),
-                        F.col(f"hi{i}").alias("max"))
-               for i, c in enumerate(cols)]
-    return wide.select(F.inline(F.array(*structs)))
+        aggs.append(F.struct(
+            F.lit(c).alias("column_name"), F.count(x).alias("count"), F.avg(x).alias("mean"),
+            F.stddev_samp(x).alias("stddev"), F.min(x).alias("min"), F.max(x).alias("max")).alias(f"m{i}"))
+    moments = df.agg(*aggs).select(F.inline(F.array(*[F.col(f"m{i}") for i in range(len(cols))])))
+    quartiles = exact_percentiles(df, cols, (25, 50, 75)).groupBy(F.col("measure").alias("column_name")).agg(*[
+        F.max(F.when(F.col("pct") == q, F.col("value"))).alias(f"q{q}") for q in (25, 50, 75)])
+    return moments.join(quartiles, "column_name", "left").select(
+        "column_name", "count", "mean", "stddev", "min", "q25", "q50", "q75", "max")
 
 
 def repeated_key_rows(trips: DataFrame, key: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -298,72 +291,49 @@ def trial_measures(survivors: DataFrame) -> DataFrame:
 CURVE_MEASURES = ("total_amount", "trip_distance", "minutes", "fare_per_mile", "speed_mph")
 
 
-def _percentile_arrays(measures: DataFrame, columns: Sequence[str], percents: Sequence[int],
-                       accuracy: int) -> DataFrame:
-    grid = F.array(*[F.lit(p / 100.0) for p in percents])
-    return measures.agg(*[F.percentile_approx(c, grid, accuracy).alias(c) for c in columns])
-
+def percentile_curve(survivors: DataFrame) -> DataFrame:
+    """Percentiles 0-100 of every measure: one row per measure and percent."""
+    return exact_percentiles(trial_measures(survivors), CURVE_MEASURES, range(101))
 
-def align_percentiles(survivors: DataFrame, accuracy: int = PROFILE_ACCURACY) -> DataFrame:
-    """One row per percent 0-100 with every measure's percentile side by side.
-
-    All curves come from one aggregate; the arrays are zipped by position,
-    which lines the measures up without joining.
-    """
-    pcts = list(range(101))
-    arrays = _percentile_arrays(trial_measures(survivors), CURVE_MEASURES, pcts, accuracy)
-    zipped = F.arrays_zip(F.array(*[F.lit(p) for p in pcts]).alias("pct"),
-                          *[F.col(c).alias(c) for c in CURVE_MEASURES])
-    return arrays.select(F.inline(zipped)).select("pct", *CURVE_MEASURES)
 
-
-def percentile_curve(survivors: DataFrame, accuracy: int = PROFILE_ACCURACY) -> DataFrame:
-    """Long form of ``align_percentiles``: one row per measure and percent."""
-    wide = align_percentiles(survivors, accuracy)
-    return wide.select("pct", F.inline(F.array(*[
-        F.struct(F.lit(c).alias("measure"), F.col(c).alias("value")) for c in CURVE_MEASURES
-    ]))).select("measure", "pct", "value")
+def align_percentiles(survivors: DataFrame) -> DataFrame:
+    """One row per percent 0-100 with every measure's percentile side by side."""
+    return side_by_side(percentile_curve(survivors), CURVE_MEASURES)
 
 
 TAIL_PERCENTS = (50, 60, 70, 80, 90, 91, 92, 93, 94, 95, 96, 97, 98, 99, 100)
 RATIO_PERCENTS = (1, 5, 10, 20, 30, 40, 50, 60, 70, 80, 90, 91, 92, 93, 94, 95, 96, 97, 98, 99, 100)
 
 
-def tail_percentile_table(survivors: DataFrame, accuracy: int = PROFILE_ACCURACY) -> DataFrame:
+def tail_percentile_table(survivors: DataFrame) -> DataFrame:
     """Labelled upper percentiles of amount and distance (2 places) and minutes (int)."""
     cols = ("total_amount", "trip_distance", "minutes")
-    arrays = _percentile_arrays(trial_measures(survivors), cols, TAIL_PERCENTS, accuracy)
-    zipped = F.arrays_zip(F.array(*[F.lit(p) for p in TAIL_PERCENTS]).alias("pct"),
-                          *[F.col(c).alias(c) for c in cols])
-    return arrays.select(F.inline(zipped)).select(
+    return side_by_side(exact_percentiles(trial_measures(survivors), cols, TAIL_PERCENTS), cols).select(
         percent_labels("pct").alias("label"),
         round_half_away("total_amount", 2).alias("total_amount"),
         round_half_away("trip_distance", 2).alias("trip_distance"),
         F.col("minutes").cast("int").alias("minutes"))
 
 
-def ratio_percentile_table(survivors: DataFrame, accuracy: int = PROFILE_ACCURACY) -> DataFrame:
+def ratio_percentile_table(survivors: DataFrame) -> DataFrame:
     """Labelled percentiles of rounded fare per mile and speed."""
     cols = ("fare_per_mile", "speed_mph")
-    arrays = _percentile_arrays(trial_measures(survivors), cols, RATIO_PERCENTS, accuracy)
-    zipped = F.arrays_zip(F.array(*[F.lit(p) for p in RATIO_PERCENTS]).alias("pct"),
-                          *[F.col(c).alias(c) for c in cols])
-    return arrays.select(F.inline(zipped)).select(percent_labels("pct").alias("label"), *cols)
+    return side_by_side(exact_percentiles(trial_measures(survivors), cols, RATIO_PERCENTS), cols).select(
+        percent_labels("pct").alias("label"), *cols)
 
 
-def tail_exceedance(survivors: DataFrame, accuracy: int = PROFILE_ACCURACY) -> DataFrame:
+def tail_exceedance(survivors: DataFrame) -> DataFrame:
     """p99 of distance, amount and minutes, and the rows strictly above each.
 
-    The three limits come from one aggregate used as a scalar subquery
-    (computed once, then a constant), so every count is taken in one more
-    pass without joining.
+    The three limits are one row used as a scalar subquery (computed once,
+    then a constant), so every count is taken in one more pass without
+    joining.
     """
     m = survivors.select("trip_distance", "total_amount",
                          F.col("minutes").cast("double").alias("minutes"))
-    limits = m.agg(F.struct(
-        F.percentile_approx("trip_distance", F.lit(0.99), accuracy).alias("d"),
-        F.percentile_approx("total_amount", F.lit(0.99), accuracy).alias("a"),
-        F.percentile_approx("minutes", F.lit(0.99), accuracy).alias("m"),
+    cols = ("trip_distance", "total_amount", "minutes")
+    limits = side_by_side(exact_percentiles(m, cols, (99,)), cols).select(F.struct(
+        F.col("trip_distance").alias("d"), F.col("total_amount").alias("a"), F.col("minutes").alias("m"),
     ).alias("limits")).scalar()
     d99, a99, m99 = limits.getField("d"), limits.getField("a"), limits.getField("m")
     above_d = F.col("trip_distance") > d99
@@ -382,9 +352,14 @@ def tail_exceedance(survivors: DataFrame, accuracy: int = PROFILE_ACCURACY) -> D
 
 def scatter_sample(survivors: DataFrame, fraction: float = 0.1, seed: int = 42,
                    cap: int = 100_000) -> DataFrame:
-    """A seeded Bernoulli sample of amount, distance and minutes, capped at ``cap`` rows."""
-    return (survivors.select("total_amount", "trip_distance", "minutes")
-            .sample(withReplacement=False, fraction=fraction, seed=seed).limit(cap))
+    """A seeded sample of amount, distance and minutes, capped at ``cap`` rows.
+
+    A row is drawn by a hash of its own values and the seed, so the sample
+    does not depend on files or tasks, and the cap keeps the lowest hashes.
+    """
+    draw = F.xxhash64(F.lit(seed), *survivors.columns)
+    return (survivors.withColumn("_draw", draw).where(F.col("_draw") < int((fraction - 0.5) * 2**64))
+            .orderBy("_draw").limit(cap).select("total_amount", "trip_distance", "minutes"))
 
 
 def passenger_missing(survivors: DataFrame) -> DataFrame:
@@ -544,12 +519,8 @@ def fleet_profile(trips: DataFrame, fleet: Fleet) -> DataFrame:
                               .alias("misfiled_rows")), "misfiled")
     trial = long(rule_trial_volume(trips, fleet), "trial_rules")
     s = trial_survivors(trips, fleet)
-    grid = F.array(F.lit(0.01), F.lit(0.5), F.lit(0.99))
-    pct = s.agg(*[F.percentile_approx(F.col(c).cast("double"), grid, PROFILE_ACCURACY).alias(c)
-                  for c in ("total_amount", "trip_distance", "minutes")])
-    pct_long = pct.select(F.inline(F.array(*[
-        F.struct(F.lit("percentiles").alias("section"), F.lit(f"{c}_p{p}").alias("metric"),
-                 F.col(c)[i].alias("value"))
-        for c in ("total_amount", "trip_distance", "minutes") for i, p in enumerate((1, 50, 99))])))
+    values = s.select("total_amount", "trip_distance", "minutes")
+    pct_long = exact_percentiles(values, values.columns, (1, 50, 99)).select(
+        F.lit("percentiles").alias("section"), F.concat("measure", F.lit("_p"), "pct").alias("metric"), "value")
     return (volume.unionByName(nulls).unionByName(repeats).unionByName(anomalies)
             .unionByName(zero).unionByName(misfiled).unionByName(trial).unionByName(pct_long))

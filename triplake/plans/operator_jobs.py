@@ -23,7 +23,8 @@ from triplake.operators.fences import outlier_filter as fence, quantile_bounds,
 from triplake.operators.profiling import tail_percentile_table
 from triplake.operators.rules import row_rules, rule_survivors, trial_survivors, with_seconds
 from triplake.plans.cleaning import fleet_trips, silver_from_landing
-from triplake.sources.landing import file_months, landing_trips, primary_landing_trips, read_landing_table
+from triplake.sources.landing import (
+    all_landing_trips, file_months, landing_trips, primary_landing_trips, read_landing_table)
 
 
 def landing_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,13 +32,9 @@ def landing_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_landing_table(spark, data_dir, YELLOW.landing_tables[0])
 
 
-ALL_FILE_MONTHS = ("2023-01", "2023-02", "2023-03", "2023-04", "2023-05", "2023-06")
-"""Every file month the landing tables deliver."""
-
-
 def partition_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chosen file months of every yellow landing layout, the month filter pushed into each scan."""
-    return landing_trips(spark, data_dir, YELLOW, ALL_FILE_MONTHS)
+    return landing_trips(spark, data_dir, YELLOW, ("2023-02", "2023-06"))
 
 
 def conform_drifted_layout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,26 +95,25 @@ def outlier_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passenger_recorded_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every yellow landing row's passenger count with the recorded flag."""
-    t = primary_landing_trips(spark, data_dir, YELLOW)
+    t = all_landing_trips(spark, data_dir, YELLOW)
     return t.select("VendorID", "pickup_datetime", "passenger_count", "year_month_file",
                     recorded_expr("passenger_count").alias("is_passenger_count_recorded"))
 
 
 def union_fleets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned yellow and green trips of every file month unioned by name, repeats kept."""
-    parts = [silver_from_landing(spark, data_dir, (f.color,), ALL_FILE_MONTHS) for f in FLEETS]
+    parts = [silver_from_landing(spark, data_dir, (f.color,), file_months(spark, data_dir, f)) for f in FLEETS]
     return union_all(parts).select(*SILVER.names)
 
 
 def union_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-month frames of the yellow landing rows unioned back together."""
-    t = landing_trips(spark, data_dir, YELLOW)
-    return union_all(t.where(F.col("year_month_file") == m) for m in ALL_FILE_MONTHS)
+    return union_all(landing_trips(spark, data_dir, YELLOW, [m]) for m in file_months(spark, data_dir, YELLOW))
 
 
 def trip_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signed seconds, floored minutes, hours and days of every yellow landing row."""
-    t = primary_landing_trips(spark, data_dir, YELLOW)
+    t = all_landing_trips(spark, data_dir, YELLOW)
     secs = trip_seconds("pickup_datetime", "dropoff_datetime")
     return t.select("VendorID", "pickup_datetime", "dropoff_datetime", secs.alias("secs"),
                     trip_minutes(secs).alias("minutes"), trip_hours(secs).alias("hours"),
@@ -126,14 +122,14 @@ def trip_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_day_span_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Midnights crossed by every yellow landing row."""
-    t = primary_landing_trips(spark, data_dir, YELLOW)
+    t = all_landing_trips(spark, data_dir, YELLOW)
     return t.select("VendorID", "pickup_datetime", "dropoff_datetime",
                     calendar_day_span("pickup_datetime", "dropoff_datetime").alias("day_span"))
 
 
 def time_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour and ``yyyy-MM`` of pickup and dropoff for every yellow landing row."""
-    t = primary_landing_trips(spark, data_dir, YELLOW)
+    t = all_landing_trips(spark, data_dir, YELLOW)
     return t.select("VendorID", "pickup_datetime", "dropoff_datetime",
                     hour_of("pickup_datetime").alias("pickup_hour"),
                     year_month("pickup_datetime").alias("pickup_year_month"),
@@ -143,7 +139,7 @@ def time_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def month_offset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole months between each yellow row's pickup and dropoff months and its file month."""
-    t = primary_landing_trips(spark, data_dir, YELLOW)
+    t = all_landing_trips(spark, data_dir, YELLOW)
     return t.select("VendorID", "pickup_datetime", "dropoff_datetime", "year_month_file",
                     offset_expr("pickup_datetime", "year_month_file").alias("pickup_offset"),
                     offset_expr("dropoff_datetime", "year_month_file").alias("dropoff_offset"))
@@ -151,14 +147,14 @@ def month_offset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_per_mile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total amount per mile of every yellow landing row (null at zero distance)."""
-    t = primary_landing_trips(spark, data_dir, YELLOW)
+    t = all_landing_trips(spark, data_dir, YELLOW)
     return t.select("VendorID", "pickup_datetime", "total_amount", "trip_distance",
                     fare_expr("total_amount", "trip_distance").alias("fare_per_mile"))
 
 
 def speed_mph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Miles per hour of every yellow landing row (0 when the duration is not positive)."""
-    t = primary_landing_trips(spark, data_dir, YELLOW)
+    t = all_landing_trips(spark, data_dir, YELLOW)
     secs = trip_seconds("pickup_datetime", "dropoff_datetime")
     return t.select("VendorID", "pickup_datetime", "dropoff_datetime", "trip_distance",
                     speed_expr("trip_distance", trip_hours(secs)).alias("speed_mph"))

@@ -36,8 +36,7 @@ RULES = {
 
 LANDING_SCAN_SQL = "SELECT * FROM yellow_trips"
 
-PARTITION_SCAN_SQL = ("SELECT * FROM " + ALL_YELLOW
-                      + " WHERE year_month_file IN ('2023-01', '2023-02', '2023-03', '2023-04', '2023-05', '2023-06')")
+PARTITION_SCAN_SQL = "SELECT * FROM " + ALL_YELLOW + " WHERE year_month_file IN ('2023-02', '2023-06')"
 
 CONFORM_SCHEMA_SQL = ("SELECT " + YELLOW_CONTRACT_COLUMNS
                       + ", Airport_fee AS airport_fee, year_month_file FROM yellow_trips_drift")
@@ -67,7 +66,7 @@ RULE_FILTER_SQL = (HARMONIZED_YELLOW_CTE + "SELECT * EXCLUDE (secs) FROM y WHERE
 PASSENGER_RECORDED_FLAG_SQL = """
 SELECT VendorID, tpep_pickup_datetime AS pickup_datetime, passenger_count, year_month_file,
        coalesce(passenger_count > 0, false) AS is_passenger_count_recorded
-FROM yellow_trips
+FROM """ + ALL_YELLOW + """
 """
 
 UNION_MONTHS_SQL = "SELECT * FROM " + ALL_YELLOW + " WHERE year_month_file BETWEEN '2023-01' AND '2023-06'"
@@ -79,14 +78,14 @@ TRIP_DURATIONS_SQL = f"""
 SELECT VendorID, tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime,
        {_SECS} AS secs, CAST(floor({_SECS} / 60) AS BIGINT) AS minutes, {_SECS} / 3600 AS hours,
        {_SECS} / 86400 AS days
-FROM yellow_trips
+FROM """ + ALL_YELLOW + """
 """
 
 CALENDAR_DAY_SPAN_SQL = """
 SELECT VendorID, tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime,
        CAST(date_diff('day', CAST(tpep_pickup_datetime AS DATE), CAST(tpep_dropoff_datetime AS DATE)) AS INTEGER)
          AS day_span
-FROM yellow_trips
+FROM """ + ALL_YELLOW + """
 """
 
 TIME_BUCKETS_SQL = """
@@ -95,7 +94,7 @@ SELECT VendorID, tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime
        strftime(tpep_pickup_datetime, '%Y-%m') AS pickup_year_month,
        CAST(hour(tpep_dropoff_datetime) AS INTEGER) AS dropoff_hour,
        strftime(tpep_dropoff_datetime, '%Y-%m') AS dropoff_year_month
-FROM yellow_trips
+FROM """ + ALL_YELLOW + """
 """
 
 _FILE_INDEX = ("(CAST(substr(year_month_file, 1, 4) AS INTEGER) * 12 "
@@ -108,17 +107,17 @@ SELECT VendorID, tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime
          AS pickup_offset,
        CAST(abs(year(tpep_dropoff_datetime) * 12 + month(tpep_dropoff_datetime) - {_FILE_INDEX}) AS INTEGER)
          AS dropoff_offset
-FROM yellow_trips
+FROM """ + ALL_YELLOW + """
 """
 
 FARE_PER_MILE_SQL = """
 SELECT VendorID, tpep_pickup_datetime AS pickup_datetime, total_amount, trip_distance,
        CASE WHEN trip_distance <> 0 THEN total_amount / trip_distance END AS fare_per_mile
-FROM yellow_trips
+FROM """ + ALL_YELLOW + """
 """
 
 SPEED_MPH_SQL = f"""
 SELECT VendorID, tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime, trip_distance,
        CASE WHEN {_SECS} / 3600 > 0 THEN trip_distance / ({_SECS} / 3600) ELSE 0.0 END AS speed_mph
-FROM yellow_trips
+FROM """ + ALL_YELLOW + """
 """

@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from triplake.contracts import DEFAULT_MONTHS, FLEETS, LAYERS
 
-MONTH_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
-_MONTH_RE = re.compile(MONTH_PATTERN)
+MONTH_PATTERN = r"[0-9]{4}-(0[1-9]|1[0-2])"
 
 
 class InvalidMonths(ValueError):
@@ -30,23 +29,28 @@ def parse_months(months: str | Sequence[str] | None) -> list[str]:
     if months is None:
         return list(DEFAULT_MONTHS)
     pieces = months.split(",") if isinstance(months, str) else list(months)
-    cleaned = [str(p).strip(" ") for p in pieces]
-    bad = [p for p in cleaned if not _MONTH_RE.match(p)]
+    cleaned = [str(p).strip() for p in pieces]
+    bad = [p for p in cleaned if not re.fullmatch(MONTH_PATTERN, p)]
     if bad or not cleaned:
         raise InvalidMonths(f"invalid months {bad or pieces!r}; expected yyyy-MM")
     return sorted(set(cleaned))
 
 
+def _trimmed(text: Column) -> Column:
+    """Text without white space of any kind at its ends."""
+    return F.regexp_replace(text, r"\A\s+|\s+\z", "")
+
+
 def month_pieces(months_text: str | Column) -> Column:
     """Trimmed pieces of a month list; the default list when it is null."""
     text = F.col(months_text) if isinstance(months_text, str) else months_text
     text = F.coalesce(text, F.lit(",".join(DEFAULT_MONTHS)))
-    return F.transform(F.split(text, ",", -1), lambda x: F.trim(x))
+    return F.transform(F.split(text, ",", -1), _trimmed)
 
 
 def months_invalid(pieces: Column) -> Column:
     """True when any piece is not a valid ``yyyy-MM``."""
-    return F.exists(pieces, lambda x: ~x.rlike(MONTH_PATTERN))
+    return F.exists(pieces, lambda x: ~x.rlike(rf"\A{MONTH_PATTERN}\z"))
 
 
 def request_months(months_text: str | Column) -> tuple[Column, Column]:
@@ -56,7 +60,7 @@ def request_months(months_text: str | Column) -> tuple[Column, Column]:
 
 
 def _step(col: str) -> Column:
-    return F.lower(F.trim(F.col(col)))
+    return F.lower(_trimmed(F.col(col)))
 
 
 def run_plan(requests: DataFrame) -> DataFrame:

@@ -20,17 +20,17 @@ from triplake.operators.conform import conform_schema, stamp_lineage
 
 def landing_stream(spark: SparkSession, landing_dir: str, fleet: Fleet | str, file_glob: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the fleet's landing files matching ``file_glob`` in ``landing_dir``.
+    """A stream of the fleet's landing files and tables matching ``file_glob`` in ``landing_dir``.
 
-    The stream schema is the fleet's landing contract; files of a later
+    A match may be a file or a folder of part files. The stream schema is the fleet's landing contract; files of a later
     layout with other physical types need their own stream.
     """
     f = as_fleet(fleet)
-    reader = spark.readStream.schema(", ".join(f"`{n}` {t}" for n, t in f.landing.columns)) \
-        .option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(", ".join(f"`{n}` {t}" for n, t in f.landing.columns))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)
+    # Only as a pattern may a stream's path name a single file as well as a folder.
+    return reader.parquet(f"{landing_dir}/{file_glob[:-1]}[{file_glob[-1]}]")
 
 
 def bronze_stream(stream: DataFrame, fleet: Fleet | str) -> DataFrame:

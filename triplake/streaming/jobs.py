@@ -25,8 +25,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the yellow landing table into a bronze folder; return the bronze rows."""
     run = _run_dir(spark, "stream-bronze")
     q = start_bronze_ingest(spark, data_dir, YELLOW, f"{run}/bronze_yellow_trips",
-                            f"{run}/checkpoint", file_glob=f"{YELLOW.landing_tables[0]}.parquet",
-                            max_files_per_trigger=1)
+                            f"{run}/checkpoint", file_glob=f"{YELLOW.landing_tables[0]}.parquet")
     q.awaitTermination()
     return spark.read.parquet(f"{run}/bronze_yellow_trips").select(*YELLOW.bronze.names)
 
@@ -37,6 +36,6 @@ def stream_hourly_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     q = start_hourly_trips(spark, data_dir,
                            {YELLOW.color: f"{YELLOW.landing_tables[0]}.parquet",
                             GREEN.color: f"{GREEN.landing_tables[0]}.parquet"},
-                           f"{run}/hourly_trips", f"{run}/checkpoint", max_files_per_trigger=1)
+                           f"{run}/hourly_trips", f"{run}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{run}/hourly_trips")
