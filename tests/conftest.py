@@ -45,7 +45,8 @@ def duck(data_dir, sql):
     """Rows of a DuckDB statement over the landing tables in ``data_dir``."""
     import duckdb
     con = duckdb.connect()
-    for t in ("yellow_trips", "yellow_trips_drift", "green_trips", "run_requests"):
+    for t in ("yellow_trips", "yellow_trips_drift", "green_trips", "run_requests",
+              "yellow_deliveries", "green_deliveries"):
         p = os.path.join(data_dir, f"{t}.parquet")
         if os.path.exists(p):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")

@@ -33,9 +33,10 @@ def test_longest_trips_is_a_top_k(spark, sf001):
     assert "TakeOrderedAndProject" in _plan(jobs.longest_trips(spark, sf001))
 
 
-def test_answers_read_one_mart_month(spark, sf001):
-    plan = _plan(jobs.hourly_passengers_nonnull(spark, sf001))
-    assert "PushedFilters" in plan
+def test_answers_read_only_their_month_and_fleet(spark, sf001):
+    filters = re.findall(r"PushedFilters: .*year_month_file.*", _plan(jobs.hourly_passengers_nonnull(spark, sf001)))
+    assert filters and all("2023-05" in line and "2023-04" not in line for line in filters)
+    assert "green_trips" not in _plan(jobs.avg_trip_revenue(spark, sf001))
 
 
 def test_silver_shuffles_only_value_bins(spark, sf001):

@@ -8,13 +8,16 @@ import pytest
 
 from triplake.operators import profiling_sql as P
 from triplake.operators import quality_sql as Q
-from triplake.plans import jobs, operator_jobs as O, operator_jobs_sql as S
+from triplake.plans import jobs, operator_jobs as O, operator_jobs_sql as S, revenue, revenue_sql as V
 from triplake.sources import requests_sql as R
 from triplake.streaming import hourly_sql as H
 from triplake.streaming import jobs as stream_jobs
 from tests.conftest import duck
 
 PAIRS = {
+    "misfiled_revenue": (revenue.misfiled_revenue, V.MISFILED_REVENUE_SQL),
+    "net_revenue_after_refunds": (revenue.net_revenue_after_refunds, V.NET_REVENUE_AFTER_REFUNDS_SQL),
+    "delivery_changes": (revenue.delivery_changes, V.DELIVERY_CHANGES_SQL),
     "source_manifest": (jobs.source_manifest, R.SOURCE_MANIFEST_SQL),
     "run_plan": (jobs.run_plan, R.RUN_PLAN_SQL),
     "stream_hourly_trips": (stream_jobs.stream_hourly_trips, H.HOURLY_TRIPS_SQL),
@@ -80,3 +83,13 @@ def test_job_equals_statement(spark, sf001, name):
     got = Counter(tuple(_norm(x) for x in r) for r in job(spark, sf001).collect())
     want = Counter(tuple(_norm(x) for x in r) for r in duck(sf001, sql))
     assert got == want, (list((got - want).elements())[:3], list((want - got).elements())[:3])
+
+
+def test_zone_revenue_adds_up_to_the_hourly_mart(spark, sf001):
+    zones = Counter()
+    for r in revenue.zone_revenue_by_hour(spark, sf001).collect():
+        zones[r.dropoff_time_hour] += r.trips
+    hours = Counter()
+    for r in jobs.gold_hourly_rows(spark, sf001).collect():
+        hours[r.dropoff_time_hour] += r.total_trips
+    assert zones and zones == hours

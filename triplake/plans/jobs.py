@@ -86,44 +86,53 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 # Business answers -------------------------------------------------------------
 
 
-def avg_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yellow's mean monthly revenue from detail rows of the default months (one row)."""
-    return answers.avg_monthly_revenue(gold_detail_rows(spark, data_dir), YELLOW.color)
+def _fleet_silver(spark: SparkSession, data_dir: str, fleet: str) -> DataFrame:
+    return silver_from_landing(spark, data_dir, (fleet,), DEFAULT_MONTHS)
 
 
-def avg_monthly_revenue_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yellow's mean monthly revenue from the monthly mart's rounded totals (one row)."""
-    return answers.avg_monthly_revenue_mart(gold_monthly_rows(spark, data_dir), YELLOW.color)
+def _month_silver(spark: SparkSession, data_dir: str, month: str) -> DataFrame:
+    """Silver of the one file month that can hold the dropoffs of ``month``."""
+    return silver_from_landing(spark, data_dir, ("yellow", "green"), [month])
 
 
-def avg_trip_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yellow's mean revenue per trip for each dropoff month, from detail rows."""
-    return answers.avg_trip_revenue(gold_detail_rows(spark, data_dir), YELLOW.color)
+def avg_monthly_revenue(spark: SparkSession, data_dir: str, fleet: str = YELLOW.color) -> DataFrame:
+    """A fleet's mean monthly revenue from detail rows of the default months (one row)."""
+    return answers.avg_monthly_revenue(marts.gold_detail(_fleet_silver(spark, data_dir, fleet)), fleet)
 
 
-def avg_trip_revenue_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yellow's mean revenue per trip for each dropoff month, from the monthly mart."""
-    return answers.avg_trip_revenue_mart(gold_monthly_rows(spark, data_dir), YELLOW.color)
+def avg_monthly_revenue_mart(spark: SparkSession, data_dir: str, fleet: str = YELLOW.color) -> DataFrame:
+    """A fleet's mean monthly revenue from the monthly mart's rounded totals (one row)."""
+    return answers.avg_monthly_revenue_mart(marts.gold_monthly(_fleet_silver(spark, data_dir, fleet)), fleet)
 
 
-def hourly_passengers_recorded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean recorded passengers per dropoff hour of 2023-05, from detail rows."""
-    return answers.hourly_passengers_recorded(gold_detail_rows(spark, data_dir))
+def avg_trip_revenue(spark: SparkSession, data_dir: str, fleet: str = YELLOW.color) -> DataFrame:
+    """A fleet's mean revenue per trip for each dropoff month, from detail rows."""
+    return answers.avg_trip_revenue(marts.gold_detail(_fleet_silver(spark, data_dir, fleet)), fleet)
 
 
-def hourly_passengers_recorded_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean recorded passengers per dropoff hour of 2023-05, from the hourly mart."""
-    return answers.hourly_passengers_recorded_mart(gold_hourly_rows(spark, data_dir))
+def avg_trip_revenue_mart(spark: SparkSession, data_dir: str, fleet: str = YELLOW.color) -> DataFrame:
+    """A fleet's mean revenue per trip for each dropoff month, from the monthly mart."""
+    return answers.avg_trip_revenue_mart(marts.gold_monthly(_fleet_silver(spark, data_dir, fleet)), fleet)
 
 
-def hourly_passengers_nonnull(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean passengers per dropoff hour of 2023-05 over non-null counts, from detail rows."""
-    return answers.hourly_passengers_nonnull(gold_detail_rows(spark, data_dir))
+def hourly_passengers_recorded(spark: SparkSession, data_dir: str, month: str = "2023-05") -> DataFrame:
+    """Mean recorded passengers per dropoff hour of one month, from detail rows."""
+    return answers.hourly_passengers_recorded(marts.gold_detail(_month_silver(spark, data_dir, month)), month)
 
 
-def hourly_passengers_nonnull_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean passengers per dropoff hour of 2023-05 over non-null counts, from the hourly mart."""
-    return answers.hourly_passengers_nonnull_mart(gold_hourly_rows(spark, data_dir))
+def hourly_passengers_recorded_mart(spark: SparkSession, data_dir: str, month: str = "2023-05") -> DataFrame:
+    """Mean recorded passengers per dropoff hour of one month, from the hourly mart."""
+    return answers.hourly_passengers_recorded_mart(marts.gold_hourly(_month_silver(spark, data_dir, month)), month)
+
+
+def hourly_passengers_nonnull(spark: SparkSession, data_dir: str, month: str = "2023-05") -> DataFrame:
+    """Mean passengers per dropoff hour of one month over non-null counts, from detail rows."""
+    return answers.hourly_passengers_nonnull(marts.gold_detail(_month_silver(spark, data_dir, month)), month)
+
+
+def hourly_passengers_nonnull_mart(spark: SparkSession, data_dir: str, month: str = "2023-05") -> DataFrame:
+    """Mean passengers per dropoff hour of one month over non-null counts, from the hourly mart."""
+    return answers.hourly_passengers_nonnull_mart(marts.gold_hourly(_month_silver(spark, data_dir, month)), month)
 
 
 def _three_marts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
