@@ -89,6 +89,8 @@ def test_warc_round_trip(spark, tmp_path):
             assert headers["WARC-Source-Payload-Digest"] == source["WARC-Payload-Digest"] and headers["WARC-Date"] == source["WARC-Date"]
     blocks = {(r.page_id, r.headers["WARC-Type"]): r.block for r in made.collect()}
     assert blocks[1, "conversion"] == "A & B\nOne\ntwo link" and "outlink: /c?d&e" in blocks[1, "metadata"]
+    direct = warc.page_derivatives(pages, F.lit("2024-01-01 00:00:00").cast("timestamp")).collect()
+    assert {r.headers["WARC-Record-ID"]: r.block for r in direct} == {r.headers["WARC-Record-ID"]: r.block for r in made.collect()}
     assert blocks[2, "conversion"] == "" and blocks[None, "conversion"] == "plain"
 
 

@@ -71,7 +71,7 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def page_derivatives(spark: SparkSession, folder: str) -> DataFrame:
     """Metadata and plain-text conversion records of every page's response record."""
     captured = F.lit("2024-01-01 00:00:00").cast("timestamp")
-    return warc.derivatives(warc.responses(spark.read.parquet(f"{folder}/pages.parquet"), captured))
+    return warc.page_derivatives(spark.read.parquet(f"{folder}/pages.parquet"), captured)
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

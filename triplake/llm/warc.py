@@ -12,21 +12,21 @@ import hashlib
 import html
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RECORD = "headers map<string,string>, block string"
+#: Rows whose records are in memory at once.
+ROWS = 500
 
 #: Elements whose content is no text of the page.
 _HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.I | re.S)
 #: Elements that begin a new line.
 _BREAKS = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|fieldset|figure|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul)\b[^>]*>", re.I)
 _TAGS = re.compile(r"</?[a-z!?][^>]*>", re.I)
-_BLANKS = re.compile(r"[^\S\n]+")
-_LINES = re.compile(r" ?\n[ \n]*")
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.I | re.S)
 _LANGUAGE = re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?([\w-]+)", re.I)
 _LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.I)
@@ -44,8 +44,8 @@ def record_id(*parts: str) -> str:
 
 def plain_text(page: str) -> str:
     """The readable text of an HTML page, one line per block."""
-    text = _TAGS.sub("", _BREAKS.sub("\n", _HIDDEN.sub(" ", page)))
-    return _LINES.sub("\n", _BLANKS.sub(" ", html.unescape(text))).strip()
+    text = html.unescape(_TAGS.sub("", _BREAKS.sub("\n", _HIDDEN.sub(" ", page))))
+    return "\n".join(filter(None, (" ".join(line.split()) for line in text.split("\n"))))
 
 
 def _flat(text: str) -> str:
@@ -53,36 +53,52 @@ def _flat(text: str) -> str:
     return " ".join(html.unescape(text).split())
 
 
+def response(page_id: int | None, url: str | None, page: str | None, date: str) -> tuple[dict[str, str], str]:
+    """Headers and block of one fetched page's response record."""
+    url, page = _flat(url or ""), page or ""
+    body = page.encode()
+    block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(body)}\r\n\r\n{page}"
+    payload, whole = digest(body), block.encode()
+    headers = {
+        "WARC-Type": "response",
+        "WARC-Record-ID": record_id("response", "" if page_id is None else str(page_id), url, date, payload),
+        "WARC-Target-URI": url,
+        "WARC-Date": date,
+        "WARC-Payload-Digest": payload,
+        "WARC-Block-Digest": digest(whole),
+        "Content-Type": "application/http; msgtype=response",
+        "Content-Length": str(len(whole)),
+    }
+    return headers, block
+
+
+def _map_records(rows: DataFrame, make: Callable[..., list[tuple[dict[str, str], str]]]) -> DataFrame:
+    """Records that ``make`` gives for each row; the first column is page_id."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [c.to_pylist() for c in batch.columns]
+            for begin in range(0, batch.num_rows, ROWS):
+                made = [(row[0], *record) for row in zip(*(c[begin : begin + ROWS] for c in columns)) for record in make(*row)]
+                ids, headers, blocks = zip(*made) if made else ((), (), ())
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(ids, pa.int64()), pa.array([list(h.items()) for h in headers], pa.map_(pa.string(), pa.string())), pa.array(blocks, pa.string()),
+                ], names=["page_id", "headers", "block"])
+
+    return rows.mapInArrow(run, f"page_id long, {RECORD}")
+
+
+def _fetched(pages: DataFrame, captured: Column) -> DataFrame:
+    date = F.date_format(captured, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date")
+    return pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"), date)
+
+
 def responses(pages: DataFrame, captured: Column) -> DataFrame:
     """Response records of fetched pages (page_id, url, html), with the time of capture.
 
     A null page is an empty body, a null URL an empty target.
     """
-
-    def build(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            rows = []
-            for page_id, url, page, date in frame.itertuples(index=False):
-                url, page = _flat(url or ""), page or ""
-                body = page.encode()
-                block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(body)}\r\n\r\n{page}"
-                named = "" if pd.isna(page_id) else str(int(page_id))
-                headers = {
-                    "WARC-Type": "response",
-                    "WARC-Record-ID": record_id("response", named, url, date, digest(body)),
-                    "WARC-Target-URI": url,
-                    "WARC-Date": date,
-                    "WARC-Payload-Digest": digest(body),
-                    "WARC-Block-Digest": digest(block.encode()),
-                    "Content-Type": "application/http; msgtype=response",
-                    "Content-Length": str(len(block.encode())),
-                }
-                rows.append((None if pd.isna(page_id) else int(page_id), headers, block))
-            yield pd.DataFrame(rows, columns=["page_id", "headers", "block"]).astype({"page_id": "Int64"})
-
-    date = F.date_format(captured, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date")
-    rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"), date)
-    return rows.mapInPandas(build, f"page_id long, {RECORD}")
+    return _map_records(_fetched(pages, captured), lambda *row: [response(*row)])
 
 
 def derive(headers: dict[str, str], block: str) -> list[tuple[dict[str, str], str]]:
@@ -123,13 +139,14 @@ def derivatives(records: DataFrame) -> DataFrame:
     without text has an empty conversion record.
     """
 
-    def build(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            made = [(i, *new) for i, headers, block in frame.itertuples(index=False) for new in derive(dict(headers), block or "")]
-            yield pd.DataFrame(made, columns=["page_id", "headers", "block"]).astype({"page_id": "Int64"})
-
     wanted = (F.col("headers")["WARC-Type"] == "response") & F.col("headers")["WARC-Record-ID"].isNotNull()
-    return records.where(wanted).select("page_id", "headers", "block").mapInPandas(build, f"page_id long, {RECORD}")
+    rows = records.where(wanted).select("page_id", "headers", "block")
+    return _map_records(rows, lambda _, headers, block: derive(dict(headers), block or ""))
+
+
+def page_derivatives(pages: DataFrame, captured: Column) -> DataFrame:
+    """The same records as ``derivatives(responses(pages, captured))``, without passing the responses on."""
+    return _map_records(_fetched(pages, captured), lambda *row: derive(*response(*row)))
 
 
 def write_warc(records: DataFrame, path: str) -> None:
