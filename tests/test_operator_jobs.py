@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from triplake.plans import operator_jobs as O
 from triplake.plans.cleaning import silver_from_landing
 from triplake.operators.profiling_sql import TRIAL_RULES, YELLOW_TRIPS_CTE
+from triplake.sources.landing import file_months
 from tests.conftest import duck
 
 
@@ -15,7 +16,7 @@ def _half_up(x, places=2):
 
 
 def test_outlier_filter_and_union_equal_silver(spark, sf001):
-    months = list(O.ALL_FILE_MONTHS)
+    months = file_months(spark, sf001, "yellow")
     silver = silver_from_landing(spark, sf001, ("yellow", "green"), months)
     fenced = O.outlier_filter(spark, sf001)
     assert fenced.count() == silver.count()
