@@ -20,6 +20,51 @@ DEFAULT_MONTHS = ("2023-01", "2023-02", "2023-03", "2023-04", "2023-05")
 
 TS = "timestamp_ntz"
 
+COLUMN_COMMENTS = {
+    "VendorID": "Company that supplied the meter, by number",
+    "tpep_pickup_datetime": "When the meter was switched on, local time",
+    "tpep_dropoff_datetime": "When the meter was switched off, local time",
+    "lpep_pickup_datetime": "When the meter was switched on, local time",
+    "lpep_dropoff_datetime": "When the meter was switched off, local time",
+    "passenger_count": "Passengers as the driver entered them; null when not recorded",
+    "trip_distance": "Metered distance in miles",
+    "RatecodeID": "Rate in force at the end of the trip, by code",
+    "store_and_fwd_flag": "Y when the record was held in the vehicle before it was sent",
+    "PULocationID": "Zone where the trip began",
+    "DOLocationID": "Zone where the trip ended",
+    "payment_type": "How the trip was paid, by code",
+    "fare_amount": "Fare by time and distance, in dollars",
+    "extra": "Surcharges by time of day, in dollars",
+    "mta_tax": "Transit tax, in dollars",
+    "tip_amount": "Tips paid by card, in dollars",
+    "tolls_amount": "Tolls of the trip, in dollars",
+    "ehail_fee": "Fee for hailing by app, in dollars",
+    "improvement_surcharge": "Surcharge at the start of the trip, in dollars",
+    "total_amount": "Everything charged but cash tips, in dollars; negative for refunds",
+    "trip_type": "1 for a street hail, 2 for a dispatched trip",
+    "congestion_surcharge": "Surcharge for the congestion zone, in dollars",
+    "airport_fee": "Fee for pickups at airports, in dollars",
+    "dt_ingestion": "When the row was written to this table",
+    "year_month_file": "Month of the landing file, yyyy-MM",
+    "vendor_id": "Company that supplied the meter, by number",
+    "pickup_datetime": "When the trip began, local time",
+    "dropoff_datetime": "When the trip ended, local time",
+    "taxi_color": "Fleet: yellow or green",
+    "pickup_time_hour": "Hour of day in which the trip began",
+    "pickup_time_year_month": "Month in which the trip began, yyyy-MM",
+    "dropoff_time_hour": "Hour of day in which the trip ended",
+    "dropoff_time_year_month": "Month in which the trip ended, yyyy-MM",
+    "is_passenger_count_recorded": "True when a positive passenger count was entered",
+    "total_trips": "Number of trips",
+    "total_amount_sum": "Sum of their total amounts, in dollars",
+    "avg_amount": "Mean total amount of a trip, in dollars",
+    "total_passengers": "Sum of their passenger counts",
+    "avg_passengers_count_with_recorded_data": "Mean passengers of the trips with a positive count",
+    "avg_passengers_count_all_data": "Mean passengers of the trips with any count, zeros included",
+    "reason": "First rule or fence that dropped the row",
+}
+"""What each column of the layer tables holds; stored with the tables."""
+
 
 @dataclass(frozen=True)
 class Contract:
@@ -43,7 +88,9 @@ class Contract:
                         self.partition, self.comment)
 
     def ddl(self) -> str:
-        return ", ".join(f"`{c}` {t}" for c, t in self.columns)
+        """Column definitions, with a comment for every column that has one."""
+        return ", ".join(f"`{c}` {t}" + (f" COMMENT '{COLUMN_COMMENTS[c]}'" if c in COLUMN_COMMENTS else "")
+                         for c, t in self.columns)
 
 
 # Bronze yellow: the yellow landing file's columns, typed, plus load time and file month.
@@ -169,6 +216,19 @@ QUARANTINE = Contract("silver_rejected_trips", "silver", (
     ("payment_type", "int"),
     ("year_month_file", "string"),
 ), "year_month_file", "Landing rows that silver drops, with the first failing rule or fence")
+
+# One row per load of a monthly file: the fences that cleaning sets from its rows alone.
+BOUNDS_HISTORY = Contract("fleet_month_bounds", "silver", (
+    ("taxi_color", "string"),
+    ("delivered_at", TS),
+    ("rows", "bigint"),
+    ("fare_low", "double"),
+    ("fare_high", "double"),
+    ("speed_low", "double"),
+    ("speed_high", "double"),
+    ("year_month_file", "string"),
+), "year_month_file", "Cleaning fences of every delivery of a monthly file")
+
 LAYERS = ("landing", "bronze", "silver", "gold")
 
 

@@ -36,13 +36,13 @@ def rule_rejections(trips_by_fleet: Sequence[tuple[DataFrame, Fleet]]) -> DataFr
 
 
 def rejected_trips(trips_by_fleet: Sequence[tuple[DataFrame, Fleet]], n_months: int | None,
-                   accuracy: int = PIPELINE_ACCURACY) -> DataFrame:
+                   accuracy: int = PIPELINE_ACCURACY, bounds: DataFrame | None = None) -> DataFrame:
     """Every row that silver drops, with the first reason.
 
     Reasons are the rules in order, then ``fare_fence``, then
-    ``speed_fence``. Bounds are computed exactly as silver computes them
-    (over rule survivors per fleet and file month) and broadcast back onto
-    all rows with a left join, so survivors and rejects come from one plan.
+    ``speed_fence``. Unless ``bounds`` are given, they are computed exactly
+    as silver computes them (over rule survivors per fleet and file month).
+    They are broadcast back onto all rows with a left join.
     """
     flagged = []
     for trips, fleet in trips_by_fleet:
@@ -51,7 +51,8 @@ def rejected_trips(trips_by_fleet: Sequence[tuple[DataFrame, Fleet]], n_months:
             "_rule": first_failure(rules), "_ok": passes(all_rules(rules))}).select(
             "taxi_color", *INSPECTION_COLUMNS, "fare_per_mile", "speed_mph", "_rule", "_ok"))
     rows = union_all(flagged)
-    bounds = quantile_bounds(rows.where(F.col("_ok")), GROUP_KEYS, accuracy)
+    if bounds is None:
+        bounds = quantile_bounds(rows.where(F.col("_ok")), GROUP_KEYS, accuracy)
     small = bounds.select(*GROUP_KEYS, "fare_low", "fare_high", "speed_low", "speed_high")
     if n_months is not None and len(trips_by_fleet) * n_months <= 100_000:
         small = F.broadcast(small)

@@ -62,10 +62,15 @@ def to_silver(rows: DataFrame, run_time: Column | None = None) -> DataFrame:
 
 
 def clean_trips(trips_by_fleet: Sequence[tuple[DataFrame, Fleet]], n_months: int | None,
-                accuracy: int = PIPELINE_ACCURACY, run_time: Column | None = None) -> DataFrame:
-    """Silver rows from harmonised trips of one or more fleets (steps 2-7)."""
+                accuracy: int = PIPELINE_ACCURACY, run_time: Column | None = None,
+                bounds: DataFrame | None = None) -> DataFrame:
+    """Silver rows from harmonised trips of one or more fleets (steps 2-7).
+
+    ``bounds`` are computed from the trips unless given.
+    """
     survivors = survivors_with_ratios(trips_by_fleet)
-    bounds = quantile_bounds(survivors, GROUP_KEYS, accuracy)
+    if bounds is None:
+        bounds = quantile_bounds(survivors, GROUP_KEYS, accuracy)
     groups = None if n_months is None else len(trips_by_fleet) * n_months
     fenced = outlier_filter(survivors, bounds, GROUP_KEYS, max_groups=groups)
     return to_silver(fenced, run_time)
@@ -85,8 +90,8 @@ def silver_from_landing(spark: SparkSession, data_dir: str,
 
 
 def silver_from_bronze(bronze_by_fleet: Sequence[tuple[DataFrame, Fleet]], n_months: int,
-                       accuracy: int = PIPELINE_ACCURACY,
-                       run_time: Column | None = None) -> DataFrame:
+                       accuracy: int = PIPELINE_ACCURACY, run_time: Column | None = None,
+                       bounds: DataFrame | None = None) -> DataFrame:
     """Silver rows from bronze frames already restricted to the requested months."""
     pairs = [(fleet_trips(b, f), f) for b, f in bronze_by_fleet]
-    return clean_trips(pairs, n_months, accuracy, run_time)
+    return clean_trips(pairs, n_months, accuracy, run_time, bounds)

@@ -10,7 +10,7 @@ DataFrame.
 * Load jobs write a private lake (its own namespaces, under the session's
   shared checkpoint folder) and return what they wrote, read back.
 
-Profiles default to the yellow fleet and read its main landing table.
+Profiles read a fleet's main landing table, by default the yellow one.
 """
 
 from __future__ import annotations
@@ -19,16 +19,17 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from triplake.contracts import (
     DEFAULT_MONTHS, FLEETS, GOLD_DETAIL, GOLD_HOURLY, GOLD_MONTHLY, GREEN, QUARANTINE, YELLOW,
+    Fleet, fleet as as_fleet,
 )
 from triplake.operators import marts, profiling, quality
 from triplake.operators.rules import trial_survivors
 from triplake.plans import answers
 from triplake.plans.cleaning import silver_from_landing
-from triplake.plans.layers import bronze_load, gold_load, load_bronze, silver_load
+from triplake.plans.layers import bronze_load, gold_load, load_bronze, quarantine_load, silver_load
 from triplake.plans.runs import backfill_request
 from triplake.sources import requests as req
 from triplake.sources.requests_sql import MANIFEST_BASE_URL, MANIFEST_LANDING_DIR
-from triplake.sources.lake import Lake, data_dictionary_from_landing
+from triplake.sources.lake import Lake, data_dictionary_from_landing, documented_columns
 from triplake.sources.landing import (
     all_landing_trips, file_months, landing_schema_check as _schema_check, landing_trips,
     primary_landing_trips, read_landing_table,
@@ -150,176 +151,181 @@ def answer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.answer_agreement(*_three_marts(spark, data_dir))
 
 
-# Profiles of the yellow fleet's main landing table ----------------------------------
+# Profiles of a fleet's main landing table ----------------------------------
 
 
-def _yellow(spark: SparkSession, data_dir: str) -> DataFrame:
-    return primary_landing_trips(spark, data_dir, YELLOW)
+def _trips(spark: SparkSession, data_dir: str, fleet: Fleet | str) -> DataFrame:
+    return primary_landing_trips(spark, data_dir, fleet)
 
 
-def _yellow_trial(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trial_survivors(_yellow(spark, data_dir), YELLOW)
+def _trial(spark: SparkSession, data_dir: str, fleet: Fleet | str) -> DataFrame:
+    return trial_survivors(_trips(spark, data_dir, fleet), as_fleet(fleet))
 
 
-def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows per file month of the yellow landing table, plus a total row."""
-    return profiling.row_counts(_yellow(spark, data_dir))
+def row_counts(spark: SparkSession, data_dir: str, fleet: Fleet | str = YELLOW) -> DataFrame:
+    """Rows per file month of the fleet's landing table, plus a total row."""
+    return profiling.row_counts(_trips(spark, data_dir, fleet))
 
 
-def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_rows(spark: SparkSession, data_dir: str, fleet: Fleet | str = YELLOW) -> DataFrame:
     """Rows against distinct whole rows, raw and after the six rules."""
-    return profiling.distinct_rows(_yellow(spark, data_dir), YELLOW)
+    return profiling.distinct_rows(_trips(spark, data_dir, fleet), as_fleet(fleet))
 
 
-def distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_keys(spark: SparkSession, data_dir: str, fleet: Fleet | str = YELLOW) -> DataFrame:
     """Rows against distinct candidate keys: raw, duplicate keys with positive values, after rules."""
-    return profiling.distinct_keys(_yellow(spark, data_dir), YELLOW)
+    return profiling.distinct_keys(_trips(spark, data_dir, fleet), as_fleet(fleet))
 
 
-def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def value_counts(spark: SparkSession, data_dir: str, fleet: Fleet | str = YELLOW) -> DataFrame:
     """Rows per passenger count, null included, highest first."""
-    return profiling.value_counts(_yellow(spark, data_dir))
+    return profiling.value_counts(_trips(spark, data_dir, fleet))
 
 
-def anomaly_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_overlap(spark: SparkSession, data_dir: str, fleet: Fleet | str = YELLOW) -> DataFrame:
     """Null passenger counts, negative amounts and both together."""
-    return profiling.anomaly_overlap(_yellow(spark, data_dir))
+    return profiling.anomaly_overlap(_trips(spark, data_dir, fleet))
 
 
-def anomalies_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomalies_by_partition(spark: SparkSession, data_dir: str, fleet: Fleet | str = YELLOW) -> DataFrame:
     """Per file month, non-positive amounts and null passenger counts."""
-    return profiling.anomalies_by_partition(_yellow(spark, data_dir))
+    return profiling.anomalies_by_partition(_trips(spark, data_dir, fleet))
 
 
-def null_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+def null_pattern(spark: SparkSession, data_dir: str, fleet: Fleet | str = YELLOW) -> DataFrame:
     """Rows with null passengers by vendor and the meter fields missing with it."""
-    return profiling.null_pattern(_yellow(spark, data_dir), YELLOW)
+    return profiling.null_pattern(_trips(spark, data_dir, fleet), as_fleet(fleet))
 
 
-def amount_sign_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+def amount_sign_by_group(spark: SparkSession, data_dir: str, fleet: Fleet | str = YELLOW) -> DataFrame:
     """Per passenger count: rows, positive and non-positive amounts, positive share."""
-    return profiling.amount_sign_by_group(_yellow(spark, data_dir))
+    return profiling.amount_sign_by_group(_trips(spark, data_dir, fleet))
 
 
-def stats_by_day_span(spark: SparkSession, data_dir: str) -> DataFrame:
+def stats_by_day_span(spark: SparkSession, data_dir: str, fleet: Fleet | str = YELLOW) -> DataFrame:
     """Per calendar-day span: rows and the spread of distance, amount and hours."""
-    return profiling.stats_by_day_span(_yellow(spark, data_dir))
+    return profiling.stats_by_day_span(_trips(spark, data_dir, fleet))
 
 
-def zero_distance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def zero_distance_profile(spark: SparkSession, data_dir: str, fleet: Fleet | str = YELLOW) -> DataFrame:
     """Zero-distance trips: rows, amount signs, null passengers and shares."""
-    return profiling.zero_distance_profile(_yellow(spark, data_dir))
+    return profiling.zero_distance_profile(_trips(spark, data_dir, fleet))
 
 
-def rule_trial_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_trial_volume(spark: SparkSession, data_dir: str, fleet: Fleet | str = YELLOW) -> DataFrame:
     """Rows before and after the profiling trial of the six rules."""
-    return profiling.rule_trial_volume(_yellow(spark, data_dir), YELLOW)
+    return profiling.rule_trial_volume(_trips(spark, data_dir, fleet), as_fleet(fleet))
 
 
-def percentile_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def percentile_curve(spark: SparkSession, data_dir: str, fleet: Fleet | str = YELLOW) -> DataFrame:
     """Percentiles 0-100 of five measures over trial survivors, long form."""
-    return profiling.percentile_curve(_yellow_trial(spark, data_dir))
+    return profiling.percentile_curve(_trial(spark, data_dir, fleet))
 
 
-def align_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def align_percentiles(spark: SparkSession, data_dir: str, fleet: Fleet | str = YELLOW) -> DataFrame:
     """Percentiles 0-100 of five measures over trial survivors, side by side."""
-    return profiling.align_percentiles(_yellow_trial(spark, data_dir))
+    return profiling.align_percentiles(_trial(spark, data_dir, fleet))
 
 
-def tail_percentile_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def tail_percentile_table(spark: SparkSession, data_dir: str, fleet: Fleet | str = YELLOW) -> DataFrame:
     """Labelled upper percentiles of amount, distance and minutes."""
-    return profiling.tail_percentile_table(_yellow_trial(spark, data_dir))
+    return profiling.tail_percentile_table(_trial(spark, data_dir, fleet))
 
 
-def ratio_percentile_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def ratio_percentile_table(spark: SparkSession, data_dir: str, fleet: Fleet | str = YELLOW) -> DataFrame:
     """Labelled percentiles of rounded fare per mile and speed."""
-    return profiling.ratio_percentile_table(_yellow_trial(spark, data_dir))
+    return profiling.ratio_percentile_table(_trial(spark, data_dir, fleet))
 
 
-def tail_exceedance(spark: SparkSession, data_dir: str) -> DataFrame:
+def tail_exceedance(spark: SparkSession, data_dir: str, fleet: Fleet | str = YELLOW) -> DataFrame:
     """p99 of distance, amount and minutes and the rows strictly above each."""
-    return profiling.tail_exceedance(_yellow_trial(spark, data_dir))
+    return profiling.tail_exceedance(_trial(spark, data_dir, fleet))
 
 
-def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def scatter_sample(spark: SparkSession, data_dir: str, fleet: Fleet | str = YELLOW) -> DataFrame:
     """Seeded 10% sample of amount, distance and minutes, capped at 100,000 rows."""
-    return profiling.scatter_sample(_yellow_trial(spark, data_dir))
+    return profiling.scatter_sample(_trial(spark, data_dir, fleet))
 
 
-def passenger_missing_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+def passenger_missing_flag(spark: SparkSession, data_dir: str, fleet: Fleet | str = YELLOW) -> DataFrame:
     """Trial survivors with the integer missing-passenger flag."""
-    return profiling.passenger_missing(_yellow_trial(spark, data_dir))
+    return profiling.passenger_missing(_trial(spark, data_dir, fleet))
 
 
-def temporal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def temporal_profile(spark: SparkSession, data_dir: str, fleet: Fleet | str = YELLOW) -> DataFrame:
     """Per-row time profile: hours, months, rounded hours, minutes, day span."""
-    return profiling.temporal_profile(_yellow(spark, data_dir))
+    return profiling.temporal_profile(_trips(spark, data_dir, fleet))
 
 
-def trip_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_metrics(spark: SparkSession, data_dir: str, fleet: Fleet | str = YELLOW) -> DataFrame:
     """Per-row cleaning measures: durations, month offset, fare per mile, speed."""
-    return profiling.trip_metrics(_yellow(spark, data_dir))
+    return profiling.trip_metrics(_trips(spark, data_dir, fleet))
 
 
-def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_groups(spark: SparkSession, data_dir: str, fleet: Fleet | str = YELLOW) -> DataFrame:
     """Every row whose candidate key repeats, with its group size, ordered by key."""
-    return profiling.duplicate_groups(_yellow(spark, data_dir))
+    return profiling.duplicate_groups(_trips(spark, data_dir, fleet))
 
 
-def residual_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def residual_duplicates(spark: SparkSession, data_dir: str, fleet: Fleet | str = YELLOW) -> DataFrame:
     """Repeated-key rows left after dropping non-positive distances and amounts."""
-    return profiling.residual_duplicates(_yellow(spark, data_dir))
+    return profiling.residual_duplicates(_trips(spark, data_dir, fleet))
 
 
-def longest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def longest_trips(spark: SparkSession, data_dir: str, fleet: Fleet | str = YELLOW) -> DataFrame:
     """The ten trips crossing the most midnights."""
-    return profiling.longest_trips(_yellow(spark, data_dir))
+    return profiling.longest_trips(_trips(spark, data_dir, fleet))
 
 
-def ranked_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
+def ranked_inspection(spark: SparkSession, data_dir: str, fleet: Fleet | str = YELLOW) -> DataFrame:
     """Zero-distance trips, longest whole-minute duration first."""
-    return profiling.ranked_inspection(_yellow(spark, data_dir))
+    return profiling.ranked_inspection(_trips(spark, data_dir, fleet))
 
 
-def null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def null_rows(spark: SparkSession, data_dir: str, fleet: Fleet | str = YELLOW) -> DataFrame:
     """Rows with a missing time, and rows with missing passengers."""
-    return profiling.null_rows(_yellow(spark, data_dir))
+    return profiling.null_rows(_trips(spark, data_dir, fleet))
 
 
-def degenerate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def degenerate_trips(spark: SparkSession, data_dir: str, fleet: Fleet | str = YELLOW) -> DataFrame:
     """Zero-distance rows with null passengers, and rows of zero or fewer minutes."""
-    return profiling.degenerate_trips(_yellow(spark, data_dir))
+    return profiling.degenerate_trips(_trips(spark, data_dir, fleet))
 
 
-def misfiled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def misfiled_trips(spark: SparkSession, data_dir: str, fleet: Fleet | str = YELLOW) -> DataFrame:
     """Rows whose dropoff month differs from their file month, earliest first."""
-    return profiling.misfiled_trips(_yellow(spark, data_dir))
+    return profiling.misfiled_trips(_trips(spark, data_dir, fleet))
 
 
-def month_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_drift_report(spark: SparkSession, data_dir: str, fleet: Fleet | str = YELLOW) -> DataFrame:
     """Months pickups and dropoffs lie from their file month, side by side."""
-    return profiling.month_drift_report(_yellow(spark, data_dir))
+    return profiling.month_drift_report(_trips(spark, data_dir, fleet))
 
 
-def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Numeric summary of the yellow landing table under its own column names."""
-    return profiling.summary_stats(landing_trips(spark, data_dir, YELLOW,
-                                                 tables=YELLOW.landing_tables[:1]))
+def summary_stats(spark: SparkSession, data_dir: str, fleet: Fleet | str = YELLOW) -> DataFrame:
+    """Numeric summary of the fleet's landing table under its own column names."""
+    return profiling.summary_stats(landing_trips(spark, data_dir, fleet,
+                                                 tables=as_fleet(fleet).landing_tables[:1]))
 
 
-def retention_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def retention_funnel(spark: SparkSession, data_dir: str, fleet: Fleet | str = YELLOW) -> DataFrame:
     """Rows kept by rules and by fences pooled over all months, with the bounds."""
-    return quality.retention_funnel(_yellow(spark, data_dir), YELLOW)
+    return quality.retention_funnel(_trips(spark, data_dir, fleet), as_fleet(fleet))
 
 
-def outlier_filter_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
+def outlier_filter_pooled(spark: SparkSession, data_dir: str, fleet: Fleet | str = YELLOW) -> DataFrame:
     """Rule survivors kept by fences pooled over all months."""
-    return quality.outlier_filter_pooled(_yellow(spark, data_dir), YELLOW)
+    return quality.outlier_filter_pooled(_trips(spark, data_dir, fleet), as_fleet(fleet))
 
 
-def profile_bronze_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A one-table profile of the yellow fleet in long form (section, metric, value)."""
-    return profiling.fleet_profile(_yellow(spark, data_dir), YELLOW)
+def profile_bronze_fleet(spark: SparkSession, data_dir: str, fleet: Fleet | str = YELLOW) -> DataFrame:
+    """A one-table profile of a fleet in long form (section, metric, value)."""
+    return profiling.fleet_profile(_trips(spark, data_dir, fleet), as_fleet(fleet))
+
+
+def profile_green_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one-table profile of the green fleet, whose faults and rules differ."""
+    return profile_bronze_fleet(spark, data_dir, GREEN)
 
 
 # Quality over every landing layout -----------------------------------------
@@ -422,6 +428,22 @@ def gold_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold_load(lake)
 
 
+def quarantine_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver and quarantine refreshed together in a private lake; rows per fleet, month and reason."""
+    lake = Lake.private(spark)
+    bronze_load(spark, data_dir, lake)
+    return quarantine_load(lake)
+
+
+def document_layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of the loaded layer tables with its stored comment and how many rows fill it."""
+    lake = Lake.private(spark)
+    bronze_load(spark, data_dir, lake)
+    silver_load(lake)
+    gold_load(lake)
+    return documented_columns(lake)
+
+
 def _gold_table(spark: SparkSession, data_dir: str, which) -> DataFrame:
     lake = Lake.private(spark)
     lake.ensure_tables()

@@ -19,8 +19,9 @@ from triplake.contracts import (
 from triplake.operators import marts
 from triplake.operators.conform import conform_schema, harmonize_fleet, stamp_lineage, union_all
 from triplake.operators.quality import rejected_trips
-from triplake.operators.fences import PIPELINE_ACCURACY
-from triplake.plans.cleaning import silver_from_bronze
+from triplake.operators.fences import PIPELINE_ACCURACY, quantile_bounds
+from triplake.operators.rules import RULE_NAMES
+from triplake.plans.cleaning import GROUP_KEYS, fleet_trips, silver_from_bronze, survivors_with_ratios
 from triplake.sources.lake import Lake
 from triplake.sources.landing import landed_months, landing_trips
 from triplake.sources.requests import parse_months
@@ -88,21 +89,40 @@ def silver_load(lake: Lake, months: Sequence[str] | str | None = None,
 
     A requested month left without rows is cleared. With ``quarantine`` the
     dropped rows and their reasons replace the same months of the
-    quarantine table. Returns the silver rows of the requested months.
+    quarantine table; both are cut by one set of fences. Returns the silver rows of the requested months.
     """
     ms = parse_months(months)
     fs = [as_fleet(f) for f in fleets]
     lake.ensure_tables()
     bronze = [(lake.read(f.bronze, ms), f) for f in fs]
-    silver = silver_from_bronze(bronze, len(ms), accuracy, run_time)
+    bounds = None
+    if quarantine:
+        found = quantile_bounds(survivors_with_ratios((fleet_trips(b, f), f) for b, f in bronze), GROUP_KEYS, accuracy)
+        bounds = lake.spark.createDataFrame(found.collect(), found.schema)  # one row per fleet and month
+    silver = silver_from_bronze(bronze, len(ms), accuracy, run_time, bounds)
     lake.replace_partitions(silver, SILVER, ms)
     if quarantine:
         lake.create_table(QUARANTINE)
         trips = [(harmonize_fleet(b, f, rename_vendor=False), f) for b, f in bronze]
-        lake.replace_partitions(rejected_trips(trips, len(ms), accuracy), QUARANTINE, ms)
+        lake.replace_partitions(rejected_trips(trips, len(ms), accuracy, bounds), QUARANTINE, ms)
     return lake.read(SILVER, ms)
 
 
+def quarantine_load(lake: Lake, months: Sequence[str] | str | None = None,
+                    fleets: Sequence[Fleet | str] = FLEETS, accuracy: int = PIPELINE_ACCURACY,
+                    run_time: Column | None = None) -> DataFrame:
+    """Refresh silver and the quarantine together; quarantined rows per fleet, month and reason, zeros included."""
+    ms = parse_months(months)
+    fs = [as_fleet(f) for f in fleets]
+    silver_load(lake, ms, fs, accuracy, run_time, quarantine=True)
+    keys = ["taxi_color", "year_month_file", "reason"]
+    counts = lake.read(QUARANTINE, ms).groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+    wanted = lake.spark.createDataFrame(
+        [(f.color, m, r) for f in fs for m in ms for r in (*RULE_NAMES, "fare_fence", "speed_fence")],
+        "taxi_color string, year_month_file string, reason string")
+    return wanted.join(counts, keys, "left").select(*keys, F.coalesce("rows", F.lit(0)).alias("rows"))
+
+
 GOLD_TABLES = (GOLD_DETAIL, GOLD_HOURLY, GOLD_MONTHLY)
 
 

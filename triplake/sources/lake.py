@@ -30,6 +30,7 @@ from typing import Iterator, Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from triplake.contracts import LAYER_TABLES, LAYERS, Contract
+from triplake.operators.conform import union_all
 
 
 class PartitionError(ValueError):
@@ -200,6 +201,23 @@ class Lake:
         return self._insert_dynamic(df, contract)
 
 
+def documented_columns(lake: Lake) -> DataFrame:
+    """Comment and filled rows of every column of the layer tables, as the catalog and the tables hold them.
+
+    Each table is read once, whatever its number of columns.
+    """
+    parts = []
+    for contract in LAYER_TABLES:
+        table = lake.read(contract)
+        about = lake.spark.catalog.getTable(lake.table(contract)).description
+        counts = table.agg(F.count(F.lit(1)).alias("table_rows"), *[F.count(c).alias(f"filled_{c}") for c in table.columns])
+        columns = [F.struct(F.lit(f.name).alias("column_name"), F.lit(about).alias("table_comment"),
+                            F.lit(f.metadata.get("comment")).alias("column_comment"), F.col("table_rows"),
+                            F.col(f"filled_{f.name}").alias("filled_rows")) for f in table.schema.fields]
+        parts.append(counts.select(F.lit(contract.name).alias("table_name"), F.inline(F.array(*columns))))
+    return union_all(parts)
+
+
 def layer_table_list(spark: SparkSession) -> DataFrame:
     """Layer, name, partition column and width of the six layer tables."""
     return spark.createDataFrame(

@@ -5,7 +5,8 @@ streams its files: HTTP(S) sources through ``urllib``, other sources and
 every target through ``pyarrow.fs`` (local or mounted paths, S3, GCS, HDFS,
 Azure URIs). Each copy goes to a temporary name beside the target and is
 then moved into place, so a broken download never leaves a partial file
-under the final name. Each file yields one report row, so one missing month
+under the final name; a source that ends before its announced length counts
+as broken. Each file yields one report row, so one missing month
 does not stop the others.
 """
 
@@ -20,7 +21,11 @@ REPORT_SCHEMA = ("taxi_color string, year_month string, file_name string, url st
                  "landing_path string, bytes bigint, status string")
 
 
-def _copier(chunk: int = 1 << 20):
+TIMEOUT = 60
+"""Seconds without data after which a download counts as broken."""
+
+
+def _copier(chunk: int = 1 << 20, timeout: int = TIMEOUT):
     """The per-task copy function, self-contained so executors need only pyarrow and the standard library."""
 
     def copy_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -31,10 +36,13 @@ def _copier(chunk: int = 1 << 20):
         import pyarrow.fs as pafs
 
         def open_source(url: str):
+            """The stream and the length the source announces, if any."""
             if url.startswith(("http://", "https://")):
-                return urllib.request.urlopen(url)
+                response = urllib.request.urlopen(url, timeout=timeout)
+                length = response.headers.get("Content-Length")
+                return response, None if length is None else int(length)
             fs, path = pafs.FileSystem.from_uri(url)
-            return fs.open_input_stream(path)
+            return fs.open_input_stream(path), fs.get_file_info(path).size
 
         def copy_one(url: str, target: str) -> tuple[int, str]:
             fs, path = pafs.FileSystem.from_uri(target)
@@ -44,20 +52,22 @@ def _copier(chunk: int = 1 << 20):
             tmp = f"{path}.{uuid.uuid4().hex}.part"
             size = 0
             try:
-                with open_source(url) as src, fs.open_output_stream(tmp) as dst:
+                source, length = open_source(url)
+                with source as src, fs.open_output_stream(tmp) as dst:
                     while True:
                         block = src.read(chunk)
                         if not block:
                             break
                         dst.write(block)
                         size += len(block)
+                if length is not None and size != length:
+                    raise OSError(f"{url}: {size} of {length} bytes")
                 fs.move(tmp, path)
                 return size, "landed"
             except (urllib.error.URLError, OSError) as e:
                 if fs.get_file_info(tmp).type != pafs.FileType.NotFound:
                     fs.delete_file(tmp)
-                missing = isinstance(e, (FileNotFoundError, urllib.error.HTTPError)) or (
-                    isinstance(e, urllib.error.URLError) and isinstance(e.reason, FileNotFoundError))
+                missing = isinstance(e, FileNotFoundError) or getattr(e, "code", None) in (404, 410)
                 return 0, "not_found" if missing else "failed"
 
         for pdf in batches:
