@@ -15,8 +15,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Text bytes handled at once; one longer text makes a chunk of its own.
-CHUNK_BYTES = 2 << 20
+#: Text bytes handled at once; one longer text makes a chunk of its own. The
+#: arrays over a chunk take up to a hundred times its size.
+CHUNK_BYTES = 1 << 19
 
 #: Bytes that never occur in UTF-8: the end of a text, and a reserved token.
 END = 0xFF
