@@ -1,5 +1,6 @@
 """Operators on documents against brute-force versions, with null, empty, long, tied and repeated rows."""
 
+import base64
 import hashlib
 import random
 import re
@@ -10,7 +11,7 @@ import pytest
 from triplake.llm.exact_dedup import combine, exact_duplicates, fingerprint, part_hash
 from triplake.llm.license_scan import NOTICES, scan_licenses
 from triplake.llm.near_dedup import near_duplicates
-from triplake.llm.secret_scan import random_strings, scan_secrets
+from triplake.llm.secret_scan import find_spans, random_strings, scan_secrets
 from triplake.llm.source_mix import draw_shards, mix_sources, permute, share_targets
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "nu", "re", "so") for b in ("tan", "ber", "dol", "fin", "gar", "hep")]
@@ -96,6 +97,23 @@ def test_secrets(documents):
     assert spans == [("assign", f"api_key: '{code}"), ("access", key), ("hex", digest), ("random", code[::-1])]
 
 
+def random_spans(text):
+    return [text[a:b] for a, kind, b in find_spans([text]).get(0, []) if kind == 3]
+
+
+def test_random_values_are_found_inside_names_urls_and_paths():
+    """All credentials here are made up for the test."""
+    code, padded = b"x9TqLr2VbNw8ZkPd5HsYj3Gm", b"k3Vt9XzQm1Rf7LwB2nYc8g=="
+    assert random_spans(b"AWS_SECRET_ACCESS_KEY=" + code + b" STRIPE_KEY=" + padded) == [code, padded]
+    assert random_spans(b"https://a.io/my-files/get?id=4&sig=" + code + b"&page=main") == [code]
+    assert random_spans(b"https://a.io/my-files/download/" + code + b"/main_page") == [code]
+
+
+def test_long_encoded_data_is_one_random_string():
+    data = base64.b64encode(random.Random(5).randbytes(9000))
+    assert random_spans(b"see " + data + b" end") == [data]
+
+
 def test_readable_strings_are_not_random():
     plain = [b"getElementById2ThenReturnTheValue", b"user_name_of_the_account_1", b"2024-01-15-meeting-notes-final", b"abcdefghijklmnopqrstuvwxyz0123456789", b"aaaaaaaaaaaaaaaaaaaaaaa1"]
     assert not any(random_strings(plain)) and random_strings([]) == []

@@ -44,6 +44,14 @@ TEXT_CHANGE = 0.1
 #: Least p-value with which a string may still pass as random.
 MIN_UNIFORM = 0.001
 
+DIGIT = re.compile(rb"[0-9]")
+#: Kind of each sign (digit, upper, lower case) and the pairs in which it changes.
+KIND = bytes(0x30 + (b > 0x39) + (b > 0x5F) for b in range(256))
+KIND_CHANGES = (b"01", b"10", b"02", b"20", b"12", b"21")
+#: What stands between equals signs, and parts of it in either base64 alphabet or in both.
+VALUE = re.compile(rb"[^=]+")
+PARTS = (re.compile(rb"[^+/=]+=*"), re.compile(rb"[^_=-]+=*"), re.compile(rb"[^+/_=-]+=*"))
+
 #: Encodings by alphabet, the narrowest first.
 ENCODINGS = {
     "hex": b"0123456789abcdef",
@@ -59,16 +67,13 @@ def _tail(z: float) -> float:
     return math.erfc(z / math.sqrt(2)) / 2
 
 
-def text_likeness(code: bytes) -> float:
-    """p-value of the hypothesis that ``code`` is readable text; 1 where it can't be random data.
-
-    The encoding is the narrowest alphabet that holds every sign.
-    """
+def is_uniform(code: bytes) -> bool:
+    """Whether ``code`` may be random data in the narrowest encoding that holds every sign."""
     code = code.rstrip(b"=")
     alphabet = next((a for a in ENCODINGS.values() if not code.translate(None, a)), None)
     size = len(code)
     if alphabet is None or size < 2:
-        return 1.0
+        return False
     values = np.array([alphabet.index(b) for b in code], float)
     counts, width = np.bincount(values.astype(int)), len(alphabet)
     # Chi-squared against a uniform alphabet, by Wilson and Hilferty's cube root.
@@ -76,26 +81,59 @@ def text_likeness(code: bytes) -> float:
     uniform = _tail(((chi / free) ** (1 / 3) - 1 + 2 / (9 * free)) / math.sqrt(2 / (9 * free)))
     spread = values.std()
     serial = float(np.corrcoef(values[:-1], values[1:])[0, 1]) if spread and values[:-1].std() and values[1:].std() else 1.0
-    if uniform < MIN_UNIFORM or 2 * _tail(abs(serial) * math.sqrt(size)) < MIN_UNIFORM:
+    return uniform >= MIN_UNIFORM and 2 * _tail(abs(serial) * math.sqrt(size)) >= MIN_UNIFORM
+
+
+def text_likeness(code: bytes, most: float = 1.0) -> float:
+    """p-value of the hypothesis that ``code`` is readable text; 1 where it exceeds ``most`` or ``code`` can't be random data."""
+    signs = code.rstrip(b"=")
+    size = len(signs)
+    if size < 2:
         return 1.0
-    # The same statistic as a number of agreeing pairs, and the number of runs, against text.
-    agreeing, pairs = float((counts * (counts - 1)).sum()) / 2, size * (size - 1) / 2
-    repeats = _tail((TEXT_AGREEMENT * pairs - agreeing - 0.5) / math.sqrt(TEXT_AGREEMENT * pairs))
-    kinds = np.array([(b > 0x39) + (b > 0x5F) for b in code])
-    changes, mean = int((np.diff(kinds) != 0).sum()), TEXT_CHANGE * (size - 1)
-    runs = _tail((changes - mean - 0.5) / math.sqrt(mean * (1 - TEXT_CHANGE)))
-    joint = max(repeats, 1e-300) * max(runs, 1e-300)
-    return min(1.0, joint * (1 - math.log(joint)))  # Fisher's combination of two tests
+    # The number of agreeing pairs and the number of runs, against text.
+    agreeing, pairs = sum(n * (n - 1) for n in map(signs.count, set(signs))) / 2, size * (size - 1) / 2
+    tests = [_tail((TEXT_AGREEMENT * pairs - agreeing - 0.5) / math.sqrt(TEXT_AGREEMENT * pairs))]
+    kinds = signs.translate(KIND)
+    changes, mean = sum(map(kinds.count, KIND_CHANGES)), TEXT_CHANGE * (size - 1)
+    tests.append(_tail((changes - mean - 0.5) / math.sqrt(mean * (1 - TEXT_CHANGE))))
+    # Fisher's combination of the tests.
+    log = sum(math.log(max(p, 1e-90)) for p in tests)
+    chance = min(1.0, math.exp(log) * sum((-log) ** k / math.factorial(k) for k in range(len(tests))))
+    return chance if chance <= most and is_uniform(code) else 1.0
 
 
 def random_strings(codes: list[bytes]) -> list[bool]:
     """Which strings of one document are random data (Benjamini and Hochberg, weighted by length)."""
     mean = sum(map(len, codes)) / max(len(codes), 1)
-    weighted = [text_likeness(c) * mean / len(c) for c in codes]
+    # No string with a weighted p-value over FALSE_DISCOVERIES can pass.
+    weighted = [text_likeness(c, FALSE_DISCOVERIES * len(c) / mean) * mean / len(c) for c in codes]
     passed = [p for rank, p in enumerate(sorted(weighted), 1) if p <= FALSE_DISCOVERIES * rank / len(codes)]
     return [bool(passed) and p <= passed[-1] for p in weighted]
 
 
+def candidate_strings(data: bytes, start: int, end: int, known: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """Strings of a run of ``CODE`` signs to test for randomness, outside the ``known`` spans.
+
+    An equals sign that isn't padding at the end parts a name from its value.
+    A value that is no random data as a whole, such as a path around a token,
+    is cut at the signs of either base64 alphabet and at both; these parts
+    may overlap.
+    """
+    free = lambda a, b: all(b <= first or a >= last for first, _, last in known)
+    for value in VALUE.finditer(data, start, end):
+        a, b = value.span()
+        if b < end and data[b : end].strip(b"=") == b"":
+            b = end
+        if b - a < MIN_RANDOM:
+            continue
+        parts = {m.span() for cut in PARTS for m in cut.finditer(data, a, b) if m.end() - m.start() >= MIN_RANDOM} - {(a, b)}
+        whole = free(a, b)
+        if whole and (not parts or is_uniform(data[a:b])):
+            yield a, b
+        else:
+            yield from sorted(p for p in parts if free(*p))
+
+
 def _keyword_matches(data: bytes) -> Iterator[re.Match]:
     """Leftmost non-overlapping assignments, tried only where a keyword stands."""
     lower, places = data.lower(), []
@@ -123,21 +161,22 @@ def find_spans(texts: list[bytes]) -> dict[int, list[tuple[int, int, int]]]:
     starts, ends = flat.runs(CODE)
     long = ends - starts >= MIN_RANDOM
     starts, ends = starts[long], ends[long]
-    digits = np.r_[0, np.cumsum((flat.data >= 0x30) & (flat.data <= 0x39))]
-    count = digits[ends] - digits[starts]
-    mixed = (count > 0) & (count < ends - starts)
 
     by_text: dict[int, list[tuple[int, int, int]]] = {}
     place = lambda at: int(np.searchsorted(flat.bounds, at, "right")) - 1
     for span in sorted(found):
         by_text.setdefault(place(span[0]), []).append(span)
     codes: dict[int, list[tuple[int, int]]] = {}
-    for a, b in zip(starts[mixed].tolist(), ends[mixed].tolist()):
+    for a, b in zip(starts.tolist(), ends.tolist()):
         text = place(a)
-        if all(b <= start or a >= end for start, _, end in by_text.get(text, [])):
-            codes.setdefault(text, []).append((a, b))
+        if mixed := [s for s in candidate_strings(data, a, b, by_text.get(text, [])) if DIGIT.search(data, *s) and data[s[0] : s[1]].strip(b"0123456789")]:
+            codes.setdefault(text, []).extend(mixed)
     for i, spans in codes.items():
-        new = [(a, 3, b) for (a, b), random in zip(spans, random_strings([data[a:b] for a, b in spans])) if random]
+        passed = [s for s, random in zip(spans, random_strings([data[a:b] for a, b in spans])) if random]
+        new: list[tuple[int, int, int]] = []
+        for a, b in sorted(passed, key=lambda s: (text_likeness(data[s[0] : s[1]]), s[0] - s[1], s)):  # of overlapping parts the likeliest
+            if all(b <= first or a >= last for first, _, last in new):
+                new.append((a, 3, b))
         if new:
             by_text[i] = sorted(by_text.get(i, []) + new)
     return {i: [(a - flat.bounds[i], kind, b - flat.bounds[i]) for a, kind, b in spans] for i, spans in by_text.items()}
