@@ -114,6 +114,14 @@ def test_long_encoded_data_is_one_random_string():
     assert random_spans(b"see " + data + b" end") == [data]
 
 
+def test_random_letters_are_found_without_a_digit():
+    """All credentials here are made up for the test."""
+    codes = [b"xQTqLrKVbNwJZkPdMHsYjRGm", b"qzxkvwpjgbyfmqxhzkwvjcpgxbqzfkwy", b"QZXKVWPJGBYFMQXHZKWVJCPGXBQZFKWYVJXQ"]
+    assert [random_spans(b"key " + code) for code in codes] == [[code] for code in codes]
+    plain = [b"getElementByIdThenReturnTheValue", b"AbstractSingletonProxyFactoryBean", b"state-of-the-art-solutions", b"MAXIMUM_NUMBER_OF_RETRIES", b"Rindfleischetikettierungsgesetz"]
+    assert not any(random_spans(name) for name in plain)
+
+
 def test_readable_strings_are_not_random():
     plain = [b"getElementById2ThenReturnTheValue", b"user_name_of_the_account_1", b"2024-01-15-meeting-notes-final", b"abcdefghijklmnopqrstuvwxyz0123456789", b"aaaaaaaaaaaaaaaaaaaaaaa1"]
     assert not any(random_strings(plain)) and random_strings([]) == []

@@ -41,10 +41,14 @@ FALSE_DISCOVERIES = 0.001
 #: Readable text: chance that two letters agree, and that neighbours are of different kinds (digit, upper, lower case).
 TEXT_AGREEMENT = 0.065
 TEXT_CHANGE = 0.1
+#: Letters that make up most of a text in European languages, and the share of all others.
+COMMON_LETTERS = b"etaoinsrhldu"
+TEXT_RARE = 0.2
 #: Least p-value with which a string may still pass as random.
 MIN_UNIFORM = 0.001
 
 DIGIT = re.compile(rb"[0-9]")
+WORD_START = re.compile(rb"[A-Z](?=[a-z])")
 #: Kind of each sign (digit, upper, lower case) and the pairs in which it changes.
 KIND = bytes(0x30 + (b > 0x39) + (b > 0x5F) for b in range(256))
 KIND_CHANGES = (b"01", b"10", b"02", b"20", b"12", b"21")
@@ -56,7 +60,10 @@ PARTS = (re.compile(rb"[^+/=]+=*"), re.compile(rb"[^_=-]+=*"), re.compile(rb"[^+
 ENCODINGS = {
     "hex": b"0123456789abcdef",
     "hex upper": b"0123456789ABCDEF",
+    "letters": b"abcdefghijklmnopqrstuvwxyz",
     "base32": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "base36": b"0123456789abcdefghijklmnopqrstuvwxyz",
+    "base36 upper": b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
     "base64": b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
     "base64 url": b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
 }
@@ -93,6 +100,12 @@ def text_likeness(code: bytes, most: float = 1.0) -> float:
     # The number of agreeing pairs and the number of runs, against text.
     agreeing, pairs = sum(n * (n - 1) for n in map(signs.count, set(signs))) / 2, size * (size - 1) / 2
     tests = [_tail((TEXT_AGREEMENT * pairs - agreeing - 0.5) / math.sqrt(TEXT_AGREEMENT * pairs))]
+    if not DIGIT.search(signs):
+        # Names join words by capitals and signs, which are no changes then; their letters tell them from random ones.
+        signs = WORD_START.sub(lambda m: m[0].lower(), signs).translate(None, b"+/_-")
+        letters = len(signs)
+        rare = len(signs.lower().translate(None, COMMON_LETTERS))
+        tests.append(_tail((rare - TEXT_RARE * letters - 0.5) / math.sqrt(max(letters, 1) * TEXT_RARE * (1 - TEXT_RARE))))
     kinds = signs.translate(KIND)
     changes, mean = sum(map(kinds.count, KIND_CHANGES)), TEXT_CHANGE * (size - 1)
     tests.append(_tail((changes - mean - 0.5) / math.sqrt(mean * (1 - TEXT_CHANGE))))
@@ -169,8 +182,7 @@ def find_spans(texts: list[bytes]) -> dict[int, list[tuple[int, int, int]]]:
     codes: dict[int, list[tuple[int, int]]] = {}
     for a, b in zip(starts.tolist(), ends.tolist()):
         text = place(a)
-        if mixed := [s for s in candidate_strings(data, a, b, by_text.get(text, [])) if DIGIT.search(data, *s) and data[s[0] : s[1]].strip(b"0123456789")]:
-            codes.setdefault(text, []).extend(mixed)
+        codes.setdefault(text, []).extend(candidate_strings(data, a, b, by_text.get(text, [])))
     for i, spans in codes.items():
         passed = [s for s, random in zip(spans, random_strings([data[a:b] for a, b in spans])) if random]
         new: list[tuple[int, int, int]] = []
