@@ -3,6 +3,7 @@
 import glob
 import gzip
 import os
+import pickle
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from triplake.llm import topk_search, warc
 from triplake.llm.byte_pairs import count_tokens, decode_documents, encode_documents, read_vocabulary, token_digests
-from triplake.llm.language_id import identify_languages, learn_languages, read_pieces
+from triplake.llm.language_id import LanguageScorer, identify_languages, learn_languages, learn_pieces, read_pieces
 from triplake.llm.token_lengths import context_totals, length_histogram, length_quantiles, truncated_totals
 
 ODD = [None, "", "   ", "a <|endoftext|>  b", "it's we'll ''s x'sit", "aaaaaaaaaaa  \n\n b \t c\n", "日本語 １２３ ½ x²", "\x1c\x1d a\x85b　c", "😀 é", "x" * 5000]
@@ -44,6 +45,16 @@ def test_context_totals(documents, vocabulary, spark):
     assert context_totals(length_histogram(count_tokens(documents([]), vocabulary))).count() == 0
 
 
+def test_rare_letters_leave_other_texts_as_they_are():
+    """A long run of letters without pieces of their own, scored after much text was learned."""
+    vocabulary = [b"an", b"en"] + [bytes([b]) for b in range(256)]
+    much = [(" ".join(f"{a}{b}{c}{end}" for a in "bdfgklmprst" for b in "aeiou" for c in "bdfgklmprst") + " ").encode() * 400 for end in ("an", "en")]
+    scorer = LanguageScorer(pickle.dumps((vocabulary, ["aa", "bb"], [learn_pieces([text], vocabulary) for text in much])))
+    names, shares = scorer.predict(["\u1200\u13a0\u0f40".encode() * 40, b"ban dan", b"", b"ben den"])
+    assert names[1:] == ["aa", "und", "bb"] and np.isfinite(shares).all()
+    assert shares[1] == scorer.predict([b"ban dan"])[1][0] > 0.5
+
+
 def test_held_out_languages(spark, tokenizer_dir):
     """Made-up words from two sets of syllables stand for two languages."""
     draw = np.random.default_rng(2)

@@ -49,7 +49,7 @@ class Pieces:
         self.order = np.argsort(keys)
         self.keys, self.count = keys[self.order], len(pieces)
 
-    def lattice(self, flat: FlatTexts, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def lattice(self, flat: FlatTexts, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For words, longest first: where each begins in the lattice, and the piece of each length at each place.
 
         A word of n bytes has n + 1 places; ``self.count`` stands for no piece.
@@ -65,32 +65,35 @@ class Pieces:
             keys = flat.hashes(source[fits], source[fits] + k)
             at = np.minimum(np.searchsorted(self.keys, keys), self.count - 1)
             found[k, fits] = np.where(self.keys[at] == keys, self.order[at], self.count)
-        return offsets, found, left
+        return offsets, found
 
 
-def forward(offsets: np.ndarray, sizes: np.ndarray, found: np.ndarray, chances: np.ndarray) -> np.ndarray:
-    """Chance of each word's beginning up to each place, for each column of ``chances``.
-
-    Every byte counts ``2**5`` fold, which keeps long words within range.
-    """
-    sums = np.zeros((found.shape[1], chances.shape[1]))
-    sums[offsets] = 1
+def forward(offsets: np.ndarray, sizes: np.ndarray, found: np.ndarray, logs: np.ndarray) -> np.ndarray:
+    """Log-probability of each word's beginning up to each place, for each column of the pieces' ``logs``."""
+    sums = np.full((found.shape[1], logs.shape[1]), -np.inf)
+    sums[offsets] = 0
     for i in range(1, int(sizes[0]) + 1 if len(sizes) else 1):
         at = offsets[: np.searchsorted(-sizes, -i, "right")] + i
-        for k in range(1, min(i, PIECE) + 1):
-            sums[at] += sums[at - k] * (chances[found[k, at - k]] * 32.0**k)
+        for k in range(1, min(i, len(found) - 1) + 1):
+            piece = found[k, at - k]
+            some = piece < len(logs) - 1
+            to = at[some]
+            sums[to] = np.logaddexp(sums[to], sums[to - k] + logs[piece[some]])
     return sums
 
 
-def backward(offsets: np.ndarray, sizes: np.ndarray, found: np.ndarray, chances: np.ndarray, left: np.ndarray) -> np.ndarray:
-    """Chance of each word's rest from each place, scaled as in ``forward``."""
-    sums = np.zeros((found.shape[1], chances.shape[1]))
-    sums[offsets + sizes] = 1
+def backward(offsets: np.ndarray, sizes: np.ndarray, found: np.ndarray, logs: np.ndarray) -> np.ndarray:
+    """Log-probability of each word's rest from each place."""
+    sums = np.full((found.shape[1], logs.shape[1]), -np.inf)
+    sums[offsets + sizes] = 0
     for i in range(1, int(sizes[0]) + 1 if len(sizes) else 1):
         words = np.searchsorted(-sizes, -i, "right")
         at = offsets[:words] + sizes[:words] - i
-        for k in range(1, min(i, PIECE) + 1):
-            sums[at] += sums[at + k] * (chances[found[k, at]] * 32.0**k)
+        for k in range(1, min(i, len(found) - 1) + 1):
+            piece = found[k, at]
+            some = piece < len(logs) - 1
+            to = at[some]
+            sums[to] = np.logaddexp(sums[to], sums[to + k] + logs[piece[some]])
     return sums
 
 
@@ -113,19 +116,22 @@ def learn_pieces(texts: list[bytes], vocabulary: list[bytes]) -> np.ndarray | No
     order = np.argsort(starts[first] - ends[first], kind="stable")
     first, times = first[order], times[order]
     starts, sizes = starts[first], (ends - starts)[first]
-    offsets, found, left = pieces.lattice(flat, starts, sizes)
+    offsets, found = pieces.lattice(flat, starts, sizes)
     chances = np.full((pieces.count + 1, 1), 1 / pieces.count)
-    chances[-1] = 0
     for _ in range(ROUNDS):
-        ahead, behind = forward(offsets, sizes, found, chances), backward(offsets, sizes, found, chances, left)
-        weight = np.repeat(times / ahead[offsets + sizes, 0], sizes + 1)
+        logs = np.log(chances)
+        ahead, behind = forward(offsets, sizes, found, logs), backward(offsets, sizes, found, logs)
+        whole = np.repeat(ahead[offsets + sizes, 0], sizes + 1)
+        weight = np.repeat(times, sizes + 1)
         counts = np.full(pieces.count + 1, SMOOTHING)
-        for k in range(1, PIECE + 1):
+        for k in range(1, len(found)):
             at = np.flatnonzero(found[k] < pieces.count)
             piece = found[k, at]
-            counts += np.bincount(piece, weight[at] * ahead[at, 0] * chances[piece, 0] * 32.0**k * behind[at + k, 0], pieces.count + 1)
+            share = np.exp(ahead[at, 0] + logs[piece, 0] + behind[at + k, 0] - whole[at])
+            counts += np.bincount(piece, weight[at] * share, pieces.count + 1)
         counts[-1] = 0
-        chances[:, 0] = counts / counts.sum()
+        chances[:-1, 0] = counts[:-1] / counts.sum()
+    chances[-1] = 0
     return chances[:, 0]
 
 
@@ -134,16 +140,18 @@ class LanguageScorer:
 
     def __init__(self, model: bytes):
         vocabulary, self.languages, chances = pickle.loads(model)
-        self.pieces, self.chances = Pieces(vocabulary), np.array(chances, float).T.reshape(-1, len(self.languages))
+        self.pieces = Pieces(vocabulary)
+        with np.errstate(divide="ignore"):  # the last row stands for no piece
+            self.piece_logs = np.log(np.array(chances, float).T.reshape(-1, len(self.languages)))
         self.seen, self.logs = SeenWords(MAX_SEEN), np.empty((0, len(self.languages)))
 
     def _word_logs(self, flat: FlatTexts, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Log-probability of each word in each language."""
         order = np.argsort(starts - ends, kind="stable")
         starts, sizes = starts[order], (ends - starts)[order]
-        offsets, found, _ = self.pieces.lattice(flat, starts, sizes)
+        offsets, found = self.pieces.lattice(flat, starts, sizes)
         logs = np.empty((len(starts), len(self.languages)))
-        logs[order] = np.log(forward(offsets, sizes, found, self.chances)[offsets + sizes]) - sizes[:, None] * np.log(32.0)
+        logs[order] = forward(offsets, sizes, found, self.piece_logs)[offsets + sizes]
         return logs
 
     def predict(self, texts: list[bytes]) -> tuple[list[str], np.ndarray]:
@@ -160,12 +168,12 @@ class LanguageScorer:
             new = first[~known]
             self.seen.add(hashes[~known], len(self.logs))
             self.logs = np.r_[self.logs, self._word_logs(flat, starts[new], ends[new])]
-        logs = np.r_[np.zeros((1, len(self.languages))), np.cumsum(self.logs[self.seen.find(hashes)[0]][back], axis=0)]
         bounds = flat.per_text(starts)
-        sums = logs[bounds[1:]] - logs[bounds[:-1]]
+        some = np.diff(bounds) > 0
+        sums = np.zeros((len(texts), len(self.languages)))
+        sums[some] = np.add.reduceat(self.logs[self.seen.find(hashes)[0]][back], bounds[:-1][some], axis=0)
         best = sums.argmax(axis=1)
         shares = 1 / np.exp(sums - sums.max(axis=1, keepdims=True)).sum(axis=1)
-        some = np.diff(bounds) > 0
         return [self.languages[b] if s else UNKNOWN for b, s in zip(best.tolist(), some.tolist())], np.where(some, shares, 0.0)
 
 
