@@ -18,15 +18,17 @@ from triplake.llm.jobs import PIECES, VOCABULARY, vocabulary_file
 from triplake.llm.language_id import UNKNOWN, identify_languages, learn_languages, read_pieces
 from triplake.llm.near_dedup import near_duplicates
 from triplake.llm.shared import broadcast_if_small, checkpointed
-from triplake.llm.source_mix import mix_sources
+from triplake.llm.source_mix import mixed_texts
 
-COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+#: ``row_id`` is numbered by the first stage and unique, whatever the documents' own ids.
+COLUMNS = ("row_id", "doc_id", "text", "lang", "source", "n_chars")
 
 
 def name_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language can be found; fill in missing language labels."""
     model = learn_languages(docs, read_pieces(vocabulary_file(PIECES)))
-    named = identify_languages(docs, model, COLUMNS).where(F.col("lang_pred") != UNKNOWN)
+    numbered = docs.withColumn("row_id", F.monotonically_increasing_id())
+    named = identify_languages(numbered, model, COLUMNS).where(F.col("lang_pred") != UNKNOWN)
     return named.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
 
@@ -47,16 +49,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def weigh_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source has its target share of words.
+    """Take or repeat text in blocks of words so that each source has its target share of words.
 
-    A document appears as often as the mix takes its words, on average: the
-    fraction of a last appearance is rounded up or down by a hash of its id.
+    A document of which only some blocks are taken gives a row for each stretch of them.
     """
-    chance = F.pmod(F.xxhash64("doc_id", F.lit(29)), F.lit(1_000_000)) / 1_000_000
-    times = F.floor(F.col("taken") / F.col("size") + chance).cast("int")
-    taken = checkpointed(mix_sources(docs).where("taken > 0").select("doc_id", times.alias("times")).where("times > 0").distinct())
-    repeated = docs.select(*COLUMNS).join(broadcast_if_small(taken), "doc_id")
-    return repeated.withColumn("time", F.explode(F.sequence(F.lit(1), "times"))).select(*COLUMNS)
+    mixed = mixed_texts(docs.select(*COLUMNS), "row_id")
+    return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*COLUMNS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,7 +7,9 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from triplake.llm.exact_dedup import combine, exact_duplicates, fingerprint, part_hash
 from triplake.llm.license_scan import NOTICES, scan_licenses
 from triplake.llm.near_dedup import near_duplicates
@@ -137,6 +139,18 @@ def test_mixing(documents):
     assert (got.taken <= 3 * got["size"]).all() and got.taken.max() > 0
 
 
+def test_mixed_texts_meet_the_targets_with_few_long_documents(spark):
+    rows = [(1, None, prose(1, 9000), "a"), (2, 5, " é\n" + prose(2, 3000) + " ", "b"), (3, 5, prose(3, 40), "b"), (4, 6, None, "a"), (5, 7, " ", "b")]
+    docs = spark.createDataFrame([(*r, "en", 0) for r in rows], "row_id long, doc_id long, text string, source string, lang string, n_chars long")
+    targets = {r.source_size: r.target for r in mix_sources(docs.withColumn("doc_id", F.col("row_id"))).collect()}
+    got = corpus_pipeline.weigh_sources(spark, docs, "").collect()
+    texts = {r[0]: r[2] for r in rows}
+    assert all(r.text in texts[r.row_id] and r.n_chars == len(r.text) for r in got)
+    for source, size in (("a", 9000), ("b", 3041)):
+        assert abs(sum(len(r.text.split()) for r in got if r.source == source) - targets[size]) <= 128
+    assert sum(r.text == texts[2] for r in got) >= 2
+
+
 def test_targets_shards_and_permutations():
     assert share_targets([10, 100, 0], [1, 1, 1]) == [30.0, 80.0, 0.0] and share_targets([], []) == []
     assert (draw_shards([7, 0, 1000], 64, 1).sum(0) == [7, 0, 1000]).all() and len(draw_shards([0], 64, 1)) == 0

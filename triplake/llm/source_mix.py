@@ -12,10 +12,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from triplake.llm.shared import checkpointed
+from triplake.llm.flat import NOT_BLANK, FlatTexts, text_chunks
+from triplake.llm.shared import broadcast_if_small, checkpointed
 
 #: Words in a block.
 BLOCK = 64
@@ -26,6 +29,8 @@ MAX_REPEATS = 3
 #: Parts of a source's stream that are laid out independently.
 STRIPES = 1024
 WEIGHTS = (1, 2, 3)
+#: Documents whose taken blocks are broadcast; more are shuffled.
+MOST_BROADCAST = 500_000
 
 
 def share_targets(sizes: list[int], weights: list[float], most: int = MAX_REPEATS) -> list[float]:
@@ -85,16 +90,12 @@ def _taken_blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield pd.DataFrame({"source_no": source, "block": permute(slot % blocks, blocks, key)})
 
 
-def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int = 17) -> DataFrame:
-    """How many words of each document a mix of the sources takes.
+def _placed_blocks(documents: DataFrame, weights: tuple[float, ...], seed: int) -> DataFrame:
+    """Every document's part of each block that it reaches into, and how often the mix takes that block (null: never).
 
-    A document's size is its number of words between white space (null: 0).
-    Sources in code-point order, null last, take the ``weights`` in turn and
-    share the sum of all sizes; no source is taken more than ``MAX_REPEATS``
-    times. Returns one row per row of ``documents``: doc_id, size,
-    source_size, target (of the source, in words) and taken (words, repeats
-    counted). A document without words has taken 0. Equal input and seed give
-    equal results. One row per source passes through the driver.
+    One row per document and block: row (unique), doc_id, size, source_size,
+    target, start (of the document in its source's stream), block, words and
+    times. A document without words has one row with a null block.
     """
     spark = documents.sparkSession
     words = F.regexp_count(F.col("text").cast("string"), F.lit(r"[^\x20\x09-\x0D]+"))
@@ -126,10 +127,58 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed
     covered = F.sequence(F.floor(F.col("start") / BLOCK), F.floor((F.col("end") - 1) / BLOCK))
     pieces = placed.withColumn("block", F.explode_outer(F.when(F.col("size") > 0, covered)))
     inside_block = F.least("end", (F.col("block") + 1) * BLOCK) - F.greatest("start", F.col("block") * BLOCK)
+    # As many rows as blocks: never broadcast.
+    return pieces.withColumn("words", inside_block).join(takes.hint("merge"), ["source_no", "block"], "left")
+
+
+def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int = 17) -> DataFrame:
+    """How many words of each document a mix of the sources takes.
+
+    A document's size is its number of words between white space (null: 0).
+    Sources in code-point order, null last, take the ``weights`` in turn and
+    share the sum of all sizes; no source is taken more than ``MAX_REPEATS``
+    times. Returns one row per row of ``documents``: doc_id, size,
+    source_size, target (of the source, in words) and taken (words, repeats
+    counted). A document without words has taken 0. Equal input and seed give
+    equal results. One row per source passes through the driver.
+    """
     return (
-        pieces.withColumn("words", inside_block)
-        .join(takes.hint("merge"), ["source_no", "block"], "left")  # as many rows as blocks: never broadcast
+        _placed_blocks(documents, weights, seed)
         .groupBy("row", "doc_id", "size", "source_size", "target")
         .agg(F.coalesce(F.sum(F.col("words") * F.col("times")), F.lit(0)).alias("taken"))
         .drop("row")
     )
+
+
+def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The taken stretches of each text; ``first`` is its first word's place in a block, ``times`` has its blocks in order."""
+    for part, texts in text_chunks(batches):
+        flat = FlatTexts(texts)
+        starts, _ = flat.runs(NOT_BLANK[flat.data])
+        bounds, rows, pieces = flat.per_text(starts), [], []
+        for i, (text, first, times) in enumerate(zip(texts, part.column("first").to_pylist(), part.column("times").to_pylist())):
+            words = starts[bounds[i] : bounds[i + 1]] - flat.bounds[i]
+            edges = [0, *words[BLOCK - first :: BLOCK].tolist(), len(text)]
+            for layer in range(1, max(times) + 1):
+                changes = np.flatnonzero(np.diff(np.r_[False, np.array(times) >= layer, False].view(np.int8))).tolist()
+                pieces += [text[edges[a] : edges[b]] for a, b in zip(changes[::2], changes[1::2])]
+                rows += [i] * (len(changes) // 2)
+        kept = part.select([c for c in part.schema.names if c not in ("text", "first", "times")]).take(pa.array(rows, pa.int64()))
+        yield kept.append_column("text", pa.array(pieces, pa.binary()).cast(pa.string()))
+
+
+def mixed_texts(documents: DataFrame, key: str, weights: tuple[float, ...] = WEIGHTS, seed: int = 17) -> DataFrame:
+    """The text that a mix of the sources takes, as ``mix_sources`` counts it.
+
+    ``key`` names a column of whole numbers that are unique and never null.
+    Neighbouring blocks of a document stay together, so that one taken whole
+    keeps its text; a repeated block gives further rows. Returns the columns of
+    ``documents`` with the taken stretches as text.
+    """
+    blocks = _placed_blocks(documents.select(F.col(key).alias("doc_id"), "text", "source"), weights, seed)
+    times = F.array_sort(F.collect_list(F.struct("block", F.coalesce("times", F.lit(0)).alias("times"))))["times"]
+    cuts = blocks.where("size > 0").groupBy(F.col("doc_id").alias(key)).agg(F.first(F.col("start") % BLOCK).alias("first"), times.alias("times"))
+    cuts = checkpointed(cuts.where(F.array_max("times") > 0))
+    taken = documents.join(broadcast_if_small(cuts, MOST_BROADCAST), key)
+    rest = [f for f in documents.schema.fields if f.name != "text"]
+    return taken.select(*[f.name for f in rest], "text", "first", "times").mapInArrow(_cut_batches, StructType(rest).add("text", "string"))
