@@ -1,5 +1,6 @@
 """Tokens, languages, vectors and web records: exact round trips, held-out accuracy and brute force."""
 
+import base64
 import glob
 import gzip
 import os
@@ -55,6 +56,14 @@ def test_rare_letters_leave_other_texts_as_they_are():
     assert shares[1] == scorer.predict([b"ban dan"])[1][0] > 0.5
 
 
+def test_long_pieces_belong_to_the_vocabulary(tmp_path):
+    word = "правительства".encode()
+    (tmp_path / "ranks").write_bytes(base64.b64encode(word) + b" 0\n")
+    vocabulary = read_pieces(str(tmp_path / "ranks"))
+    assert vocabulary[0] == word and len(vocabulary) == 257
+    assert learn_pieces([word + b" " + word], vocabulary)[0] > 0.05
+
+
 def test_held_out_languages(spark, tokenizer_dir):
     """Made-up words from two sets of syllables stand for two languages."""
     draw = np.random.default_rng(2)

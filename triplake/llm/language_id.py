@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 
 from triplake.llm.flat import LETTER, FlatTexts, SeenWords, text_chunks
 
-#: Longest piece in bytes.
-PIECE = 8
 #: Longest run of letters scored as one word, in bytes; longer runs are cut there.
 WORD = 64
 #: Labelled documents per language from which piece probabilities are learned.
@@ -36,7 +34,7 @@ def read_pieces(path: str) -> list[bytes]:
     """Letter pieces of a rank file (one base-64 piece and its rank a line), and every single byte."""
     with open(path, "rb") as file:
         pieces = {base64.b64decode(line.split()[0]).strip().lower() for line in file if line.strip()}
-    letters = {p for p in pieces if 1 < len(p) <= PIECE and all(b >= 0x80 or 0x61 <= b <= 0x7A for b in p)}
+    letters = {p for p in pieces if len(p) > 1 and all(b >= 0x80 or 0x61 <= b <= 0x7A for b in p)}
     return sorted(letters) + [bytes([b]) for b in range(256)]
 
 
@@ -48,6 +46,7 @@ class Pieces:
         keys = flat.hashes(flat.bounds[:-1], flat.bounds[1:] - 1)
         self.order = np.argsort(keys)
         self.keys, self.count = keys[self.order], len(pieces)
+        self.lengths = sorted({len(p) for p in pieces})
 
     def lattice(self, flat: FlatTexts, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For words, longest first: where each begins in the lattice, and the piece of each length at each place.
@@ -59,8 +58,8 @@ class Pieces:
         inside = place - np.repeat(offsets, sizes + 1)
         left = np.repeat(sizes, sizes + 1) - inside
         source = np.repeat(starts, sizes + 1) + inside
-        found = np.full((PIECE + 1, len(place)), self.count, np.int32)
-        for k in range(1, PIECE + 1):
+        found = np.full((self.lengths[-1] + 1, len(place)), self.count, np.int32)
+        for k in self.lengths:
             fits = np.flatnonzero(left >= k)
             keys = flat.hashes(source[fits], source[fits] + k)
             at = np.minimum(np.searchsorted(self.keys, keys), self.count - 1)
