@@ -95,8 +95,11 @@ class FlatTexts:
         self._prefix = None
 
     def runs(self, member: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Starts and ends of the longest runs of bytes for which ``member`` (by byte or position) holds."""
-        inside = member[self.data] if len(member) == 256 and len(self.data) != 256 else member
+        """Starts and ends of the longest runs of bytes whose value is in the table ``member``."""
+        return self.spans(member[self.data])
+
+    def spans(self, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and ends of the longest runs of positions for which ``inside`` holds."""
         edges = np.flatnonzero(np.diff(np.r_[False, inside, False].view(np.int8)))
         return edges[::2], edges[1::2]
 

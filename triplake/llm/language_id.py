@@ -98,7 +98,7 @@ def backward(offsets: np.ndarray, sizes: np.ndarray, found: np.ndarray, logs: np
 
 def letter_words(flat: FlatTexts) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the runs of letters, those longer than ``WORD`` bytes in parts."""
-    starts, ends = flat.runs(flat.classes() == LETTER)
+    starts, ends = flat.spans(flat.classes() == LETTER)
     parts = (ends - starts - 1) // WORD + 1
     first = np.repeat(starts, parts)
     first += WORD * (np.arange(len(first)) - np.repeat(np.cumsum(parts) - parts, parts))

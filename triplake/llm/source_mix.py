@@ -154,7 +154,7 @@ def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The taken stretches of each text; ``first`` is its first word's place in a block, ``times`` has its blocks in order."""
     for part, texts in text_chunks(batches):
         flat = FlatTexts(texts)
-        starts, _ = flat.runs(NOT_BLANK[flat.data])
+        starts, _ = flat.runs(NOT_BLANK)
         bounds, rows, pieces = flat.per_text(starts), [], []
         for i, (text, first, times) in enumerate(zip(texts, part.column("first").to_pylist(), part.column("times").to_pylist())):
             words = starts[bounds[i] : bounds[i + 1]] - flat.bounds[i]
