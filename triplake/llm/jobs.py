@@ -12,17 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.llm import warc
+from triplake.llm.byte_fold import byte_token_digests, read_ranks
 from triplake.llm.byte_pairs import count_tokens, read_vocabulary, token_digests
 from triplake.llm.exact_dedup import exact_duplicates
 from triplake.llm.language_id import held_out, identify_languages, learn_languages, read_pieces
+from triplake.llm.lexical_search import search_documents
 from triplake.llm.license_scan import scan_licenses
 from triplake.llm.near_dedup import near_duplicates
+from triplake.llm.prefix_trie import conversation_paths, prefix_nodes, with_shared_openings
 from triplake.llm.secret_scan import scan_secrets
 from triplake.llm.source_mix import mix_sources
 from triplake.llm.token_lengths import context_totals, length_histogram
 from triplake.llm.topk_search import top_k
 
 VOCABULARY = "byte_bpe_50k.json"
+RANKS = "byte_bpe_50k.tiktoken"
 PIECES = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -88,3 +92,19 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate components of all documents and the one document of each that stays."""
     return near_duplicates(_documents(spark, folder))
+
+
+def conversation_trie(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct beginning of the conversations, after giving each family a shared opening."""
+    paths = conversation_paths(spark.read.parquet(f"{folder}/conversations.parquet"))
+    return prefix_nodes(with_shared_openings(paths))
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that suit each benchmark item best."""
+    return search_documents(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def document_byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digests of every document's byte-level tokens, and of the bytes they decode to."""
+    return byte_token_digests(_documents(spark, folder), read_ranks(vocabulary_file(RANKS)))
