@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from triplake.llm import topk_search, warc
 from triplake.llm.byte_pairs import count_tokens, decode_documents, encode_documents, read_vocabulary, token_digests
+from triplake.llm.flat import NOT_BLANK, FlatTexts
 from triplake.llm.language_id import LanguageScorer, identify_languages, learn_languages, learn_pieces, read_pieces
 from triplake.llm.token_lengths import context_totals, length_histogram, length_quantiles, truncated_totals
 
@@ -119,3 +120,27 @@ def test_pipeline(spark, sf0001):
     given = spark.read.parquet(f"{sf0001}/documents.parquet")
     assert result.count() > 0 and result.where("not lossless").isEmpty()
     assert result.join(given, "doc_id", "left_anti").isEmpty()
+
+
+def test_one_of_each_group_of_copies_stays(spark):
+    words = [f"word{i}" for i in range(60)]
+    rows = [(1, " ".join(words)), (1, " ".join(words)), (2, "  ".join(words)), (3, " ".join(words[:-1])), (None, "something else"), (1, "another text"), (4, None)]
+    docs = spark.createDataFrame([(n, i, t, "en", "a", 1) for n, (i, t) in enumerate(rows)], ", ".join(
+        f"{c} {'string' if c in ('text', 'lang', 'source') else 'long'}" for c in corpus_pipeline.COLUMNS))
+    exact = corpus_pipeline.drop_copies(spark, docs, "")
+    assert sorted(r.row_id for r in exact.collect()) == [2, 3, 4, 5, 6]
+    near = corpus_pipeline.drop_near_copies(spark, exact, "")
+    assert sorted(r.row_id for r in near.collect()) == [2, 4, 5, 6]
+
+
+def test_no_labels_give_no_language(spark, documents, tokenizer_dir):
+    frame = documents([(1, "some text"), (2, None)], lang=None)
+    model = learn_languages(frame, read_pieces(os.path.join(tokenizer_dir, "byte_bpe_multi_50k.tiktoken")))
+    assert {(r.doc_id, r.lang_pred, r.score) for r in identify_languages(frame, model).collect()} == {(1, "und", 0.0), (2, "und", 0.0)}
+
+
+def test_runs_in_a_text_of_256_bytes():
+    for size in (254, 255, 256):  # with its end sign, the second fills a table of all byte values
+        text = (b"ab1 " * 64)[:size]
+        starts, ends = FlatTexts([text]).runs(NOT_BLANK)
+        assert [text[a:b] for a, b in zip(starts, ends)] == text.split()

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplake.llm.flat import (
-    END_CLASS, LETTER, OTHER, RESERVED, RESERVED_CLASS, SPACE, FlatTexts, SeenWords, take_ranges, text_chunks)
+    END_CLASS, LETTER, OTHER, RESERVED, RESERVED_CLASS, SPACE, FlatTexts, SeenWords, release_memory, take_ranges, text_chunks)
 
 #: Distinct words whose ids a worker remembers.
 MAX_SEEN = 1_000_000
@@ -85,9 +85,10 @@ class BytePairEncoder:
         self.piece_sizes = np.fromiter(map(len, table), np.int64, len(table))
         self.piece_starts = np.cumsum(self.piece_sizes) - self.piece_sizes
         self.piece_bytes = np.frombuffer(b"".join(table), np.uint8)
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Drop the words seen so far."""
         self.seen = SeenWords(MAX_SEEN)
         self.word_sizes, self.word_ids = np.empty(0, np.int64), np.empty(0, np.int32)
 
@@ -138,7 +139,7 @@ class BytePairEncoder:
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, and the bounds of each text's."""
         if self.seen.full():
-            self._forget()
+            self.forget()
         if self.reserved:
             texts = [t.replace(self.reserved, bytes([RESERVED])) if self.reserved in t else t for t in texts]
         flat = FlatTexts(texts)
@@ -170,7 +171,7 @@ class BytePairEncoder:
 
 @lru_cache(maxsize=1)
 def encoder(vocabulary: bytes) -> BytePairEncoder:
-    """The worker's encoder, kept between tasks with the words it has seen."""
+    """The worker's encoder, kept between tasks."""
     return BytePairEncoder(vocabulary)
 
 
@@ -201,6 +202,8 @@ def encode_batches(vocabulary: bytes, columns: Callable, batches: Iterator[pa.Re
     for part, texts in text_chunks(batches):
         ids, bounds = bpe.encode(texts)
         yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), **columns(bpe, texts, ids, bounds)})
+    bpe.forget()
+    release_memory()
 
 
 def _token_columns(bpe: BytePairEncoder, _texts: list[bytes], ids: np.ndarray, bounds: np.ndarray) -> dict:

@@ -7,6 +7,7 @@ instead of a Python loop over words.
 
 from __future__ import annotations
 
+import ctypes
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
@@ -49,6 +50,14 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 32
 
 
+def release_memory() -> None:
+    """Give memory that the worker no longer uses back to the system, since workers outlive their tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
+
+
 def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Slices of the batches with their texts as bytes (null: empty), about ``CHUNK_BYTES`` each."""
     for batch in batches:
@@ -59,6 +68,7 @@ def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iter
         for begin, end in zip(edges, edges[1:]):
             part = batch.slice(begin, end - begin)
             yield part, [t or b"" for t in part.column(column).cast(pa.binary()).to_pylist()]
+    release_memory()
 
 
 def mix(x: np.ndarray) -> np.ndarray:

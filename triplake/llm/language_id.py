@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from triplake.llm.flat import LETTER, FlatTexts, SeenWords, text_chunks
+from triplake.llm.flat import LETTER, FlatTexts, SeenWords, release_memory, text_chunks
 
 #: Longest run of letters scored as one word, in bytes; longer runs are cut there.
 WORD = 64
@@ -141,7 +141,7 @@ class LanguageScorer:
         vocabulary, self.languages, chances = pickle.loads(model)
         self.pieces = Pieces(vocabulary)
         with np.errstate(divide="ignore"):  # the last row stands for no piece
-            self.piece_logs = np.log(np.array(chances, float).T.reshape(-1, len(self.languages)))
+            self.piece_logs = np.log(np.array(chances, float).reshape(len(self.languages), -1 if self.languages else len(vocabulary) + 1).T)
         self.seen, self.logs = SeenWords(MAX_SEEN), np.empty((0, len(self.languages)))
 
     def _word_logs(self, flat: FlatTexts, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -178,7 +178,7 @@ class LanguageScorer:
 
 @lru_cache(maxsize=1)
 def scorer(model: bytes) -> LanguageScorer:
-    """The worker's scorer, kept between tasks."""
+    """The task's scorer."""
     return LanguageScorer(model)
 
 
@@ -200,7 +200,7 @@ def learn_languages(labelled: DataFrame, vocabulary: list[bytes], sample: int =
 
     # The sample has at most ``sample`` short rows per language.
     learned = texts.join(F.broadcast(chosen), ["doc_id", "lang"]).groupBy("lang").applyInArrow(learn, "lang string, chances array<double>")
-    rows = sorted(learned.collect(), key=lambda r: r.lang)
+    rows = sorted(learned.collect(), key=lambda r: r.lang)  # one row per language
     return pickle.dumps((vocabulary, [r.lang for r in rows], [r.chances for r in rows]))
 
 
@@ -219,6 +219,8 @@ def identify_languages(documents: DataFrame, model: bytes, keep: tuple[str, ...]
             languages, shares = scorer(model).predict(texts)
             columns = {name: part.column(name) for name in keep}
             yield pa.RecordBatch.from_pydict(columns | {"lang_pred": pa.array(languages, pa.string()), "score": shares})
+        scorer.cache_clear()
+        release_memory()
 
     return lowered.mapInArrow(run, schema)
 
