@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,20 +33,21 @@ def name_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return named.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
 
-def _without(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """``docs`` without those that ``decisions`` (doc_id, kept) drops."""
-    dropped = checkpointed(decisions.where("not kept").select("doc_id").distinct())
-    return docs.select(*COLUMNS).join(broadcast_if_small(dropped), "doc_id", "left_anti")
+def _kept(docs: DataFrame, decide: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` without the rows that ``decide`` (row number as doc_id, text) drops, so that repeated rows and ids do no harm."""
+    decisions = decide(docs.select(F.col("row_id").alias("doc_id"), "text"))
+    dropped = checkpointed(decisions.where("not kept").select(F.col("doc_id").alias("row_id")))
+    return docs.select(*COLUMNS).join(broadcast_if_small(dropped), "row_id", "left_anti").select(*COLUMNS)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of the documents that are equal but for white space."""
-    return _without(docs, exact_duplicates(docs))
+    return _kept(docs, exact_duplicates)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each component of near duplicates."""
-    return _without(docs, near_duplicates(docs))
+    return _kept(docs, near_duplicates)
 
 
 def weigh_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
