@@ -201,6 +201,15 @@ GOLD_MONTHLY = Contract("gold_monthly_by_fleet", "gold", (
 
 LAYER_TABLES = (BRONZE_YELLOW, BRONZE_GREEN, SILVER, GOLD_DETAIL, GOLD_HOURLY, GOLD_MONTHLY)
 
+# Journal: what each run request has written; one row per request, layer and month.
+JOURNAL = Contract("run_journal", "landing", (
+    ("batch", "bigint"),
+    ("requested_at", "timestamp"),
+    ("request_id", "bigint"),
+    ("month", "string"),
+    ("written_layer", "string"),
+), "written_layer", "Months that run requests have written, by layer")
+
 # Quarantine: landing rows that do not reach silver, with the first reason.
 QUARANTINE = Contract("silver_rejected_trips", "silver", (
     ("taxi_color", "string"),

@@ -26,10 +26,11 @@ from triplake.operators.rules import trial_survivors
 from triplake.plans import answers
 from triplake.plans.cleaning import silver_from_landing
 from triplake.plans.layers import bronze_load, gold_load, load_bronze, quarantine_load, silver_load
+from triplake.plans.replay import replay
 from triplake.plans.runs import backfill_request
 from triplake.sources import requests as req
 from triplake.sources.requests_sql import MANIFEST_BASE_URL, MANIFEST_LANDING_DIR
-from triplake.sources.lake import Lake, data_dictionary_from_landing, documented_columns
+from triplake.sources.lake import Lake, data_dictionary_from_landing, documented_columns, landing_ordered_contracts
 from triplake.sources.landing import (
     all_landing_trips, file_months, landing_schema_check as _schema_check, landing_trips,
     primary_landing_trips, read_landing_table,
@@ -393,9 +394,8 @@ def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def create_layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create a private lake's namespaces and tables and list them."""
-    data_dictionary_from_landing(spark, data_dir)
-    return Lake.private(spark).create_layer_tables()
+    """Create a private lake's namespaces and tables, bronze as the landing files have it, and list them."""
+    return Lake.private(spark).create_layer_tables(landing_ordered_contracts(spark, data_dir))
 
 
 def bronze_yellow(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -478,3 +478,8 @@ def backfill_months(spark: SparkSession, data_dir: str) -> DataFrame:
     if not first:
         return spark.createDataFrame([], "table_name string, month string, row_count bigint")
     return backfill_request(spark, data_dir, Lake.private(spark), requests, first[0].request_id)
+
+
+def replay_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all valid requests in order against one new lake; writes, last request and rows per table and month."""
+    return replay(spark, data_dir, Lake.private(spark), _requests(spark, data_dir))

@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import uuid
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Iterator, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
@@ -78,6 +78,12 @@ def shared_scratch_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster session")
 
 
+def folder_exists(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder exists, in any storage that Spark reads."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 @dataclass(frozen=True)
 class Lake:
     """A lake root folder and the catalog namespaces that name its tables.
@@ -105,20 +111,28 @@ class Lake:
 
     # DDL -------------------------------------------------------------------
 
-    def create_layer_tables(self) -> DataFrame:
+    def create_layer_tables(self, contracts: Sequence[Contract] = LAYER_TABLES) -> DataFrame:
         """Create the namespaces and the six tables when absent; list the tables.
 
         Existing namespaces and tables (and their rows) are left as they are,
-        so running this again changes nothing.
+        so running this again changes nothing. A lake whose folder already
+        holds tables is opened with their rows, also by a new session.
         """
         for layer in LAYERS:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace(layer)}` "
-                           f"COMMENT 'Trip lake {layer} layer' LOCATION '{self.root}/{layer}'")
-        for c in LAYER_TABLES:
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.table(c)} ({c.ddl()}) USING parquet "
-                f"PARTITIONED BY (`{c.partition}`) COMMENT '{c.comment}'")
-        return layer_table_list(self.spark)
+            self._create_namespace(layer)
+        for contract in contracts:
+            self.create_table(contract)
+        return self.layer_tables()
+
+    def layer_tables(self) -> DataFrame:
+        """Layer, name, partition column and width of the layer tables that the catalog holds."""
+        found = []
+        for contract in LAYER_TABLES:
+            if self.spark.catalog.tableExists(self.table(contract)):
+                columns = self.spark.catalog.listColumns(self.table(contract))
+                partition = next(c.name for c in columns if c.isPartition)
+                found.append((contract.layer, contract.name, partition, len(columns)))
+        return self.spark.createDataFrame(found, "layer string, table_name string, partition_column string, column_count int")
 
     def ensure_tables(self) -> None:
         """Create the layer tables once per lake object; later calls only check a flag."""
@@ -126,13 +140,24 @@ class Lake:
             self.create_layer_tables()
             object.__setattr__(self, "_tables_ready", True)
 
+    def _create_namespace(self, layer: str) -> None:
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace(layer)}` "
+                       f"COMMENT 'Trip lake {layer} layer' LOCATION '{self.root}/{layer}'")
+
     def create_table(self, contract: Contract) -> str:
-        """Create one partitioned table for ``contract`` in its layer's namespace if absent."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace(contract.layer)}` "
-                       f"LOCATION '{self.root}/{contract.layer}'")
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table(contract)} ({contract.ddl()}) "
-                       f"USING parquet PARTITIONED BY (`{contract.partition}`)")
-        return self.table(contract)
+        """Create one partitioned table for ``contract`` in its layer's namespace if absent.
+
+        The table names its folder, so rows that an earlier session left there belong to it.
+        """
+        name = self.table(contract)
+        self._create_namespace(contract.layer)
+        if not self.spark.catalog.tableExists(name):
+            folder = f"{self.root}/{contract.layer}/{contract.name}"
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({contract.ddl()}) USING parquet "
+                           f"PARTITIONED BY (`{contract.partition}`) COMMENT '{contract.comment}' LOCATION '{folder}'")
+            if folder_exists(self.spark, folder):
+                self.spark.sql(f"MSCK REPAIR TABLE {name}")
+        return name
 
     # Reads -----------------------------------------------------------------
 
@@ -158,12 +183,18 @@ class Lake:
     def _insert_dynamic(self, df: DataFrame, contract: Contract) -> list[str]:
         """Dynamic-overwrite ``df`` into the table; return the months it wrote."""
         seen = Observation(f"months_{uuid.uuid4().hex[:8]}")
-        rows = df.select(*contract.names).observe(
+        rows = df.select(*self.spark.table(self.table(contract)).columns).observe(
             seen, F.collect_set(contract.partition).alias("months"))
         with session_conf(self.spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
             rows.write.insertInto(self.table(contract), overwrite=True)
         return sorted(seen.get.get("months") or [])
 
+    def clear(self, contract: Contract, months: Sequence[str]) -> None:
+        """Remove the rows of the given months; months that the table doesn't hold cost nothing."""
+        held = {r[0].split("=", 1)[1] for r in self.spark.sql(f"SHOW PARTITIONS {self.table(contract)}").collect()} if months else set()
+        for month in sorted(held & set(months)):
+            self._clear(contract, month)
+
     def _clear(self, contract: Contract, month: str) -> None:
         nulls = ", ".join(f"CAST(NULL AS {t}) AS `{c}`" for c, t in contract.columns
                           if c != contract.partition)
@@ -191,9 +222,7 @@ class Lake:
             if "row outside named months" in str(e):
                 raise PartitionError(str(e).splitlines()[0]) from None
             raise
-        for m in named:
-            if m not in written:
-                self._clear(contract, m)
+        self.clear(contract, [m for m in named if m not in written])
         return written
 
     def replace_present_partitions(self, df: DataFrame, contract: Contract) -> list[str]:
@@ -218,58 +247,46 @@ def documented_columns(lake: Lake) -> DataFrame:
     return union_all(parts)
 
 
-def layer_table_list(spark: SparkSession) -> DataFrame:
-    """Layer, name, partition column and width of the six layer tables."""
-    return spark.createDataFrame(
-        [(c.layer, c.name, c.partition, c.width) for c in LAYER_TABLES],
-        "layer string, table_name string, partition_column string, column_count int")
-
-
 _DICT_TYPES = {"timestamp_ntz": "timestamp"}
 
 
-def data_dictionary(spark: SparkSession) -> DataFrame:
+def data_dictionary(spark: SparkSession, contracts: Sequence[Contract] = LAYER_TABLES) -> DataFrame:
     """Every column of the six layer tables: position, type and partition flag.
 
     Built from the contracts, so it describes the tables whether or not they
     exist yet. Trip times are listed as ``timestamp``.
     """
     rows = [(c.name, i + 1, name, _DICT_TYPES.get(t, t), name == c.partition, c.width)
-            for c in LAYER_TABLES for i, (name, t) in enumerate(c.columns)]
+            for c in contracts for i, (name, t) in enumerate(c.columns)]
     return spark.createDataFrame(
         rows, "table_name string, position int, column_name string, data_type string, "
               "is_partition boolean, column_count int")
 
 
-def data_dictionary_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The data dictionary with bronze columns named and ordered as the landing files have them.
+def landing_ordered_contracts(spark: SparkSession, data_dir: str) -> list[Contract]:
+    """The layer tables' contracts, bronze columns named and ordered as the landing files have them.
 
-    Reads only the footers of each fleet's main landing table. Every bronze
-    contract column must be present (matched ignoring case); the load time
-    is listed before the file month, where bronze adds it.
+    Reads only the footers of each fleet's main landing table. Every landing
+    column of the contract must be there (matched ignoring case); the load
+    time stands before the file month, where bronze adds it.
     """
     from triplake.contracts import FLEETS
     from triplake.operators.conform import ContractError
     from triplake.sources.landing import read_landing_table
 
-    rows = []
+    bronze = []
     for f in FLEETS:
-        fields = read_landing_table(spark, data_dir, f.landing_tables[0]).schema.fields
         types = {n.lower(): (n, t) for n, t in f.bronze.columns}
-        names = [types[x.name.lower()][0] for x in fields if x.name.lower() in types]
-        missing = [n for n, _ in f.landing.columns if n not in names]
+        found = [x.name.lower() for x in read_landing_table(spark, data_dir, f.landing_tables[0]).schema.fields]
+        missing = [n for n, _ in f.landing.columns if n.lower() not in found]
         if missing:
             raise ContractError(f"{f.landing_tables[0]}: missing contract columns {missing}")
-        names = [n for n in names if n != f.bronze.partition] + ["dt_ingestion", f.bronze.partition]
-        for i, n in enumerate(names):
-            t = types[n.lower()][1]
-            rows.append((f.bronze.name, i + 1, n, _DICT_TYPES.get(t, t), n == f.bronze.partition,
-                         len(names)))
-    for c in LAYER_TABLES:
-        if c.layer == "bronze":
-            continue
-        rows += [(c.name, i + 1, n, _DICT_TYPES.get(t, t), n == c.partition, c.width)
-                 for i, (n, t) in enumerate(c.columns)]
-    return spark.createDataFrame(
-        rows, "table_name string, position int, column_name string, data_type string, "
-              "is_partition boolean, column_count int")
+        last = ["dt_ingestion", f.bronze.partition.lower()]
+        names = [n for n in found if n in types and n not in last] + last
+        bronze.append(replace(f.bronze, columns=tuple(types[n] for n in names)))
+    return bronze + [c for c in LAYER_TABLES if c.layer != "bronze"]
+
+
+def data_dictionary_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data dictionary with bronze columns named and ordered as the landing files have them."""
+    return data_dictionary(spark, landing_ordered_contracts(spark, data_dir))
