@@ -5,8 +5,11 @@ from collections import Counter
 
 import pytest
 
+from triplake.contracts import YELLOW
+from triplake.operators import profiling
 from triplake.operators.profiling_sql import TRIAL_RULES, YELLOW_TRIPS_CTE
-from triplake.plans import jobs
+from triplake.plans import jobs, operator_jobs
+from triplake.sources.landing import primary_landing_trips
 from tests.conftest import duck
 
 TRIAL = YELLOW_TRIPS_CTE + "SELECT total_amount, trip_distance, floor(secs / 60) FROM t WHERE " + TRIAL_RULES
@@ -122,3 +125,35 @@ def test_jobs_run_on_odd_tables(spark, odd, name):
 def test_odd_null_times_are_listed(spark, odd):
     kinds = {r.kind for r in jobs.null_rows(spark, odd).collect()}
     assert "null_passengers" in kinds
+
+
+def test_equal_rows_are_sampled_one_by_one(spark):
+    same = spark.range(10_000).selectExpr("10D total_amount", "2D trip_distance", "7L minutes")
+    drawn = profiling.scatter_sample(same).count()
+    assert abs(drawn - 1000) <= 4 * math.sqrt(900)
+    assert profiling.scatter_sample(same.repartition(7)).count() == drawn
+    assert profiling.scatter_sample(same, cap=50).count() == 50
+
+
+def test_empty_table_has_no_keys(spark, sf0001):
+    trips = primary_landing_trips(spark, sf0001, "yellow").limit(0)
+    assert {tuple(r) for r in profiling.distinct_keys(trips, YELLOW).collect()} == {
+        ("raw", 0, 0), ("duplicate_positive", 0, 0), ("after_rules", 0, 0)}
+
+
+def test_preview_and_schema_check(spark, sf001):
+    preview = jobs.preview_rows(spark, sf001)
+    silver = jobs.silver_clean(spark, sf001)
+    assert preview.count() == 10 and preview.exceptAll(silver.select(*preview.columns)).isEmpty()
+    found = {(r.source_table, r.column_name): r.status for r in jobs.landing_schema_check(spark, sf001).collect()}
+    assert {found["yellow_trips", c] for t, c in found if t == "yellow_trips"} == {"ok"}
+    assert found["yellow_trips_drift", "cbd_congestion_fee"] == "extra"
+    assert found["yellow_trips_drift", "VendorID"] == "type" and "missing" not in found.values()
+
+
+def test_ratio_percentiles_are_ranks_of_rounded_ratios(spark, sf001):
+    table = jobs.ratio_percentile_table(spark, sf001).collect()
+    rows = operator_jobs.rounded_ratios(spark, sf001).select("fare_per_mile", "speed_mph").collect()
+    for measure in ("fare_per_mile", "speed_mph"):
+        values = sorted(r[measure] for r in rows if r[measure] is not None)
+        assert all(_rank_ok(values, r[measure], float(r.label[1:]), 0.0005) for r in table)

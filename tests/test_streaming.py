@@ -5,13 +5,16 @@ import tempfile
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from triplake.contracts import GREEN, YELLOW
 from triplake.operators.conform import conform_schema
 from triplake.sources.landing import read_landing_table
 from triplake.streaming import jobs as stream_jobs
 from triplake.streaming.hourly import hourly_trips, start_hourly_trips
-from triplake.streaming.ingest import start_bronze_ingest
+from triplake.plans.layers import silver_load
+from triplake.sources.lake import Lake
+from triplake.streaming.ingest import publish_months, start_bronze_ingest
 
 
 def _split_by_month(src, table, folder, months):
@@ -66,3 +69,18 @@ def test_streams_read_tables_of_part_files(spark, sf0001):
         assert got.count() == expected.count() and got.exceptAll(expected).isEmpty()
     hours = stream_jobs.stream_hourly_trips(spark, landing)
     assert hours.count() > 0 and hours.exceptAll(stream_jobs.stream_hourly_trips(spark, sf0001)).isEmpty()
+
+
+def test_streamed_months_reach_silver_once(spark, sf0001):
+    lake, landing = Lake.private(spark, "t"), tempfile.mkdtemp(prefix="stream-test-")
+    sink, progress = f"{lake.root}/streams/yellow", f"{lake.root}/streams/checkpoint"
+    for months in (["2023-01", "2023-02"], ["2023-03"], []):
+        _split_by_month(sf0001, "yellow_trips", landing, months)
+        start_bronze_ingest(spark, landing, YELLOW, sink, progress, "yellow_trips_*.parquet", 1).awaitTermination()
+        assert publish_months(lake, sink, YELLOW) == months
+        assert publish_months(lake, sink, YELLOW) == []  # as after a stop between publishing and what follows
+    months = ["2023-01", "2023-02", "2023-03"]
+    landed = read_landing_table(spark, sf0001, "yellow_trips").where(F.col("year_month_file").isin(months))
+    assert lake.read(YELLOW.bronze).count() == landed.count()
+    cleaned = silver_load(lake, months).groupBy("year_month_file").count().collect()
+    assert {r.year_month_file for r in cleaned} == set(months)

@@ -140,7 +140,7 @@ def distinct_keys(trips: DataFrame, fleet: Fleet, key: Sequence[str] = CANDIDATE
                                         F.count_if(F.col("_ok")).alias("_n_ok"))
     dup = F.col("_n") > 1
     t = per_key.agg(
-        F.sum("_n").alias("r0"), F.count(F.lit(1)).alias("k0"),
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("r0"), F.count(F.lit(1)).alias("k0"),
         F.coalesce(F.sum(F.when(dup, F.col("_n_pos"))), F.lit(0)).alias("r1"),
         F.count_if(dup & (F.col("_n_pos") > 0)).alias("k1"),
         F.coalesce(F.sum("_n_ok"), F.lit(0)).alias("r2"),
@@ -354,12 +354,16 @@ def scatter_sample(survivors: DataFrame, fraction: float = 0.1, seed: int = 42,
                    cap: int = 100_000) -> DataFrame:
     """A seeded sample of amount, distance and minutes, capped at ``cap`` rows.
 
-    A row is drawn by a hash of its own values and the seed, so the sample
-    does not depend on files or tasks, and the cap keeps the lowest hashes.
+    Every row is drawn for itself, equal rows too: these are counted and told
+    apart by number, and a hash of values, number and seed decides. So the
+    sample does not depend on files or tasks; the cap keeps the lowest hashes.
     """
-    draw = F.xxhash64(F.lit(seed), *survivors.columns)
-    return (survivors.withColumn("_draw", draw).where(F.col("_draw") < int((fraction - 0.5) * 2**64))
-            .orderBy("_draw").limit(cap).select("total_amount", "trip_distance", "minutes"))
+    cols = ("total_amount", "trip_distance", "minutes")
+    copies = (survivors.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "_n"))))
+    draw = F.xxhash64(F.lit(seed), *cols, "_copy")
+    return (copies.withColumn("_draw", draw).where(F.col("_draw") < int((fraction - 0.5) * 2**64))
+            .orderBy("_draw").limit(cap).select(*cols))
 
 
 def passenger_missing(survivors: DataFrame) -> DataFrame:

@@ -5,8 +5,10 @@ stamped exactly as the batch bronze load does (``dt_ingestion`` is the
 micro-batch's time, ``year_month_file`` the row's file month), and appended
 by a file sink partitioned by file month. The sink's commit log and the
 query's checkpoint make every file land exactly once: after a stop, the
-query resumes from saved progress without losing or repeating rows. Read
-the result with ``spark.read.parquet(path)``, which honours the commit log.
+query resumes from saved progress without losing or repeating rows.
+
+``publish_months`` then hands the stream's months to the lake's bronze table.
+Months are replaced whole, so that publishing again after a stop does no harm.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from triplake.contracts import Fleet, fleet as as_fleet
 from triplake.operators.conform import conform_schema, stamp_lineage
+from triplake.sources.lake import Lake
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, fleet: Fleet | str, file_glob: str,
@@ -51,3 +54,21 @@ def start_bronze_ingest(spark: SparkSession, landing_dir: str, fleet: Fleet | st
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
     return writer.start(bronze_path)
+
+
+def publish_months(lake: Lake, bronze_path: str, fleet: Fleet | str) -> list[str]:
+    """Replace the lake's bronze months for which the stream has written newer rows; the months replaced.
+
+    The folder is read by its commit log, without rows of batches that failed.
+    Months that this stream has never written stay as they are.
+    """
+    contract = as_fleet(fleet).bronze
+    lake.ensure_tables()
+    newest = F.max("dt_ingestion")
+    rows = lake.spark.read.schema(", ".join(f"`{n}` {t}" for n, t in contract.columns)).parquet(bronze_path)
+    held = lake.read(contract).groupBy(contract.partition).agg(newest.alias("held"))
+    stale = (rows.groupBy(contract.partition).agg(newest.alias("newest")).join(held, contract.partition, "left")
+             .where("held is null or newest > held"))
+    months = sorted(r[0] for r in stale.select(contract.partition).collect())  # calendar months
+    lake.replace_partitions(rows.where(F.col(contract.partition).isin(months)), contract, months)
+    return months

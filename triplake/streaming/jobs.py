@@ -1,6 +1,6 @@
 """Streaming jobs run to completion over a landing folder.
 
-Each run uses fresh sink and checkpoint folders under the session's shared
+Each run uses a lake, sink and checkpoint folders of its own under the session's shared
 checkpoint folder, processes every file available (``availableNow``) and
 returns the sink's contents.
 """
@@ -12,9 +12,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from triplake.contracts import GREEN, YELLOW
-from triplake.sources.lake import shared_scratch_root
+from triplake.sources.lake import Lake, shared_scratch_root
 from triplake.streaming.hourly import start_hourly_trips
-from triplake.streaming.ingest import start_bronze_ingest
+from triplake.streaming.ingest import publish_months, start_bronze_ingest
 
 
 def _run_dir(spark: SparkSession, label: str) -> str:
@@ -22,12 +22,13 @@ def _run_dir(spark: SparkSession, label: str) -> str:
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the yellow landing table into a bronze folder; return the bronze rows."""
-    run = _run_dir(spark, "stream-bronze")
-    q = start_bronze_ingest(spark, data_dir, YELLOW, f"{run}/bronze_yellow_trips",
-                            f"{run}/checkpoint", file_glob=f"{YELLOW.landing_tables[0]}.parquet")
+    """Stream the yellow landing table into a private lake's bronze table; return its rows."""
+    lake = Lake.private(spark, "stream")
+    q = start_bronze_ingest(spark, data_dir, YELLOW, f"{lake.root}/streams/{YELLOW.bronze.name}",
+                            f"{lake.root}/streams/checkpoint", file_glob=f"{YELLOW.landing_tables[0]}.parquet")
     q.awaitTermination()
-    return spark.read.parquet(f"{run}/bronze_yellow_trips").select(*YELLOW.bronze.names)
+    publish_months(lake, f"{lake.root}/streams/{YELLOW.bronze.name}", YELLOW)
+    return lake.read(YELLOW.bronze).select(*YELLOW.bronze.names)
 
 
 def stream_hourly_trips(spark: SparkSession, data_dir: str) -> DataFrame:
