@@ -29,7 +29,7 @@ FIRST = 0x10000
 FREQUENT = 1 << 19
 FREQUENT_BYTES = 64
 ENCODING_TASKS = 64
-_PAIR_MAPS = 1 << 17
+PAIR_MAPS = 1 << 17
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -61,25 +61,34 @@ def _symbol(piece: bytes, ranks: dict[bytes, int]) -> str:
     return chr(piece[0]) if len(piece) == 1 else chr(FIRST + ranks[piece])
 
 
-def rank_map(spark: SparkSession, ranks: dict[bytes, int]) -> DataFrame:
-    """The piece that each pair of symbols merges into, in one row.
+def lookup_maps(entries: DataFrame, count: int) -> DataFrame:
+    """``entries`` (distinct key, value) as ``count`` short maps in one row; a key's map is the one of its hash.
 
-    Spark searches a map from its beginning, so the pairs are spread over many short maps.
+    Spark searches a map from its beginning, so one map of all entries would be slow.
     """
-    maps: list[dict[str, str]] = [{} for _ in range(_PAIR_MAPS)]
-    for piece in ranks:
-        for cut in range(1, len(piece)):
-            if piece[:cut] in ranks and piece[cut:] in ranks:
-                left, right = _symbol(piece[:cut], ranks), _symbol(piece[cut:], ranks)
-                maps[(31 * ord(left) + ord(right)) % _PAIR_MAPS][left + right] = _symbol(piece, ranks)
-    return spark.createDataFrame([(maps,)], "maps array<map<string, string>>")
+    filled = entries.groupBy(F.pmod(F.hash("key"), F.lit(count)).cast("long").alias("id")).agg(F.collect_list(F.struct("key", "value")).alias("entries"))
+    rows = entries.sparkSession.range(count).join(filled, "id", "left")
+    return rows.agg(F.transform(F.array_sort(F.collect_list(F.struct("id", "entries"))), lambda row: F.map_from_entries(row["entries"])).alias("maps"))
+
+
+def looked_up(maps: Column, count: int, key: Column) -> Column:
+    """The value of ``key`` in ``count`` maps, or null."""
+    return maps[F.pmod(F.hash(key), F.lit(count))][key]
+
+
+def rank_map(spark: SparkSession, ranks: dict[bytes, int]) -> DataFrame:
+    """The piece that each pair of symbols merges into, as lookup maps."""
+    pairs = (
+        (_symbol(piece[:cut], ranks) + _symbol(piece[cut:], ranks), _symbol(piece, ranks))
+        for piece in ranks for cut in range(1, len(piece)) if piece[:cut] in ranks and piece[cut:] in ranks)
+    return lookup_maps(spark.createDataFrame(pairs, "key string, value string"), PAIR_MAPS)
 
 
 def merged_symbols(word: Column, pairs: Column) -> Column:
     """The symbols that are left of a word after all merges."""
 
     def piece(left: Column, right: Column) -> Column:
-        return pairs[(31 * F.ascii(left) + F.ascii(right)) % _PAIR_MAPS][F.concat(left, right)]
+        return looked_up(pairs, PAIR_MAPS, F.concat(left, right))
 
     def merge(state: Column, _step: Column) -> Column:
         symbols = F.split(state["symbols"], "")
@@ -92,18 +101,18 @@ def merged_symbols(word: Column, pairs: Column) -> Column:
             merged = F.coalesce(F.replace(state["symbols"], pair, best), state["symbols"])
             return F.struct(merged.alias("symbols"), best.isNotNull().alias("more"))
 
-        # an array of one binds the pieces, so that they are looked up once
         return F.when(state["more"] & (F.length(state["symbols"]) > 1), F.transform(F.array(pieces), lowest)[0]).otherwise(state)
 
     start = F.struct(F.decode(word.cast("binary"), "ISO-8859-1").alias("symbols"), F.lit(True).alias("more"))
     return F.aggregate(F.sequence(F.lit(1), F.octet_length(word)), start, merge, lambda state: state["symbols"])
 
 
-def encoded(word: Column, pairs: Column, ranks: dict[bytes, int]) -> Column:
-    """The ids of a word that isn't empty."""
+def symbol_ids(symbols: Column, ranks: dict[bytes, int]) -> Column:
+    """The ids of a string of symbols."""
     bytes_ids = F.array(*(F.lit(ranks[bytes([b])]) for b in range(256)))
-    symbols = F.transform(F.split(merged_symbols(word, pairs), ""), F.ascii)
-    return F.transform(symbols, lambda code: F.when(code < FIRST, F.get(bytes_ids, code)).otherwise(code - FIRST))
+    codes = F.transform(F.split(symbols, ""), F.ascii)
+    ids = F.transform(codes, lambda code: F.when(code < FIRST, F.get(bytes_ids, code)).otherwise(code - FIRST))
+    return F.when(symbols == "", F.array().cast("array<int>")).otherwise(ids)
 
 
 def words_of(text: Column) -> Column:
@@ -125,13 +134,6 @@ def frequent_words(words: DataFrame, most: int = FREQUENT) -> DataFrame:
     return counts.where(level >= least).select("word")
 
 
-def lookup_maps(entries: DataFrame, count: int) -> DataFrame:
-    """``entries`` (key, value) as ``count`` short maps in one row; a key's map is the one of its hash."""
-    filled = entries.groupBy(F.pmod(F.hash("key"), F.lit(count)).cast("long").alias("id")).agg(F.collect_list(F.struct("key", "value")).alias("entries"))
-    rows = entries.sparkSession.range(count).join(filled, "id", "left")
-    return rows.agg(F.transform(F.array_sort(F.collect_list(F.struct("id", "entries"))), lambda row: F.map_from_entries(row["entries"])).alias("maps"))
-
-
 def encode_bytes(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Token ids of every whole text: doc_id, ids.
 
@@ -144,11 +146,12 @@ def encode_bytes(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     with constants(rank_map(spark, ranks)) as (pairs,):
         # a few hundred thousand short words: too small for Spark to spread by itself, but long to encode
         frequent = frequent_words(texts.select(F.explode("words").alias("word"))).repartition(ENCODING_TASKS)
-        known = checkpointed(frequent.select(F.col("word").alias("key"), encoded(F.col("word"), pairs, ranks).alias("value")))
+        known = checkpointed(frequent.select(F.col("word").alias("key"), merged_symbols(F.col("word"), pairs).alias("value")))
         count = 1 << max(0, known.count() - 1).bit_length()
         with constants(lookup_maps(known, count)) as (maps,):
-            ids = lambda word: F.coalesce(maps[F.pmod(F.hash(word), F.lit(count))][word], encoded(word, pairs, ranks))
-            return texts.select("doc_id", F.flatten(F.transform("words", ids)).alias("ids"))
+            symbols = F.transform("words", lambda word: F.coalesce(looked_up(maps, count, word), merged_symbols(word, pairs)))
+            merged = texts.select("doc_id", F.array_join(symbols, "").alias("symbols"))
+            return merged.select("doc_id", symbol_ids(F.col("symbols"), ranks).alias("ids"))
 
 
 def decode_bytes(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
