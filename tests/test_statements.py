@@ -80,7 +80,9 @@ def _norm(v):
 @pytest.mark.parametrize("name", sorted(PAIRS))
 def test_job_equals_statement(spark, sf001, name):
     job, sql = PAIRS[name]
-    got = Counter(tuple(_norm(x) for x in r) for r in job(spark, sf001).collect())
+    frame = job(spark, sf001)
+    assert frame.columns == [r[0] for r in duck(sf001, f"DESCRIBE SELECT * FROM ({sql})")]
+    got = Counter(tuple(_norm(x) for x in r) for r in frame.collect())
     want = Counter(tuple(_norm(x) for x in r) for r in duck(sf001, sql))
     assert got == want, (list((got - want).elements())[:3], list((want - got).elements())[:3])
 

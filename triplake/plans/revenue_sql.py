@@ -19,8 +19,10 @@ MISFILED_REVENUE_SQL = _TRIPS + """, valid AS (
   WHERE total_amount > 0 AND trip_distance > 0 AND (passengers <= 6 OR passengers IS NULL)
     AND floor(epoch(dropoff)) - floor(epoch(pickup)) >= 60 AND floor(epoch(dropoff)) - floor(epoch(pickup)) < longest
 )
-SELECT a.taxi_color, a.f, count(*) FILTER (v.f = v.m), coalesce(round(sum(total_amount) FILTER (v.f = v.m), 2), 0),
-       count(*) FILTER (v.f <> v.m), coalesce(round(sum(total_amount) FILTER (v.f <> v.m), 2), 0)
+SELECT a.taxi_color, a.f AS year_month, count(*) FILTER (v.f = v.m) AS trips_in_own_file,
+       coalesce(round(sum(total_amount) FILTER (v.f = v.m), 2), 0) AS amount_in_own_file,
+       count(*) FILTER (v.f <> v.m) AS trips_in_other_files,
+       coalesce(round(sum(total_amount) FILTER (v.f <> v.m), 2), 0) AS amount_in_other_files
 FROM (SELECT DISTINCT taxi_color, year_month_file AS f FROM t) a
 LEFT JOIN valid v ON v.taxi_color = a.taxi_color AND v.m = a.f
 GROUP BY 1, 2
@@ -39,7 +41,8 @@ NET_REVENUE_AFTER_REFUNDS_SQL = _TRIPS + """, numbered AS (
     AND c.trip_distance IS NOT DISTINCT FROM r.trip_distance AND c.pu IS NOT DISTINCT FROM r.pu
     AND c.dz IS NOT DISTINCT FROM r.dz
 )
-SELECT a.*, coalesce(k, 0), refunds - coalesce(k, 0), coalesce(gross, 0), coalesce(off, 0), coalesce(round(gross - coalesce(off, 0), 2), 0)
+SELECT a.*, coalesce(k, 0) AS cancelled_charges, refunds - coalesce(k, 0) AS unmatched_refunds, coalesce(gross, 0) AS gross_amount,
+       coalesce(off, 0) AS cancelled_amount, coalesce(round(gross - coalesce(off, 0), 2), 0) AS net_amount
 FROM (SELECT taxi_color, year_month_file, count(*) FILTER (s > 0) AS charges, count(*) FILTER (s < 0) AS refunds
       FROM numbered GROUP BY 1, 2) a
 LEFT JOIN (SELECT taxi_color AS c, year_month_file AS m, count(*) FILTER (cancelled) AS k, round(sum(total_amount), 2) AS gross,
@@ -53,8 +56,9 @@ def _delivery_changes(fleet: str) -> str:
     rows = f"(SELECT *, dense_rank() OVER (PARTITION BY file_name ORDER BY delivered_at) AS no FROM {fleet}_deliveries)"
     plain = "SELECT * EXCLUDE (delivered_at)"
     return f"""
-SELECT '{fleet}' AS taxi_color, substr(l.file_name, {len(fleet) + 11}, 7), l.no::INT, l.at, l.n - coalesce(added, 0), coalesce(removed, 0), coalesce(added, 0),
-       round(l.amount - e.amount, 2), coalesce(removed, 0) + coalesce(added, 0) > 0
+SELECT '{fleet}' AS taxi_color, substr(l.file_name, {len(fleet) + 11}, 7) AS year_month_file, l.no::INT AS load_no, l.at AS delivered_at,
+       l.n - coalesce(added, 0) AS rows_unchanged, coalesce(removed, 0) AS rows_removed, coalesce(added, 0) AS rows_added,
+       round(l.amount - e.amount, 2) AS amount_change, coalesce(removed, 0) + coalesce(added, 0) > 0 AS reload_needed
 FROM (SELECT file_name, no, any_value(delivered_at) AS at, count(*) AS n, coalesce(sum(total_amount), 0) AS amount FROM {rows} GROUP BY 1, 2) l
 JOIN (SELECT file_name, no + 1 AS no, coalesce(sum(total_amount), 0) AS amount FROM {rows} GROUP BY 1, 2) e USING (file_name, no)
 LEFT JOIN (SELECT file_name, no, count(*) AS added FROM
