@@ -32,7 +32,7 @@ from triplake.sources import requests as req
 from triplake.sources.requests_sql import MANIFEST_BASE_URL, MANIFEST_LANDING_DIR
 from triplake.sources.lake import Lake, data_dictionary_from_landing, documented_columns, landing_ordered_contracts
 from triplake.sources.landing import (
-    all_landing_trips, file_months, landing_schema_check as _schema_check, landing_trips,
+    all_landing_trips, complete_months, file_months, landing_schema_check as _schema_check, landing_trips,
     primary_landing_trips, read_landing_table,
 )
 from triplake.operators.conform import harmonize_fleet, union_all
@@ -470,10 +470,11 @@ def gold_monthly_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the first valid request (by id) that goes through every layer, into a private lake."""
+    """Run the first valid request (by id) that goes through every layer and whose months are landed, into a private lake."""
     requests = _requests(spark, data_dir)
+    absent = F.array_except("months", F.lit(complete_months(spark, data_dir)).cast("array<string>"))
     first = (req.run_plan(requests)
-             .where((F.col("status") == "ok") & (F.col("steps")[0] == "landing"))
+             .where((F.col("status") == "ok") & (F.col("steps")[0] == "landing") & (F.size(absent) == 0))
              .orderBy("request_id").select("request_id").limit(1).collect())
     if not first:
         return spark.createDataFrame([], "table_name string, month string, row_count bigint")

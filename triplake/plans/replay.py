@@ -14,11 +14,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from triplake.contracts import FLEETS, JOURNAL, LAYER_TABLES, LAYERS, Contract
+from triplake.contracts import JOURNAL, LAYER_TABLES, LAYERS, Contract
 from triplake.operators.conform import union_all
 from triplake.plans.layers import bronze_load, gold_load, silver_load
 from triplake.sources.lake import Lake
-from triplake.sources.landing import file_months
+from triplake.sources.landing import complete_months
 from triplake.sources.requests import run_plan
 
 WRITTEN_LAYERS = LAYERS[1:]
@@ -82,8 +82,7 @@ def replay(spark: SparkSession, data_dir: str, lake: Lake, requests: DataFrame)
     """
     lake.ensure_tables()
     journal = lake.create_table(JOURNAL)
-    landed = sorted(set.intersection(*(set(file_months(spark, data_dir, f)) for f in FLEETS)))
-    writes = requested_writes(requests, landed)
+    writes = requested_writes(requests, complete_months(spark, data_dir))
     new_requests(writes, spark.table(journal)).write.insertInto(journal)
     pending = pending_writes(writes, spark.table(journal))
     # at most one row per calendar month

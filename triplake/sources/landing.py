@@ -13,7 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from triplake.contracts import Contract, Fleet, fleet as as_fleet
+from triplake.contracts import FLEETS, Contract, Fleet, fleet as as_fleet
 from triplake.operators.conform import conform_schema, harmonize_fleet
 
 
@@ -102,6 +102,11 @@ def file_months(spark: SparkSession, data_dir: str, fleet: Fleet | str) -> list[
     return sorted(r.m for r in reduce(lambda a, b: a.unionByName(b), parts).distinct().collect())
 
 
+def complete_months(spark: SparkSession, data_dir: str) -> list[str]:
+    """File months that every fleet has landed, ascending."""
+    return sorted(set.intersection(*(set(file_months(spark, data_dir, f)) for f in FLEETS)))
+
+
 def spark_type_name(dtype) -> str:
     """Short Spark type name; a timestamp with or without zone is ``timestamp``."""
     name = dtype.simpleString()
