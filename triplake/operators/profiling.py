@@ -12,6 +12,7 @@ or split a skewed partition.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -23,6 +24,7 @@ from triplake.functions import (
     trip_seconds, year_month,
 )
 from triplake.operators.percentiles import exact_percentiles, side_by_side
+from triplake.operators.repeats import marked_rows
 from triplake.operators.rules import (
     all_rules, passes, row_rules, trial_rules, trial_survivors, with_seconds,
 )
@@ -382,9 +384,16 @@ def key_counts(df: DataFrame, key: Sequence[str], min_rows: int) -> DataFrame:
 
 
 def join_key_counts(df: DataFrame, counts: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Rows of ``df`` whose key is in ``counts``, with its ``group_rows``; nulls compare equal."""
-    cond = [df[k].eqNullSafe(counts[f"_k_{k}"]) for k in key]
-    return df.join(counts, cond, "inner").drop(*[f"_k_{k}" for k in key])
+    """Rows of ``df`` whose key is in ``counts``, with its ``group_rows``; nulls compare equal.
+
+    Rows are tested against a compact filter of the counted keys first, so
+    where the counts are too many to broadcast, only rows that may match are
+    shuffled.
+    """
+    counted = [f"_k_{k}" for k in key]
+    marked = marked_rows(df, counts, key, counted)
+    cond = [F.col(k).eqNullSafe(F.col(c)) for k, c in zip(key, counted)]
+    return marked.join(counts, cond, "inner").drop(*counted)
 
 
 def duplicate_groups(trips: DataFrame, key: Sequence[str] = CANDIDATE_KEY) -> DataFrame:
@@ -440,10 +449,13 @@ def ranked_inspection(trips: DataFrame) -> DataFrame:
 
 
 def _kinds(df: DataFrame, kinds: dict[str, Column]) -> DataFrame:
-    """One output row per input row and kind it meets (a row can meet several)."""
+    """One output row per input row and kind it meets (a row can meet several).
+
+    The kinds are also a filter of their own, which the scan can use.
+    """
     tags = F.filter(F.array(*[F.when(cond, F.lit(k)) for k, cond in kinds.items()]),
                     lambda x: x.isNotNull())
-    return df.withColumn("kind", F.explode(tags))
+    return df.where(reduce(Column.__or__, kinds.values())).withColumn("kind", F.explode(tags))
 
 
 def null_rows(trips: DataFrame) -> DataFrame:
