@@ -39,6 +39,27 @@ def test_exact_duplicates_keep_the_longest_text(documents):
     assert got[5].text_sha256 == hashlib.sha256(b"abc").hexdigest()
 
 
+def test_texts_with_one_fingerprint_are_compared(documents):
+    """The two texts were searched for: they differ, yet have the same length and fingerprint."""
+    one, other = "hajnirwbxlslmhahyylzktbt", "yznrtfdstagsakrnjinbskvt"
+    assert fingerprint(one.encode())[0] == fingerprint(other.encode())[0]
+    rows = [(1, one), (2, other), (3, other[:5] + " " + other[5:]), (4, one), (5, "else"), (6, "el se")]
+    got = {r.doc_id: (r.keep_id, r.group_size) for r in exact_duplicates(documents(rows)).collect()}
+    assert got == {1: (1, 2), 4: (1, 2), 2: (3, 2), 3: (3, 2), 5: (6, 2), 6: (6, 2)}
+
+
+def test_exact_duplicates_equal_brute_force(documents):
+    pick = random.Random(8)
+    rows = [(i, "".join(pick.choices("ab \t\x0b\u00a0", k=pick.randrange(6))) or None) for i in range(400)]
+    bare = {i: re.sub(r"[\x20\x09-\x0D]", "", t or "") for i, t in rows}
+    want = {}
+    for i, _ in rows:
+        group = [(-len(t or ""), j) for j, t in rows if bare[j] == bare[i]]
+        want[i] = (min(group)[1], len(group), min(group)[1] == i, hashlib.sha256(bare[i].encode()).hexdigest())
+    got = exact_duplicates(documents(rows)).collect()
+    assert {r.doc_id: (r.keep_id, r.group_size, r.kept, r.text_sha256) for r in got} == want
+
+
 def test_fingerprints_compose():
     data = np.random.default_rng(1).integers(0, 256, 30_000).astype(np.uint8)
     for cut in (1, 4096, 17_000):
