@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from triplake.llm.exact_dedup import combine, exact_duplicates, fingerprint, part_hash
-from triplake.llm.license_scan import NOTICES, scan_licenses
+from triplake.llm.license_scan import NOTICES, PHRASES, scan_licenses
 from triplake.llm.near_dedup import near_duplicates
-from triplake.llm.secret_scan import find_spans, random_strings, scan_secrets
+from triplake.llm.secret_scan import Covered, find_spans, random_strings, scan_secrets, without_overlaps
 from triplake.llm.source_mix import draw_shards, mix_sources, permute, share_targets
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "nu", "re", "so") for b in ("tan", "ber", "dol", "fin", "gar", "hep")]
@@ -110,6 +110,35 @@ def test_licences(documents):
     assert got[2].n_base == 0 and got[2].first_word is None and 0.7 <= got[2].score < 1 and got[3].score == 0
 
 
+def test_licence_headers_are_told_apart(documents):
+    header = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} General Public License as published by "
+        "the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    )
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation {}"
+    texts = {
+        header.format("", 3): "gpl-3", header.format("", 2): "gpl-2", header.format("Affero", 3): "agpl-3", header.format("Lesser", "2.1"): "lgpl-2.1",
+        "Covered by the Mozilla Public License, version 2.0.": "mpl-2", "the Mozilla Public License, version 1.1": "", mit.format("papers"): "mit",
+        "Licensed under a Creative Commons Attribution-NonCommercial 3.0 Unported License": "cc-by-nc",
+        "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "",
+        "We read the GNU General Public License with a lawyer, and the free software foundation": "",
+    }
+    got = {r.doc_id: r.labels for r in scan_licenses(documents(list(enumerate(texts)))).collect()}
+    assert [got[i] for i in range(len(texts))] == list(texts.values())
+
+
+def test_licence_phrases_equal_brute_force(documents):
+    pick, parts = random.Random(6), ["under", "the", "MIT", "license", "apache", "version", "2", "cc", "by-nc", "é", "under the mit license", "CC by nc"]
+    rows = [(i, pick.choice([" ", ", "]).join(pick.choices(parts, k=pick.randrange(40)))) for i in range(300)]
+    got = {r.doc_id: r for r in scan_licenses(documents(rows)).collect()}
+    for i, text in rows:
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", "".join(c.lower() if c.isascii() else c for c in text))
+        found = [(at, label) for phrase, label in PHRASES.items() for at in range(len(words)) if words[at : at + len(phrase.split())] == phrase.split()]
+        places = [at for at, _ in found]
+        assert (got[i].n_words, got[i].n_base, got[i].first_word, got[i].last_word) == (len(words), len(found), min(places, default=None), max(places, default=None))
+        assert got[i].base_labels == ",".join(sorted({label for _, label in found}))
+
+
 def test_secrets(documents):
     """All credentials here are made up for the test."""
     key, digest, code = "AKIA" + "Q7" * 8, "0123456789abcdef" * 2, "x9TqLr2VbNw8ZkPd5HsYj3Gm"
@@ -145,6 +174,25 @@ def test_random_letters_are_found_without_a_digit():
     assert not any(random_spans(name) for name in plain)
 
 
+def test_overlaps_equal_brute_force():
+    pick = random.Random(4)
+    for _ in range(300):
+        spans = [(a, a + pick.randrange(1, 9)) for a in pick.choices(range(60), k=pick.randrange(12))]
+        apart = lambda s, others: all(s[1] <= a or s[0] >= b for a, b in others)
+        kept = []
+        for s in spans:
+            kept += [s] if apart(s, kept) else []
+        assert without_overlaps(spans) == sorted(kept)
+        covered = Covered([(a, 0, b) for a, b in sorted(spans)])
+        assert all(covered.free(a, a + 3) == apart((a, a + 3), spans) for a in range(60))
+
+
+def test_a_list_of_a_hundred_thousand_digests_is_scanned():
+    """Digests made up for the test; comparing each with all others would take minutes."""
+    text = b"\n".join(hashlib.md5(b"%d" % i).hexdigest().encode() for i in range(100_000))
+    assert len(find_spans([text])[0]) == 100_000
+
+
 def test_readable_strings_are_not_random():
     plain = [b"getElementById2ThenReturnTheValue", b"user_name_of_the_account_1", b"2024-01-15-meeting-notes-final", b"abcdefghijklmnopqrstuvwxyz0123456789", b"aaaaaaaaaaaaaaaaaaaaaaa1"]
     assert not any(random_strings(plain)) and random_strings([]) == []

@@ -115,6 +115,26 @@ def test_warc_round_trip(spark, tmp_path):
     assert blocks[2, "conversion"] == "" and blocks[None, "conversion"] == "plain"
 
 
+def test_page_fields():
+    page = "<html dir=ltr LANG='de-AT'><title lang=x>A &amp; B</TITLE><a class=x href=\"a>b\">1</a><A HREF=c d><a name=y><a href='e'>2 < 3</a><p"
+    assert (warc.language(page), warc.title(page), list(warc.links(page))) == ("de-AT", "A &amp; B", ["a>b", "c", "e"])
+    assert warc.plain_text("<title>A &amp; B</title><p>2 < 3<br>x > y <b>z</b><p class=") == "A & B\n2 < 3\nx > y z"
+    assert (warc.language("<html"), warc.title("<title>x"), list(warc.links("<a href= ><a"))) == ("", "", [])
+
+
+@pytest.mark.parametrize("piece", ["<p ", "<script ", "<title>", "<a ", "<a href=x ", "<html ", "<!-- ", "</script "])
+def test_a_page_of_open_tags_is_read_once(piece):
+    """Made up for the test; searching for each tag's end anew would take over ten minutes."""
+    headers, block = warc.response(1, "u", piece * 500_000, "2024-01-01T00:00:00Z")
+    assert len(warc.derive(headers, block)) == 2
+
+
+def test_derivatives_of_empty_tables_and_other_columns(spark):
+    captured = F.lit("2024-01-01 00:00:00").cast("timestamp")
+    pages = spark.createDataFrame([(1, None, None, "x", "y"), (1, None, None, "x", "y")], "page_id long, url string, html string, headers string, block string")
+    assert warc.page_derivatives(pages, captured).count() == 4 and warc.page_derivatives(pages.limit(0), captured).count() == 0
+
+
 def test_pipeline(spark, sf0001):
     result = corpus_pipeline.run(spark, sf0001)
     given = spark.read.parquet(f"{sf0001}/documents.parquet")

@@ -9,6 +9,7 @@ Diagonals with few votes are chance matches.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +23,7 @@ from triplake.llm.flat import ALPHANUMERIC, FlatTexts, rolling, text_chunks
 GRAM = 3
 #: Words that may be missing or inserted between two parts of one notice.
 MAX_SHIFT = 4
-#: Share of a notice's word sequences that must be found, besides its first and last.
+#: Share of a notice's word sequences that must be found.
 MIN_COVERAGE = 0.7
 
 #: Phrases that state a licence by themselves.
@@ -32,16 +33,25 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: Opening or binding sentences of common licence notices.
+#: Opening or binding sentences of common licence notices. Three words in
+#: brackets tell a licence from its relatives and must be found themselves.
 NOTICES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files": "mit",
-    "you may not use this file except in compliance with the license you may obtain a copy of the license at http www apache org licenses license 2 0": "apache-2",
-    "licensed under the gnu general public license version 2": "gpl-2",
-    "licensed under the gnu general public license version 3": "gpl-3",
+    "you may not use this file except in compliance with the license you may obtain a copy of the license at http www apache org licenses [license 2 0]": "apache-2",
+    "licensed under the [apache license version] 2 0": "apache-2",
+    "licensed under the [gnu general public] [license version 2]": "gpl-2",
+    "licensed under the [gnu general public] [license version 3]": "gpl-3",
+    "under the terms of the [gnu general public] license as published by the free software foundation [either version 2] of the license or at your option any later version": "gpl-2",
+    "under the terms of the [gnu general public] license as published by the free software foundation [either version 3] of the license or at your option any later version": "gpl-3",
+    "under the terms of the gnu [lesser general public] license as published by the free software foundation [either version 2] 1 of the license or at your option any later version": "lgpl-2.1",
+    "under the terms of the gnu [lesser general public] license as published by the free software foundation [either version 3] of the license or at your option any later version": "lgpl-3",
+    "under the terms of the gnu [affero general public] license as published by the free software foundation [either version 3] of the license or at your option any later version": "agpl-3",
     "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd",
     "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted": "isc",
-    "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-2",
-    "licensed under a creative commons attribution noncommercial 4 0 international license": "cc-by-nc",
+    "this source code form is subject to the terms of the [mozilla public license] [v 2 0]": "mpl-2",
+    "[mozilla public license] [version 2 0]": "mpl-2",
+    "licensed under a creative commons [attribution noncommercial 3] 0 unported license": "cc-by-nc",
+    "licensed under a creative commons [attribution noncommercial 4] 0 international license": "cc-by-nc",
 }
 
 
@@ -73,11 +83,12 @@ def _sequence_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 def template_positions(spark: SparkSession) -> DataFrame:
     """Word sequences of all templates with their positions; a few hundred rows, fixed by the lists above."""
-    rows = [(0, "", "", False, 0, 1)]
+    rows = [(0, "", "", False, 0, 1, [])]
     for text, label in (PHRASES | NOTICES).items():
         hashes = _word_sequences([text.encode()])[0].tolist()
-        rows += [(h, text, label, text in PHRASES, at, len(hashes)) for at, h in enumerate(hashes)]
-    return spark.createDataFrame(rows, "gram long, template string, label string, base boolean, at int, length int")
+        telling = [hashes.index(_word_sequences([words.encode()])[0][0]) for words in re.findall(r"\[(.*?)\]", text)]
+        rows += [(h, text, label, text in PHRASES, at, len(hashes), telling) for at, h in enumerate(hashes)]
+    return spark.createDataFrame(rows, "gram long, template string, label string, base boolean, at int, length int, telling array<int>")
 
 
 def scan_licenses(documents: DataFrame) -> DataFrame:
@@ -98,7 +109,7 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     diagonal = F.when(F.col("template") == "", 0).otherwise(F.col("place") - F.col("at"))
 
     votes = (
-        found.groupBy("row", "doc_id", "n_words", "template", "label", "base", "length", diagonal.alias("diagonal"))
+        found.groupBy("row", "doc_id", "n_words", "template", "label", "base", "length", "telling", diagonal.alias("diagonal"))
         .agg(F.collect_set("at").alias("seen"))
     )
     by_template = Window.partitionBy("row", "template").orderBy("diagonal")
@@ -106,13 +117,13 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     notices = votes.withColumn("apart", F.coalesce(apart, F.lit(0)))
     notices = notices.withColumn("span", F.when(F.col("base"), F.col("diagonal")).otherwise(F.sum("apart").over(by_template)))
     spans = (
-        notices.groupBy("row", "doc_id", "n_words", "template", "label", "base", "length", "span")
+        notices.groupBy("row", "doc_id", "n_words", "template", "label", "base", "length", "telling", "span")
         .agg(F.array_distinct(F.flatten(F.collect_list("seen"))).alias("seen"), F.min("diagonal").alias("start"))
         .withColumn("share", F.size("seen") / F.col("length"))
     )
     base = F.col("base") & (F.col("share") == 1)
-    whole = F.array_contains("seen", 0) & F.array_contains("seen", F.col("length") - 1)
-    notice = ~F.col("base") & (F.col("template") != "") & (F.col("share") >= MIN_COVERAGE) & whole
+    told = F.size(F.array_except("telling", "seen")) == 0
+    notice = ~F.col("base") & (F.col("template") != "") & (F.col("share") >= MIN_COVERAGE) & told
     names = lambda kept: F.array_join(F.sort_array(F.collect_set(F.when(kept, F.col("label")))), ",")
     return spans.groupBy("row", "doc_id", "n_words").agg(
         F.count_if(base).alias("n_base"),

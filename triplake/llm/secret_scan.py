@@ -13,7 +13,9 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left, insort
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -124,7 +126,30 @@ def random_strings(codes: list[bytes]) -> list[bool]:
     return [bool(passed) and p <= passed[-1] for p in weighted]
 
 
-def candidate_strings(data: bytes, start: int, end: int, known: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+class Covered:
+    """What spans, sorted by their starts, cover; answers take time that grows with the logarithm of their number."""
+
+    def __init__(self, spans: list[tuple[int, int, int]]):
+        self.starts = [a for a, _, _ in spans]
+        self.ends = list(accumulate((b for _, _, b in spans), max))
+
+    def free(self, start: int, end: int) -> bool:
+        """Whether no span overlaps this one."""
+        before = bisect_left(self.starts, end)
+        return not before or self.ends[before - 1] <= start
+
+
+def without_overlaps(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans that overlap none of those kept before them, sorted by their starts."""
+    kept: list[tuple[int, int]] = []
+    for a, b in spans:
+        at = bisect_left(kept, (b,))
+        if not at or kept[at - 1][1] <= a:
+            insort(kept, (a, b))
+    return kept
+
+
+def candidate_strings(data: bytes, start: int, end: int, known: Covered) -> Iterator[tuple[int, int]]:
     """Strings of a run of ``CODE`` signs to test for randomness, outside the ``known`` spans.
 
     An equals sign that isn't padding at the end parts a name from its value.
@@ -132,19 +157,19 @@ def candidate_strings(data: bytes, start: int, end: int, known: list[tuple[int,
     is cut at the signs of either base64 alphabet and at both; these parts
     may overlap.
     """
-    free = lambda a, b: all(b <= first or a >= last for first, _, last in known)
+    padding = start + len(data[start:end].rstrip(b"="))
     for value in VALUE.finditer(data, start, end):
         a, b = value.span()
-        if b < end and data[b : end].strip(b"=") == b"":
+        if b == padding:
             b = end
         if b - a < MIN_RANDOM:
             continue
         parts = {m.span() for cut in PARTS for m in cut.finditer(data, a, b) if m.end() - m.start() >= MIN_RANDOM} - {(a, b)}
-        whole = free(a, b)
+        whole = known.free(a, b)
         if whole and (not parts or is_uniform(data[a:b])):
             yield a, b
         else:
-            yield from sorted(p for p in parts if free(*p))
+            yield from sorted(p for p in parts if known.free(*p))
 
 
 def _keyword_matches(data: bytes) -> Iterator[re.Match]:
@@ -179,18 +204,16 @@ def find_spans(texts: list[bytes]) -> dict[int, list[tuple[int, int, int]]]:
     place = lambda at: int(np.searchsorted(flat.bounds, at, "right")) - 1
     for span in sorted(found):
         by_text.setdefault(place(span[0]), []).append(span)
+    covered = {text: Covered(spans) for text, spans in by_text.items()}
     codes: dict[int, list[tuple[int, int]]] = {}
     for a, b in zip(starts.tolist(), ends.tolist()):
         text = place(a)
-        codes.setdefault(text, []).extend(candidate_strings(data, a, b, by_text.get(text, [])))
+        codes.setdefault(text, []).extend(candidate_strings(data, a, b, covered.get(text) or Covered([])))
     for i, spans in codes.items():
         passed = [s for s, random in zip(spans, random_strings([data[a:b] for a, b in spans])) if random]
-        new: list[tuple[int, int, int]] = []
-        for a, b in sorted(passed, key=lambda s: (text_likeness(data[s[0] : s[1]]), s[0] - s[1], s)):  # of overlapping parts the likeliest
-            if all(b <= first or a >= last for first, _, last in new):
-                new.append((a, 3, b))
-        if new:
-            by_text[i] = sorted(by_text.get(i, []) + new)
+        passed.sort(key=lambda s: (text_likeness(data[s[0] : s[1]]), s[0] - s[1], s))  # of overlapping parts the likeliest
+        if passed:
+            by_text[i] = sorted(by_text.get(i, []) + [(a, 3, b) for a, b in without_overlaps(passed)])
     return {i: [(a - flat.bounds[i], kind, b - flat.bounds[i]) for a, kind, b in spans] for i, spans in by_text.items()}
 
 

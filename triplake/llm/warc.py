@@ -27,9 +27,12 @@ _HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg)\b
 #: Elements that begin a new line.
 _BREAKS = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|fieldset|figure|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul)\b[^>]*>", re.I)
 _TAGS = re.compile(r"</?[a-z!?][^>]*>", re.I)
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.I | re.S)
-_LANGUAGE = re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?([\w-]+)", re.I)
-_LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.I)
+_TITLE, _TITLE_END = re.compile(r"<title\b[^>]*", re.I), re.compile("</title", re.I)
+_HTML, _LANGUAGE = re.compile(r"<html\b[^>]*", re.I), re.compile(r"\blang\s*=\s*[\"']?([\w-]+)", re.I)
+_ANCHOR, _HREF = re.compile(r"<a\b", re.I), re.compile(r"\bhref\s*=\s*", re.I)
+_VALUE = re.compile(r"\"([^\"]*)\"|'([^']*)'|([^\s>\"']+)")
+#: Put behind a page, it closes a tag that the page leaves open, so that no pattern looks for an end in vain.
+_CLOSE = "\0>"
 
 
 def digest(data: bytes) -> str:
@@ -43,11 +46,37 @@ def record_id(*parts: str) -> str:
 
 
 def plain_text(page: str) -> str:
-    """The readable text of an HTML page, one line per block."""
-    text = html.unescape(_TAGS.sub("", _BREAKS.sub("\n", _HIDDEN.sub(" ", page))))
+    """The readable text of an HTML page, one line per block; a tag left open at the end is no text."""
+    text = html.unescape(_TAGS.sub("", _BREAKS.sub("\n", _HIDDEN.sub(" ", page + _CLOSE))).removesuffix(_CLOSE))
     return "\n".join(filter(None, (" ".join(line.split()) for line in text.split("\n"))))
 
 
+def title(page: str) -> str:
+    """What stands in the page's first title element."""
+    start = _TITLE.search(page)
+    end = start and _TITLE_END.search(page, start.end())
+    return page[start.end() + 1 : end.start()] if end else ""
+
+
+def language(page: str) -> str:
+    """The language that the page's html tag names."""
+    return next((found[1] for tag in _HTML.finditer(page) if (found := _LANGUAGE.search(tag[0]))), "")
+
+
+def links(page: str) -> Iterator[str]:
+    """Targets of the page's links, in one pass over its anchor tags."""
+    at = close = 0
+    while tag := _ANCHOR.search(page, at):
+        if close < tag.end():
+            close = page.find(">", tag.end())
+            close = len(page) if close < 0 else close
+        values = (_VALUE.match(page, name.end()) for name in _HREF.finditer(page, tag.end(), close))
+        value = next(filter(None, values), None)
+        at = value.end() if value else close
+        if value:
+            yield value[value.lastindex]
+
+
 def _flat(text: str) -> str:
     """One header or field value: no line breaks."""
     return " ".join(html.unescape(text).split())
@@ -105,10 +134,9 @@ def derive(headers: dict[str, str], block: str) -> list[tuple[dict[str, str], st
     """The metadata and the conversion record of one response record."""
     http, _, body = block.partition("\r\n\r\n")
     source = dict(line.split(": ", 1) for line in http.split("\r\n")[1:] if ": " in line)
-    title, language = _TITLE.search(body), _LANGUAGE.search(body)
-    fields = [("title", _flat(title[1]) if title else ""), ("language", language[1] if language else "")]
+    fields = [("title", _flat(title(body))), ("language", language(body))]
     fields += [(f"http-{name.lower()}", value) for name, value in source.items()]
-    fields += [("outlink", _flat(next(filter(None, link), ""))) for link in _LINK.findall(body)]
+    fields += [("outlink", _flat(link)) for link in links(body)]
     made = [
         ("metadata", "application/warc-fields", "".join(f"{name}: {value}\r\n" for name, value in fields if value)),
         ("conversion", "text/plain; charset=utf-8", plain_text(body)),
