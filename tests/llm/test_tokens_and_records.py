@@ -3,6 +3,7 @@
 import base64
 import glob
 import gzip
+import itertools
 import os
 import pickle
 
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from triplake.llm import topk_search, warc
+from triplake.llm import language_id, topk_search, warc
 from triplake.llm.byte_pairs import count_tokens, decode_documents, encode_documents, read_vocabulary, token_digests
 from triplake.llm.flat import NOT_BLANK, FlatTexts
 from triplake.llm.language_id import LanguageScorer, identify_languages, learn_languages, learn_pieces, read_pieces
@@ -57,6 +58,32 @@ def test_rare_letters_leave_other_texts_as_they_are():
     assert shares[1] == scorer.predict([b"ban dan"])[1][0] > 0.5
 
 
+def test_long_runs_of_letters_are_cut_between_characters():
+    texts = ["日本語" * 50, "a" * 63 + "é" * 40, "é" * 32 + " b", "", "x" * 64, "ab" + "ท" * 70]
+    flat = FlatTexts([t.encode() for t in texts])
+    starts, ends = language_id.letter_words(flat)
+    words = [flat.data[a:b].tobytes().decode() for a, b in zip(starts, ends)]
+    assert "".join(words) == "".join(texts).replace(" ", "") and max(len(w.encode()) for w in words) <= 67
+    assert len(language_id.letter_words(FlatTexts([b"", b"1"]))[0]) == 0
+
+
+def test_sums_equal_all_listed_segmentations():
+    vocabulary = [b"ab", b"abc", b"bc", b"ca", b"cab"] + [bytes([b]) for b in range(256)]
+    chances = np.random.default_rng(2).random((len(vocabulary) + 1, 2)) / 50
+    chances[-1] = 0
+    words = sorted({"".join(w) for n in range(1, 6) for w in itertools.product("abc", repeat=n)}, key=len, reverse=True)
+    flat = FlatTexts([w.encode() for w in words])
+    sizes = np.diff(flat.bounds) - 1
+    offsets, found = language_id.Pieces(vocabulary).lattice(flat, flat.bounds[:-1], sizes)
+    with np.errstate(divide="ignore"):
+        got = np.exp(language_id.forward(offsets, sizes, found, np.log(chances))[offsets + sizes])
+
+    def total(word):
+        return sum(chances[i] * total(word[len(p) :]) for i, p in enumerate(vocabulary) if word.startswith(p)) if word else np.ones(2)
+
+    assert np.allclose(got, [total(w.encode()) for w in words], rtol=1e-9)
+
+
 def test_long_pieces_belong_to_the_vocabulary(tmp_path):
     word = "правительства".encode()
     (tmp_path / "ranks").write_bytes(base64.b64encode(word) + b" 0\n")

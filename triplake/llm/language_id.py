@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from triplake.llm.flat import LETTER, FlatTexts, SeenWords, release_memory, text_chunks
 
-#: Longest run of letters scored as one word, in bytes; longer runs are cut there.
+#: Longest run of letters scored as one word, in bytes; longer runs are cut before the character that stands there.
 WORD = 64
 #: Labelled documents per language from which piece probabilities are learned.
 SAMPLE = 500
@@ -102,7 +102,11 @@ def letter_words(flat: FlatTexts) -> tuple[np.ndarray, np.ndarray]:
     parts = (ends - starts - 1) // WORD + 1
     first = np.repeat(starts, parts)
     first += WORD * (np.arange(len(first)) - np.repeat(np.cumsum(parts) - parts, parts))
-    return first, np.minimum(first + WORD, np.repeat(ends, parts))
+    for _ in range(3):  # back to the first byte of a character
+        first -= (flat.data[first] & 0xC0) == 0x80
+    last = np.roll(first, -1)
+    last[np.cumsum(parts) - 1] = ends
+    return first, last
 
 
 def learn_pieces(texts: list[bytes], vocabulary: list[bytes]) -> np.ndarray | None:
