@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from triplake.contracts import GREEN, YELLOW
 
@@ -33,4 +34,18 @@ def harmonized(spark, rows, fleet=YELLOW):
     return harmonize_fleet(trips(spark, rows, fleet), fleet, rename_vendor=False)
 
 
-__all__ = ["BASE", "GREEN", "YELLOW", "trips", "harmonized"]
+def sorts_at(monkeypatch, spark, owner, method):
+    """A list that gets, at every call of ``owner.method``, whether a partitioned write would then sort its rows."""
+    name, seen, original = f"sorts_{uuid.uuid4().hex[:10]}", [], getattr(owner, method)
+    spark.sql(f"CREATE TABLE {name} (a BIGINT, p BIGINT) USING parquet PARTITIONED BY (p)")
+
+    def called(self, *args, **kwargs):
+        plan = spark.sql(f"EXPLAIN INSERT INTO {name} SELECT id, id % 3 FROM range(9)").first()[0]
+        seen.append("Sort" in plan)
+        return original(self, *args, **kwargs)
+
+    monkeypatch.setattr(owner, method, called)
+    return seen
+
+
+__all__ = ["BASE", "GREEN", "YELLOW", "trips", "harmonized", "sorts_at"]

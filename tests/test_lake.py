@@ -1,14 +1,15 @@
 """Partition writes, bronze typing and the layer loads on a private lake."""
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrameWriter, functions as F
 
 from triplake.contracts import GREEN, SILVER, YELLOW, Contract
 from triplake.operators.conform import ContractError, conform_schema
 from triplake.plans.layers import MissingLandingFile, bronze_load, gold_load, load_bronze, silver_load
-from triplake.sources.lake import Lake, PartitionError, data_dictionary_from_landing
+from triplake.sources.lake import OPEN_FILES, Lake, PartitionError, data_dictionary_from_landing
 from triplake.sources.landing import landing_trips, read_landing_table
 from triplake.sources.requests import InvalidMonths
+from tests.helpers import sorts_at
 
 TARGET = Contract("yellow_target", "bronze", YELLOW.landing.columns, "year_month_file")
 
@@ -46,6 +47,25 @@ def test_rows_outside_named_months_are_refused_before_writing(spark, target):
     assert _counts(lake.read(TARGET)) == before
 
 
+def test_months_are_written_without_sorting_the_rows(spark, target, monkeypatch):
+    lake, rows = target
+    sorts = sorts_at(monkeypatch, spark, DataFrameWriter, "insertInto")
+    lake.replace_present_partitions(rows, TARGET)
+    lake.replace_partitions(rows.where("year_month_file = '2023-02'"), TARGET, ["2023-02"])
+    assert sorts == [False, False]
+    assert _counts(lake.read(TARGET)) == _counts(rows)
+
+
+def test_more_months_than_open_files_are_written_whole(spark):
+    table = Contract("many_months", "bronze", (("n", "bigint"), ("month", "string")), "month")
+    lake = Lake.private(spark, "t")
+    lake.create_table(table)
+    months = F.date_format(F.expr("add_months(date'2010-01-01', cast(id % 100 as int))"), "yyyy-MM")
+    rows = spark.range(0, 1000, 1, 1).select(F.col("id").alias("n"), months.alias("month"))
+    assert len(lake.replace_present_partitions(rows, table)) == 100 > OPEN_FILES
+    assert sorted(lake.read(table).collect()) == sorted(rows.collect())
+
+
 def test_replace_present_partitions(spark, target):
     lake, rows = target
     before = _counts(lake.read(TARGET))
