@@ -6,6 +6,7 @@ import tempfile
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from triplake.contracts import GREEN, YELLOW
 from triplake.operators.conform import conform_schema
@@ -15,6 +16,7 @@ from triplake.streaming.hourly import hourly_trips, start_hourly_trips
 from triplake.plans.layers import silver_load
 from triplake.sources.lake import Lake
 from triplake.streaming.ingest import publish_months, start_bronze_ingest
+from tests.helpers import sorts_at
 
 
 def _split_by_month(src, table, folder, months):
@@ -84,3 +86,10 @@ def test_streamed_months_reach_silver_once(spark, sf0001):
     assert lake.read(YELLOW.bronze).count() == landed.count()
     cleaned = silver_load(lake, months).groupBy("year_month_file").count().collect()
     assert {r.year_month_file for r in cleaned} == set(months)
+
+
+def test_the_stream_writes_months_without_sorting_the_rows(spark, sf0001, monkeypatch):
+    sorts = sorts_at(monkeypatch, spark, StreamingQuery, "awaitTermination")
+    rows = stream_jobs.stream_bronze_ingest(spark, sf0001)
+    assert sorts == [False]
+    assert rows.count() == read_landing_table(spark, sf0001, "yellow_trips").count()

@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from triplake.contracts import GREEN, YELLOW
-from triplake.sources.lake import Lake, shared_scratch_root
+from triplake.sources.lake import Lake, open_partition_files, shared_scratch_root
 from triplake.streaming.hourly import start_hourly_trips
 from triplake.streaming.ingest import publish_months, start_bronze_ingest
 
@@ -24,9 +24,10 @@ def _run_dir(spark: SparkSession, label: str) -> str:
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the yellow landing table into a private lake's bronze table; return its rows."""
     lake = Lake.private(spark, "stream")
-    q = start_bronze_ingest(spark, data_dir, YELLOW, f"{lake.root}/streams/{YELLOW.bronze.name}",
-                            f"{lake.root}/streams/checkpoint", file_glob=f"{YELLOW.landing_tables[0]}.parquet")
-    q.awaitTermination()
+    with open_partition_files(spark):  # the sink reads the setting at every batch
+        q = start_bronze_ingest(spark, data_dir, YELLOW, f"{lake.root}/streams/{YELLOW.bronze.name}",
+                                f"{lake.root}/streams/checkpoint", file_glob=f"{YELLOW.landing_tables[0]}.parquet")
+        q.awaitTermination()
     publish_months(lake, f"{lake.root}/streams/{YELLOW.bronze.name}", YELLOW)
     return lake.read(YELLOW.bronze).select(*YELLOW.bronze.names)
 
