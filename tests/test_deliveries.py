@@ -4,6 +4,7 @@ import os
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from triplake.contracts import BOUNDS_HISTORY, GREEN, LAYER_TABLES, QUARANTINE, SILVER, YELLOW
 from triplake.operators.conform import ContractError
@@ -15,6 +16,7 @@ from triplake.sources.lake import Lake, documented_columns
 from triplake.sources.landing import read_landing_table
 from triplake.sources.transfer import land_files
 from tests.conftest import duck
+from tests.helpers import sorts_at
 
 LATEST = """
 SELECT taxi_color, regexp_extract(file_name, '\\d{4}-\\d{2}') AS month, file_name, delivered_at,
@@ -41,6 +43,12 @@ def test_latest_delivery_wins_and_a_rerun_changes_nothing(spark, sf0001):
     assert _content(lake.read(YELLOW.bronze)) == before
 
 
+def test_deliveries_land_without_sorting_the_rows(spark, sf0001, monkeypatch):
+    sorts = sorts_at(monkeypatch, spark, DataFrameWriter, "parquet")
+    deliveries.load_delivered_files(spark, sf0001, Lake.private(spark, "t"))
+    assert sorts == [False, False]
+
+
 def test_restated_months_end_as_one_load_of_the_latest_deliveries(spark, sf0001):
     restated, once = Lake.private(spark, "t"), Lake.private(spark, "t")
     rows = deliveries.restate_months(spark, sf0001, restated).collect()

@@ -19,7 +19,7 @@ from triplake.operators.rules import rule_survivors
 from triplake.plans.layers import gold_load, silver_load
 from triplake.plans.revenue import delivery_changes
 from triplake.sources.files import file_month, read_landing_files
-from triplake.sources.lake import Lake
+from triplake.sources.lake import Lake, open_partition_files
 from triplake.sources.landing import read_landing_table
 
 FENCES = ("fare_low", "fare_high", "speed_low", "speed_high")
@@ -44,7 +44,8 @@ def load_deliveries(lake: Lake, fleet: Fleet, deliveries: DataFrame, chosen: Dat
         return []
     folder = f"{lake.root}/landing/{fleet.color}-{uuid.uuid4().hex[:10]}"
     rows = deliveries.join(F.broadcast(chosen.select("file_name", "delivered_at")), ["file_name", "delivered_at"])
-    rows.drop("delivered_at").write.partitionBy("file_name").parquet(folder)
+    with open_partition_files(lake.spark):
+        rows.drop("delivered_at").write.partitionBy("file_name").parquet(folder)
     landed = read_landing_files(lake.spark, [f"{folder}/file_name={name}" for name in names], fleet)
     months = [file_month(name, fleet) for name in names]
     lake.replace_partitions(conform_schema(stamp_lineage(landed), fleet.bronze), fleet.bronze, months)
