@@ -46,7 +46,10 @@ def start_bronze_ingest(spark: SparkSession, landing_dir: str, fleet: Fleet | st
                         bronze_path: str, checkpoint: str, file_glob: str,
                         max_files_per_trigger: int | None = None,
                         available_now: bool = True) -> StreamingQuery:
-    """Start appending new landing files to the bronze folder at ``bronze_path``."""
+    """Start appending new landing files to the bronze folder at ``bronze_path``.
+
+    While ``open_partition_files`` holds, batches are written without sorting their rows.
+    """
     f = as_fleet(fleet)
     rows = bronze_stream(landing_stream(spark, landing_dir, f, file_glob, max_files_per_trigger), f)
     writer = (rows.writeStream.format("parquet").outputMode("append")
