@@ -3,13 +3,14 @@
 import pytest
 from pyspark.sql import DataFrameWriter, functions as F
 
-from triplake.contracts import GREEN, SILVER, YELLOW, Contract
+from triplake.contracts import FLEETS, GREEN, SILVER, YELLOW, Contract
 from triplake.operators.conform import ContractError, conform_schema
+from triplake.plans import jobs
 from triplake.plans.layers import MissingLandingFile, bronze_load, gold_load, load_bronze, silver_load
 from triplake.sources.lake import OPEN_FILES, Lake, PartitionError, data_dictionary_from_landing
 from triplake.sources.landing import landing_trips, read_landing_table
 from triplake.sources.requests import InvalidMonths
-from tests.helpers import sorts_at
+from tests.helpers import sorts_at, trips
 
 TARGET = Contract("yellow_target", "bronze", YELLOW.landing.columns, "year_month_file")
 
@@ -56,6 +57,19 @@ def test_months_are_written_without_sorting_the_rows(spark, target, monkeypatch)
     assert _counts(lake.read(TARGET)) == _counts(rows)
 
 
+@pytest.mark.parametrize("load", [
+    jobs.bronze_load_report,
+])
+def test_loads_write_without_sorting_the_rows(spark, tmp_path, monkeypatch, load):
+    months = [{"year_month_file": f"2023-0{m}"} for m in range(1, 6)]
+    for fleet in FLEETS:
+        for table in fleet.landing_tables:
+            trips(spark, months, fleet).write.parquet(f"{tmp_path}/{table}.parquet")
+    sorts = sorts_at(monkeypatch, spark, DataFrameWriter, "insertInto")
+    assert load(spark, str(tmp_path)).count() > 0
+    assert sorts and not any(sorts)
+
+
 def test_more_months_than_open_files_are_written_whole(spark):
     table = Contract("many_months", "bronze", (("n", "bigint"), ("month", "string")), "month")
     lake = Lake.private(spark, "t")
