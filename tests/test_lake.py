@@ -63,6 +63,7 @@ def test_months_are_written_without_sorting_the_rows(spark, target, monkeypatch)
     jobs.document_layer_tables,
     jobs.gold_load_report,
     jobs.quarantine_load_report,
+    jobs.silver_load_table,
 ])
 def test_loads_write_without_sorting_the_rows(spark, tmp_path, monkeypatch, load):
     months = [{"year_month_file": f"2023-0{m}"} for m in range(1, 6)]
