@@ -9,8 +9,9 @@ import zlib
 from collections import Counter, defaultdict
 
 import tiktoken
+from pyspark.sql import functions as F
 
-from triplake.llm.byte_fold import byte_token_digests, decode_bytes, encode_bytes, read_ranks
+from triplake.llm.byte_fold import byte_token_digests, decode_bytes, encode_bytes, merged_symbols, read_ranks
 from triplake.llm.lexical_search import search_documents
 from triplake.llm.prefix_trie import conversation_paths, prefix_nodes, with_shared_openings
 
@@ -111,3 +112,9 @@ def test_folded_merges_equal_the_library(spark):
     tokens = encode_bytes(table.limit(0), ranks)
     assert tokens.isEmpty() and decode_bytes(tokens, ranks).isEmpty()
     assert bytes(decode_bytes(spark.createDataFrame([(1, None)], "doc_id long, ids array<int>"), ranks).first().text) == b""
+
+
+def test_merges_search_no_positions(spark):
+    """Spark leaves the search for a position by an exception, which is slow."""
+    merges = str(merged_symbols(F.col("word"), F.col("pairs")))
+    assert "array_min" in merges and "array_position" not in merges

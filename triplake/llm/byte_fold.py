@@ -22,7 +22,7 @@ from triplake.llm.shared import checkpointed
 #: White space as Unicode has it; Java's ``\s`` is ASCII only.
 BLANK = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: What merges never cross: contractions, runs of letters, numbers or signs with one space before them, white space.
-WORD = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{BLANK}\p{{L}}\p{{N}}]+|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]+"
+WORD = rf" ?\p{{L}}+|'(?:[stmd]|re|ve|ll)| ?\p{{N}}+| ?[^{BLANK}\p{{L}}\p{{N}}]+|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]+"
 #: A merged piece is the character this far above its rank; the characters below 256 are bytes.
 FIRST = 0x10000
 #: At most so many words of at most so many bytes are encoded beforehand and sent to every task.
@@ -77,9 +77,9 @@ def looked_up(maps: Column, count: int, key: Column) -> Column:
 
 
 def rank_map(spark: SparkSession, ranks: dict[bytes, int]) -> DataFrame:
-    """The piece that each pair of symbols merges into, as lookup maps."""
+    """The piece that each pair of symbols merges into, followed by the pair, as lookup maps."""
     pairs = (
-        (_symbol(piece[:cut], ranks) + _symbol(piece[cut:], ranks), _symbol(piece, ranks))
+        (pair := _symbol(piece[:cut], ranks) + _symbol(piece[cut:], ranks), _symbol(piece, ranks) + pair)
         for piece in ranks for cut in range(1, len(piece)) if piece[:cut] in ranks and piece[cut:] in ranks)
     return lookup_maps(spark.createDataFrame(pairs, "key string, value string"), PAIR_MAPS)
 
@@ -87,21 +87,18 @@ def rank_map(spark: SparkSession, ranks: dict[bytes, int]) -> DataFrame:
 def merged_symbols(word: Column, pairs: Column) -> Column:
     """The symbols that are left of a word after all merges."""
 
-    def piece(left: Column, right: Column) -> Column:
-        return looked_up(pairs, PAIR_MAPS, F.concat(left, right))
-
     def merge(state: Column, _step: Column) -> Column:
         symbols = F.split(state["symbols"], "")
         count = F.size(symbols) - 1
-        pieces = F.zip_with(F.slice(symbols, 1, count), F.slice(symbols, 2, count), piece)
+        neighbours = F.zip_with(F.slice(symbols, 1, count), F.slice(symbols, 2, count), lambda left, right: F.concat(left, right))
+        pieces = F.transform(neighbours, lambda pair: looked_up(pairs, PAIR_MAPS, pair))
 
-        def lowest(pieces: Column) -> Column:
-            best = F.array_min(pieces)
-            pair = F.substring(state["symbols"], F.array_position(pieces, best).cast("int"), F.lit(2))
-            merged = F.coalesce(F.replace(state["symbols"], pair, best), state["symbols"])
-            return F.struct(merged.alias("symbols"), best.isNotNull().alias("more"))
+        def replaced(lowest: Column) -> Column:
+            merged = F.replace(state["symbols"], F.substring(lowest, 2, 2), F.substring(lowest, 1, 1))
+            return F.struct(F.coalesce(merged, state["symbols"]).alias("symbols"), lowest.isNotNull().alias("more"))
 
-        return F.when(state["more"] & (F.length(state["symbols"]) > 1), F.transform(F.array(pieces), lowest)[0]).otherwise(state)
+        # the lowest piece brings its pair along: array_position throws an exception for every find, which is slow
+        return F.when(state["more"] & (F.length(state["symbols"]) > 1), F.transform(F.array(F.array_min(pieces)), replaced)[0]).otherwise(state)
 
     start = F.struct(F.decode(word.cast("binary"), "ISO-8859-1").alias("symbols"), F.lit(True).alias("more"))
     return F.aggregate(F.sequence(F.lit(1), F.octet_length(word)), start, merge, lambda state: state["symbols"])
