@@ -1,5 +1,6 @@
 """Files delivered several times: the latest one counts, and only changed months are restated."""
 
+import datetime as dt
 import os
 import re
 
@@ -75,6 +76,23 @@ def test_bounds_history_keeps_one_row_per_delivery(spark, sf0001):
         assert (r.load_no == 1) <= (r.fare_low_drift is None)
 
 
+def test_changes_of_repeated_rows_nulls_and_undated_deliveries(spark, tmp_path):
+    # Made-up rows: file month, day of the delivery, zone, amount and how often the row comes.
+    loads = [("01", 1, 7, 5.0, 3), ("01", 1, None, None, 1), ("01", 2, 7, 5.0, 1), ("01", 2, None, None, 1),
+             ("01", 3, 7, 5.0, 1), ("01", 3, None, None, 1), ("01", 4, 7, 5.25, 1), ("01", 4, 7, None, 2),
+             ("01", 5, 7, 5.25, 1), ("01", 5, 7, None, 2), ("02", 1, 7, 5.0, 4),
+             ("03", None, 7, 5.0, 2), ("03", 2, 7, 5.0, 2), (None, 1, 7, 5.0, 1), (None, 2, 7, 5.0, 1)]
+    rows = [(m and f"yellow_tripdata_2023-{m}.parquet", d and dt.datetime(2023, 7, d), zone, amount)
+            for m, d, zone, amount, times in loads for _ in range(times)]
+    frame = spark.createDataFrame(rows, "file_name string, delivered_at timestamp_ntz, PULocationID int, total_amount double")
+    frame.write.parquet(f"{tmp_path}/yellow_deliveries.parquet")
+    frame.limit(0).write.parquet(f"{tmp_path}/green_deliveries.parquet")
+    got = sorted(tuple(r) for r in delivery_changes(spark, str(tmp_path)).collect())
+    assert got == [("yellow", f"2023-{m}", n, dt.datetime(2023, 7, day), *found) for m, n, day, *found in (
+        ("01", 2, 2, 2, 2, 0, -10.0, True), ("01", 3, 3, 2, 0, 0, 0.0, False), ("01", 4, 4, 0, 2, 3, 0.25, True),
+        ("01", 5, 5, 3, 0, 0, 0.0, False), ("03", 2, 2, 0, 0, 2, 10.0, True))]
+
+
 def test_landed_files_load_with_the_month_of_their_name(spark, sf0001, tmp_path):
     source = read_landing_table(spark, sf0001, "yellow_trips_drift").drop("year_month_file")
     name = "yellow_tripdata_2023-06.parquet"

@@ -3,6 +3,7 @@
 import re
 
 from triplake.plans import jobs
+from triplake.plans.revenue import delivery_changes
 
 
 def _plan(df):
@@ -48,6 +49,16 @@ def test_silver_shuffles_only_value_bins(spark, sf001):
     assert shuffled and all("VendorID" not in columns and "pickup" not in columns for columns in shuffled)
 
 
+def test_whole_trips_of_deliveries_are_shuffled_once(spark, sf0001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to be broadcast by their size
+    try:
+        plan = _plan(delivery_changes(spark, sf0001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffled = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert len([columns for columns in shuffled if "trip_distance" in columns]) == 2  # one for each fleet
+
+
 def _jobs_for(spark, group, action):
     sc = spark.sparkContext
     sc.setJobGroup(group, group)

delivery_changes: shuffle whole trips once instead of twice

Symptom: delivery_changes wrote 178 MB of shuffle data for 40 MB of delivery tables.
Evidence: Each trip row was shuffled whole to join it with the list of deliveries, which put every delivery into one task, and then again to compare deliveries row by row. The first shuffle had 81 of the yellow fleet's 152 MB.
Fix: The list of deliveries, at most two short rows for each delivery however many trips it holds, is broadcast to the trips. Only the comparison shuffles them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 408 -> 374 s, shuffle 1.80 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 403 -> 302 MB; at 6 GB of input CPU 1392 -> 871 s, shuffle 10.78 -> 4.27 GB, spill 4.38 -> 0.00 GB, read 2.22 -> 2.22 GB, longest task 80 -> 22 s, peak JVM execution memory of a task 1040 -> 772 MB; with hot keys, at 1 GB of input CPU 441 -> 348 s, shuffle 1.92 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 436 -> 336 MB.

@@ -92,11 +92,12 @@ def _changes(deliveries: DataFrame) -> DataFrame:
     order = Window.partitionBy("file_name").orderBy("delivered_at")
     loads = deliveries.select("file_name", "delivered_at").distinct().withColumns({
         "load_no": F.row_number().over(order), "next_at": F.lead("delivered_at").over(order)})
-    # Every row counts for its own delivery and against the next one.
+    # Every row counts for its own delivery and against the next one. The sides are at most
+    # two rows for a delivery, however many trips it holds, so they go to the trips.
     sides = loads.select("file_name", "delivered_at", F.inline(F.array(
         F.struct("load_no", F.col("delivered_at").alias("compared_at"), F.lit(1).alias("side")),
         F.struct((F.col("load_no") + 1).alias("load_no"), F.col("next_at").alias("compared_at"), F.lit(-1).alias("side"))))).where("load_no > 1 and compared_at is not null")
-    rows = deliveries.join(sides, ["file_name", "delivered_at"]).groupBy("file_name", "load_no", "compared_at", *content).agg(
+    rows = deliveries.join(F.broadcast(sides), ["file_name", "delivered_at"]).groupBy("file_name", "load_no", "compared_at", *content).agg(
         F.count_if(F.col("side") == 1).alias("later"), F.count_if(F.col("side") == -1).alias("earlier"))
     same = F.least("later", "earlier")
     change = F.sum((F.col("later") - F.col("earlier")) * F.coalesce(cents("total_amount"), F.lit(0)))
