@@ -59,6 +59,26 @@ def test_whole_trips_of_deliveries_are_shuffled_once(spark, sf0001):
     assert len([columns for columns in shuffled if "trip_distance" in columns]) == 2  # one for each fleet
 
 
+def _shuffled_rows(plan):
+    """Rows that each shuffle of an executed plan wrote."""
+    kind = plan.nodeName()
+    inner = plan.executedPlan() if kind == "AdaptiveSparkPlan" else plan.plan() if kind.endswith("QueryStage") else None
+    below = [inner] if inner else [plan.children().apply(i) for i in range(plan.children().size())]
+    own = [plan.metrics().apply("shuffleRecordsWritten").value()] if kind == "Exchange" else []
+    return own + [n for p in below for n in _shuffled_rows(p)]
+
+
+def test_a_delivery_between_two_others_is_shuffled_once(spark, tmp_path):
+    trips = spark.range(300).selectExpr(  # made-up trips, 100 in each of three deliveries, no two alike
+        "'yellow_tripdata_2023-01.parquet' file_name", "timestamp_ntz'2023-02-01' + make_dt_interval(int(id % 3)) delivered_at",
+        "id trip", "1D total_amount")
+    trips.write.parquet(f"{tmp_path}/yellow_deliveries.parquet")
+    trips.limit(0).write.parquet(f"{tmp_path}/green_deliveries.parquet")
+    changes = delivery_changes(spark, str(tmp_path))
+    assert [(r.rows_removed, r.rows_added) for r in changes.collect()] == [(100, 100)] * 2
+    assert max(_shuffled_rows(changes._jdf.queryExecution().executedPlan())) == 300
+
+
 def _jobs_for(spark, group, action):
     sc = spark.sparkContext
     sc.setJobGroup(group, group)

delivery_changes: shuffle a delivery between two others once

Symptom: delivery_changes still wrote 82 MB of shuffle data for 40 MB of delivery tables.
Fix: Three deliveries in a row are now counted side by side in one grouping, which gives both comparisons. Only the third, fifth and so on of a longer row of deliveries still go to two groupings.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 408 -> 374 s, shuffle 1.80 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 403 -> 302 MB; at 6 GB of input CPU 1392 -> 871 s, shuffle 10.78 -> 4.27 GB, spill 4.38 -> 0.00 GB, read 2.22 -> 2.22 GB, longest task 80 -> 22 s, peak JVM execution memory of a task 1040 -> 772 MB; with hot keys, at 1 GB of input CPU 441 -> 348 s, shuffle 1.92 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 436 -> 336 MB.

@@ -87,27 +87,38 @@ def net_revenue_after_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _changes(deliveries: DataFrame) -> DataFrame:
-    """Each delivery of one fleet's files but the first, compared with the one before."""
+    """Each delivery of one fleet's files but the first, compared with the one before.
+
+    Deliveries 1 to 3 of a file are counted side by side, and so are 3 to 5, 5 to 7
+    and so on. So the rows of a delivery between two others are mostly shuffled
+    once, although they count in two comparisons.
+    """
     content = [c for c in deliveries.columns if c not in ("file_name", "delivered_at")]
-    order = Window.partitionBy("file_name").orderBy("delivered_at")
+    file, load_no, first = Window.partitionBy("file_name"), F.col("load_no"), F.col("first")
     loads = deliveries.select("file_name", "delivered_at").distinct().withColumns({
-        "load_no": F.row_number().over(order), "next_at": F.lead("delivered_at").over(order)})
-    # Every row counts for its own delivery and against the next one. The sides are at most
+        "load_no": F.row_number().over(file.orderBy("delivered_at")), "loads": F.count(F.lit(1)).over(file)})
+    # The number of the first delivery of each three that a delivery belongs to. These are at most
     # two rows for a delivery, however many trips it holds, so they go to the trips.
-    sides = loads.select("file_name", "delivered_at", F.inline(F.array(
-        F.struct("load_no", F.col("delivered_at").alias("compared_at"), F.lit(1).alias("side")),
-        F.struct((F.col("load_no") + 1).alias("load_no"), F.col("next_at").alias("compared_at"), F.lit(-1).alias("side"))))).where("load_no > 1 and compared_at is not null")
-    rows = deliveries.join(F.broadcast(sides), ["file_name", "delivered_at"]).groupBy("file_name", "load_no", "compared_at", *content).agg(
-        F.count_if(F.col("side") == 1).alias("later"), F.count_if(F.col("side") == -1).alias("earlier"))
-    same = F.least("later", "earlier")
-    change = F.sum((F.col("later") - F.col("earlier")) * F.coalesce(cents("total_amount"), F.lit(0)))
+    threes = loads.withColumn("first", F.explode(
+        F.when(load_no % 2 == 0, F.array(load_no - 1)).otherwise(F.array(load_no - 2, load_no)))
+    ).where((first > 0) & (first < F.col("loads"))).drop("loads")
+    rows = deliveries.join(F.broadcast(threes), ["file_name", "delivered_at"]).groupBy("file_name", "first", *content).agg(
+        *(F.count_if(load_no == first + i).alias(f"rows_{i}") for i in range(3)))
+
+    def compared(i: int) -> F.Column:
+        earlier, later = F.col(f"rows_{i - 1}"), F.col(f"rows_{i}")
+        same = F.least(later, earlier)
+        change = F.sum((later - earlier) * F.coalesce(cents("total_amount"), F.lit(0)))
+        return F.struct(
+            (first + i).alias("load_no"), F.sum(same).alias("rows_unchanged"), F.sum(earlier - same).alias("rows_removed"),
+            F.sum(later - same).alias("rows_added"), (change / 100.0).alias("amount_change"))
+
+    found = rows.groupBy("file_name", "first").agg(F.array(compared(1), compared(2)).alias("compared"))
     name = r"^(\w+)_tripdata_(\d{4}-\d{2})\.parquet$"
-    return rows.groupBy("file_name", "load_no", "compared_at").agg(
-        F.sum(same).alias("rows_unchanged"), F.sum(F.col("earlier") - same).alias("rows_removed"),
-        F.sum(F.col("later") - same).alias("rows_added"), (change / 100.0).alias("amount_change"),
-    ).select(
+    # The join also drops the comparison with a third delivery that has not come.
+    return found.select("file_name", F.inline("compared")).join(F.broadcast(loads), ["file_name", "load_no"]).select(
         F.regexp_extract("file_name", name, 1).alias("taxi_color"), F.regexp_extract("file_name", name, 2).alias("year_month_file"),
-        "load_no", F.col("compared_at").alias("delivered_at"), "rows_unchanged", "rows_removed", "rows_added", "amount_change",
+        "load_no", "delivered_at", "rows_unchanged", "rows_removed", "rows_added", "amount_change",
         (F.col("rows_removed") + F.col("rows_added") > 0).alias("reload_needed"))
 
 
